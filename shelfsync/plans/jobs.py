@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.operators import (catalog, checks, health, history, matching, merge, orders, pages, paging,
                                  products, runs, scans, signing)
+from shelfsync.session import ship_package
 from shelfsync.sources.tables import read_table
 
 
@@ -82,6 +83,7 @@ def next_cursor_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def follow_cursor_chain(spark: SparkSession, root: str) -> DataFrame:
+    ship_package(spark)
     return paging.follow_cursor_chain(_pages(spark, root))
 
 
@@ -198,14 +200,17 @@ def duplicate_barcodes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def name_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    ship_package(spark)
     return matching.name_duplicates(_catalog(spark, root))
 
 
 def near_duplicate_names(spark: SparkSession, root: str) -> DataFrame:
+    ship_package(spark)
     return matching.near_duplicate_names(_catalog(spark, root))
 
 
 def product_match_clusters(spark: SparkSession, root: str) -> DataFrame:
+    ship_package(spark)
     return matching.product_match_clusters(_catalog(spark, root))
 
 

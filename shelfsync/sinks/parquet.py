@@ -79,15 +79,19 @@ def replace_snapshot(spark: SparkSession, rows: DataFrame, path: str, partition_
 
 
 def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
-                  partition_by: list[str]) -> None:
-    """Insert or replace ``updates`` (one row per key) in a partitioned table.
+                  partition_by: list[str], insert_when=None) -> None:
+    """Insert or replace the rows of each key in ``updates`` in a partitioned table.
+
+    Every stored row whose key appears in ``updates`` is replaced by that key's update
+    rows (those matching ``insert_when``; a key whose rows all fail it is deleted).
 
     Only partitions that receive an update are read and rewritten. The set of touched
     partitions is bounded by the table's partition count, so it is collected to build a
     literal partition filter that prunes the scan.
     """
+    inserted = updates if insert_when is None else updates.where(insert_when)
     if not exists(spark, path):
-        write_new(updates, path, partition_by)
+        write_new(inserted, path, partition_by)
         return
     touched = [tuple(r) for r in updates.select(*partition_by).distinct().collect()]
     if not touched:
@@ -100,8 +104,8 @@ def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list
             clause = term if clause is None else clause & term
         cond = clause if cond is None else cond | clause
     current = spark.read.parquet(path).where(cond).select(*updates.columns)
-    kept = current.join(updates.select(*keys), keys, "left_anti")
-    overwrite_partitions(spark, kept.unionByName(updates), path, partition_by)
+    kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
+    overwrite_partitions(spark, kept.unionByName(inserted), path, partition_by)
 
 
 def append_batch(df: DataFrame, path: str, batch_column: str, batch_id) -> None:
