@@ -56,7 +56,10 @@ def with_page_status(pages: DataFrame) -> DataFrame:
     A per-row projection with no shuffle. Also adds ``_v`` (the parsed body) for
     operators that read the payload; drop it before output.
     """
-    df = pages.withColumn(V, F.when(J.is_json_object_text("body"), J.parse_body("body")))
+    # The parse is a generator output so that filters on status, which the optimizer
+    # pushes below projections, refer to the parsed value instead of re-parsing the body.
+    parsed = F.array(F.when(J.is_json_object_text("body"), J.parse_body("body")))
+    df = pages.select("*", F.explode(parsed).alias(V))
     malformed = f"({V} IS NULL)"
     shopee_error = J.truthy(V, "$.error")
     code = J.sub(V, "$.code")

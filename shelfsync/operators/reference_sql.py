@@ -386,3 +386,345 @@ QUERIES = {
 
 def all_queries() -> dict[str, str]:
     return dict(QUERIES)
+
+
+def _ptext(path: str) -> str:
+    return f"json_extract_string(e, '{path}')"
+
+
+def _pint(path: str) -> str:
+    return _int(_ptext(path))
+
+
+_ID_TEXT = f"coalesce(CAST({_pint('$.item_id')} AS VARCHAR), {_ptext('$.item_id')})"
+
+# Payload elements of ok product pages: (page columns..., pos, e).
+ELEMENTS_CTE = f"""
+{PAGE_STATUS_CTE},
+product_pages AS (
+  SELECT * FROM classified
+  WHERE status = 'ok' AND ((platform = 'shopee' AND resource = 'item_detail')
+                           OR (platform IN ('lazada', 'redmart') AND resource = 'products'))),
+element_lists AS (
+  SELECT *, CASE WHEN json_type(payload) = 'ARRAY' THEN CAST(payload AS JSON[])
+                 WHEN platform = 'shopee' THEN CAST([] AS JSON[]) ELSE [payload] END AS elems
+  FROM product_pages),
+elements AS (
+  SELECT page_id, load_id, platform, account, fetched_at, page_no,
+         CAST(generate_subscripts(elems, 1) - 1 AS INTEGER) AS pos, unnest(elems) AS e
+  FROM element_lists)
+"""
+
+NORMALIZED_CTE = f"""
+{ELEMENTS_CTE},
+normalized AS (
+  SELECT {_ID_TEXT} AS platform_id, {_ptext('$.item_name')} AS product_name,
+    CASE WHEN {_ptext('$.gtin_code')} IS NULL OR {_ptext('$.gtin_code')} IN ('', '00') THEN {_ptext('$.item_sku')}
+         ELSE {_ptext('$.gtin_code')} END AS barcode,
+    {_ptext('$.image.image_url_list[0]')} AS image_url,
+    CASE WHEN json_type(json_extract(e, '$.stock_info_v2.seller_stock')) = 'ARRAY'
+              AND json_array_length(json_extract(e, '$.stock_info_v2.seller_stock')) > 0
+         THEN {_pint('$.stock_info_v2.seller_stock[0].stock')}
+         ELSE {_pint('$.stock_info_v2.total_available_stock')} END AS stock,
+    'shopee' AS store_id, {_pint('$.item_id')} AS item_id, CAST(NULL AS VARCHAR) AS rpc,
+    load_id, account, page_id, fetched_at, page_no, pos
+  FROM elements WHERE platform = 'shopee'
+  UNION ALL
+  SELECT {_ID_TEXT}, {_ptext('$.attributes.name')}, {_ptext('$.skus[0].SellerSku')},
+    list_filter(json_extract_string(e, '$.skus[0].Images[*]'), lambda x: x IS NOT NULL AND x <> '')[1],
+    {_pint('$.skus[0].quantity')}, 'lazada', {_pint('$.item_id')}, CAST(NULL AS VARCHAR),
+    load_id, account, page_id, fetched_at, page_no, pos
+  FROM elements WHERE platform = 'lazada'
+  UNION ALL
+  SELECT {_ptext('$.rpc')}, {_ptext('$.title')}, {_ptext('$.barcodes[0]')}, CAST(NULL AS VARCHAR),
+    CAST(NULL AS BIGINT), 'redmart', CAST(NULL AS BIGINT), {_ptext('$.rpc')},
+    load_id, account, page_id, fetched_at, page_no, pos
+  FROM elements WHERE platform = 'redmart'),
+obs AS (SELECT * FROM normalized WHERE platform_id IS NOT NULL)
+"""
+
+NORMALIZED_COLUMNS_SQL = ("platform_id, product_name, barcode, image_url, stock, store_id, item_id, rpc, "
+                          "load_id, account, page_id, fetched_at, page_no, pos")
+
+NORMALIZE_SHOPEE = f"WITH {NORMALIZED_CTE} SELECT {NORMALIZED_COLUMNS_SQL} FROM normalized WHERE store_id = 'shopee'"
+NORMALIZE_LAZADA = f"WITH {NORMALIZED_CTE} SELECT {NORMALIZED_COLUMNS_SQL} FROM normalized WHERE store_id = 'lazada'"
+NORMALIZE_REDMART = f"WITH {NORMALIZED_CTE} SELECT {NORMALIZED_COLUMNS_SQL} FROM normalized WHERE store_id = 'redmart'"
+
+EVOLVE_SCHEMA = (f"WITH {NORMALIZED_CTE} SELECT platform_id, product_name, barcode, image_url, stock, store_id, "
+                 "item_id, rpc, page_id, pos FROM normalized")
+
+_OBS_ORDER_DESC = "fetched_at DESC, page_no DESC, pos DESC, page_id DESC"
+
+DEDUPE_BY_KEY = f"""
+WITH {NORMALIZED_CTE}
+SELECT load_id, platform_id, store_id, product_name, barcode, image_url, stock, item_id, rpc, account, page_id, pos,
+       n_rows FROM (
+  SELECT *, row_number() OVER (PARTITION BY load_id, platform_id, store_id ORDER BY {_OBS_ORDER_DESC}) AS rn,
+         count(*) OVER (PARTITION BY load_id, platform_id, store_id) AS n_rows
+  FROM obs) WHERE rn = 1
+"""
+
+STOCK_HISTORY = f"""
+WITH {NORMALIZED_CTE},
+o AS (SELECT *, lag(stock) OVER w AS prev_stock, row_number() OVER w AS rn FROM obs
+      WINDOW w AS (PARTITION BY platform_id, store_id ORDER BY fetched_at, page_no, pos, page_id))
+SELECT platform_id, store_id, fetched_at, load_id, page_id, pos, stock, prev_stock FROM o
+WHERE rn = 1 OR stock IS DISTINCT FROM prev_stock
+"""
+
+MOST_UPDATED_PRODUCTS = f"""
+WITH {NORMALIZED_CTE},
+o AS (SELECT *, lag(stock) OVER w AS prev_stock, row_number() OVER w AS rn FROM obs
+      WINDOW w AS (PARTITION BY platform_id, store_id ORDER BY fetched_at, page_no, pos, page_id)),
+c AS (SELECT platform_id, store_id, count(*) FILTER (WHERE rn > 1 AND stock IS DISTINCT FROM prev_stock) AS changes,
+             count(*) AS observations FROM o GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY changes DESC, store_id, platform_id) AS INTEGER) AS rank,
+       platform_id, store_id, changes, observations
+FROM c WHERE changes > 0 ORDER BY changes DESC, store_id, platform_id LIMIT 20
+"""
+
+CATALOG_VERSIONS = f"""
+WITH {NORMALIZED_CTE},
+o AS (SELECT *, CASE WHEN row_number() OVER w = 1
+                       OR product_name IS DISTINCT FROM lag(product_name) OVER w
+                       OR barcode IS DISTINCT FROM lag(barcode) OVER w
+                       OR image_url IS DISTINCT FROM lag(image_url) OVER w
+                       OR stock IS DISTINCT FROM lag(stock) OVER w THEN 1 ELSE 0 END AS chg
+      FROM obs WINDOW w AS (PARTITION BY platform_id, store_id ORDER BY fetched_at, page_no, pos, page_id)),
+v AS (SELECT *, sum(chg) OVER (PARTITION BY platform_id, store_id ORDER BY fetched_at, page_no, pos, page_id
+                               ROWS UNBOUNDED PRECEDING) AS version_no FROM o),
+g AS (SELECT platform_id, store_id, CAST(version_no AS INTEGER) AS version_no,
+             arg_min(product_name, (fetched_at, page_no, pos, page_id)) AS product_name,
+             arg_min(barcode, (fetched_at, page_no, pos, page_id)) AS barcode,
+             arg_min(image_url, (fetched_at, page_no, pos, page_id)) AS image_url,
+             arg_min(stock, (fetched_at, page_no, pos, page_id)) AS stock,
+             min(fetched_at) AS valid_from, count(*) AS observations,
+             arg_min(load_id, (fetched_at, page_no, pos, page_id)) AS load_id
+      FROM v GROUP BY ALL)
+SELECT platform_id, store_id, version_no, product_name, barcode, image_url, stock, valid_from,
+       lead(valid_from) OVER (PARTITION BY platform_id, store_id ORDER BY version_no) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY platform_id, store_id ORDER BY version_no) IS NULL AS is_current,
+       observations, load_id
+FROM g
+"""
+
+_LATEST_OBS = f"""
+latest AS (SELECT * FROM obs QUALIFY row_number() OVER (PARTITION BY platform_id, store_id
+                                                         ORDER BY {_OBS_ORDER_DESC}) = 1)
+"""
+
+CATALOG_AS_OF = f"""
+WITH {NORMALIZED_CTE},
+t AS (SELECT to_timestamp((epoch_us(min(fetched_at)) + epoch_us(max(fetched_at))) // 2 / 1e6) AS t FROM api_pages),
+obs_t AS (SELECT * FROM obs WHERE fetched_at <= (SELECT t FROM t))
+SELECT platform_id, store_id, product_name, barcode, image_url, stock, item_id, rpc, load_id, fetched_at
+FROM obs_t QUALIFY row_number() OVER (PARTITION BY platform_id, store_id ORDER BY {_OBS_ORDER_DESC}) = 1
+"""
+
+CATALOG_DRIFT = f"""
+WITH {NORMALIZED_CTE}, {_LATEST_OBS},
+stored AS (SELECT DISTINCT ON (platform_id, store_id) * FROM product_catalog),
+j AS (SELECT coalesce(c.platform_id, l.platform_id) AS platform_id, coalesce(c.store_id, l.store_id) AS store_id,
+             c.platform_id IS NOT NULL AS in_c, l.platform_id IS NOT NULL AS in_l,
+             list_filter([CASE WHEN c.product_name IS DISTINCT FROM l.product_name THEN 'product_name' END,
+                          CASE WHEN c.barcode IS DISTINCT FROM l.barcode THEN 'barcode' END,
+                          CASE WHEN c.image_url IS DISTINCT FROM l.image_url THEN 'image_url' END,
+                          CASE WHEN c.stock IS DISTINCT FROM l.stock THEN 'stock' END,
+                          CASE WHEN c.item_id IS DISTINCT FROM l.item_id THEN 'item_id' END,
+                          CASE WHEN c.rpc IS DISTINCT FROM l.rpc THEN 'rpc' END], lambda x: x IS NOT NULL) AS diffs
+      FROM stored c FULL JOIN latest l ON c.platform_id = l.platform_id AND c.store_id = l.store_id)
+SELECT platform_id, store_id,
+       CASE WHEN NOT in_l THEN 'catalog_only' WHEN NOT in_c THEN 'pages_only' ELSE 'different' END AS kind,
+       CASE WHEN in_c AND in_l THEN diffs ELSE CAST([] AS VARCHAR[]) END AS changed_fields
+FROM j WHERE NOT (in_c AND in_l) OR len(diffs) > 0
+"""
+
+DELISTED_PRODUCTS = f"""
+WITH {NORMALIZED_CTE},
+a AS (SELECT max(fetched_at) AS as_of FROM api_pages),
+seen AS (SELECT platform_id, store_id, max(fetched_at) AS last_seen FROM obs, a WHERE fetched_at <= a.as_of GROUP BY ALL)
+SELECT c.platform_id, product_name, barcode, image_url, stock, c.store_id, item_id, rpc, load_id, loaded_at, s.last_seen
+FROM product_catalog c LEFT JOIN seen s ON c.platform_id = s.platform_id AND c.store_id = s.store_id, a
+WHERE s.last_seen IS NULL OR s.last_seen <= a.as_of - INTERVAL 7 DAY
+"""
+
+APPROX_DISTINCT_PRODUCTS_EXACT = f"""
+WITH {NORMALIZED_CTE}
+SELECT store_id, account, count(DISTINCT platform_id) AS distinct_products, count(*) AS observations
+FROM obs GROUP BY GROUPING SETS ((store_id, account), (store_id))
+"""
+
+
+def _merged_catalog(platforms_sql: str, candidates: str = "obs") -> str:
+    return f"""
+winners AS (SELECT * FROM {candidates} WHERE store_id IN ({platforms_sql})
+            QUALIFY row_number() OVER (PARTITION BY platform_id, store_id ORDER BY {_OBS_ORDER_DESC}) = 1),
+stored AS (SELECT DISTINCT ON (platform_id, store_id) * FROM product_catalog),
+merged AS (
+  SELECT platform_id, product_name, barcode, image_url, stock, store_id, item_id, rpc, load_id FROM winners
+  UNION ALL
+  SELECT platform_id, product_name, barcode, image_url, stock, store_id, item_id, rpc, load_id FROM stored s
+  WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.platform_id = s.platform_id AND w.store_id = s.store_id))
+"""
+
+
+_MERGED_OUT = "SELECT platform_id, product_name, barcode, image_url, stock, store_id, item_id, rpc, load_id FROM merged"
+
+SYNC_SHOPEE = f"WITH {NORMALIZED_CTE}, {_merged_catalog(chr(39) + 'shopee' + chr(39))} {_MERGED_OUT}"
+SYNC_LAZADA = f"WITH {NORMALIZED_CTE}, {_merged_catalog(chr(39) + 'lazada' + chr(39))} {_MERGED_OUT}"
+SYNC_REDMART = f"WITH {NORMALIZED_CTE}, {_merged_catalog(chr(39) + 'redmart' + chr(39))} {_MERGED_OUT}"
+SYNC_ALL_ECOMMERCE = f"WITH {NORMALIZED_CTE}, {_merged_catalog(chr(39) + 'shopee' + chr(39) + ', ' + chr(39) + 'lazada' + chr(39) + ', ' + chr(39) + 'redmart' + chr(39))} {_MERGED_OUT}"
+
+_LATEST_LOADS = """
+latest_loads AS (SELECT account, arg_max(load_id, (started_at, load_id)) AS load_id FROM sync_runs
+                 WHERE status = 'SUCCESS' AND job_name <> 'order_scan' GROUP BY account),
+batch AS (SELECT * FROM normalized WHERE load_id IN (SELECT load_id FROM latest_loads)),
+batch_obs AS (SELECT * FROM batch WHERE platform_id IS NOT NULL)
+"""
+
+UPSERT_CATALOG = (f"WITH {NORMALIZED_CTE}, {_LATEST_LOADS}, "
+                  f"{_merged_catalog(chr(39) + 'shopee' + chr(39) + ', ' + chr(39) + 'lazada' + chr(39) + ', ' + chr(39) + 'redmart' + chr(39), 'batch_obs')} {_MERGED_OUT}")
+
+FULL_REFRESH_CATALOG = f"""
+WITH {NORMALIZED_CTE}, {_LATEST_LOADS}
+SELECT platform_id, product_name, barcode, image_url, stock, store_id, item_id, rpc, load_id FROM batch_obs
+QUALIFY row_number() OVER (PARTITION BY platform_id, store_id ORDER BY {_OBS_ORDER_DESC}) = 1
+"""
+
+RUN_CHECKS_ON_BATCH = (f"WITH {NORMALIZED_CTE}, {_LATEST_LOADS}, "
+                       "checked AS (SELECT * FROM batch_obs QUALIFY row_number() OVER (PARTITION BY platform_id, "
+                       f"store_id ORDER BY {_OBS_ORDER_DESC}) = 1 UNION ALL SELECT * FROM batch WHERE platform_id IS NULL), "
+                       + _CHECK_COUNTS.format(rows="checked") + _NOT_EMPTY_ROWS + " UNION ALL " + _REQUIRED_ROWS)
+
+LOAD_SUMMARY = f"""
+WITH {NORMALIZED_CTE},
+p AS (SELECT load_id, count(*) AS pages, count(*) FILTER (WHERE status <> 'ok') AS pages_failed
+      FROM classified GROUP BY load_id),
+r AS (SELECT load_id, count(*) FILTER (WHERE platform_id IS NOT NULL) AS rows_loaded,
+             count(*) FILTER (WHERE platform_id IS NULL) AS rows_rejected FROM normalized GROUP BY load_id)
+SELECT s.load_id, s.platform, s.account, s.status, 'products' AS table_name,
+  coalesce(p.pages, 0) AS pages, coalesce(p.pages_failed, 0) AS pages_failed,
+  coalesce(r.rows_loaded, 0) AS rows_loaded, coalesce(r.rows_rejected, 0) AS rows_rejected
+FROM sync_runs s LEFT JOIN p USING (load_id) LEFT JOIN r USING (load_id) WHERE s.job_name <> 'order_scan'
+"""
+
+_LIST_ITEMS = f"""
+{PAGE_STATUS_CTE},
+list_pages AS (SELECT *, CASE WHEN json_type(payload) = 'ARRAY' THEN CAST(payload AS JSON[]) ELSE CAST([] AS JSON[]) END
+                         AS elems
+               FROM classified WHERE platform = 'shopee' AND resource = 'item_list' AND status = 'ok'),
+list_elements AS (SELECT load_id, account, page_id, page_no, CAST(generate_subscripts(elems, 1) - 1 AS INTEGER) AS pos,
+                         unnest(elems) AS e FROM list_pages),
+active AS (SELECT load_id, account, page_id, page_no, pos, {_pint('$.item_id')} AS item_id FROM list_elements
+           WHERE {_pint('$.item_id')} IS NOT NULL
+             AND ({_ptext('$.item_status')} IS NULL OR {_ptext('$.item_status')} = 'NORMAL'))
+"""
+
+FILTER_ACTIVE_ITEM_IDS = f"WITH {_LIST_ITEMS} SELECT load_id, account, page_id, page_no, pos, item_id FROM active"
+
+def _kept_pages_cte() -> str:
+    body = TRUNCATE_PAGE_CHAIN.strip()
+    assert body.startswith("WITH")
+    return "truncated AS (" + body + ")"
+
+
+SCAN_SHOPEE_ITEM_IDS = f"""
+WITH {_LIST_ITEMS}, {_kept_pages_cte()}
+SELECT load_id, account, page_id, page_no, pos, item_id FROM active
+WHERE page_id IN (SELECT page_id FROM truncated WHERE status = 'ok')
+"""
+
+BATCH_ITEM_IDS = f"""
+WITH {_LIST_ITEMS}, {_kept_pages_cte()},
+ids AS (SELECT *, row_number() OVER (PARTITION BY load_id ORDER BY page_no, pos) - 1 AS idx FROM active
+        WHERE page_id IN (SELECT page_id FROM truncated WHERE status = 'ok'))
+SELECT load_id, max(account) AS account, CAST(idx // 50 AS BIGINT) AS batch_no, CAST(count(*) AS INTEGER) AS n_ids,
+       string_agg(CAST(item_id AS VARCHAR), ',' ORDER BY idx) AS item_id_list,
+       'false' AS need_tax_info, 'false' AS need_complaint_policy
+FROM ids GROUP BY load_id, idx // 50
+"""
+
+LOOKUP_ITEM_DETAILS = f"""
+WITH {ELEMENTS_CTE}, {_kept_pages_cte().replace('WITH', 'WITH', 1)},
+listed_pages AS (SELECT page_id FROM truncated WHERE status = 'ok' AND resource = 'item_list'),
+lp AS (SELECT *, CASE WHEN json_type(payload) = 'ARRAY' THEN CAST(payload AS JSON[]) ELSE CAST([] AS JSON[]) END AS elems
+       FROM classified WHERE platform = 'shopee' AND resource = 'item_list' AND status = 'ok'
+         AND page_id IN (SELECT page_id FROM listed_pages)),
+le AS (SELECT load_id, account, unnest(elems) AS e FROM lp),
+listed AS (SELECT load_id, {_pint('$.item_id')} AS item_id, max(account) AS account, count(*) AS n_listed FROM le
+           WHERE {_pint('$.item_id')} IS NOT NULL
+             AND ({_ptext('$.item_status')} IS NULL OR {_ptext('$.item_status')} = 'NORMAL') GROUP BY ALL),
+details AS (SELECT load_id, {_pint('$.item_id')} AS item_id, count(*) AS n_details FROM elements
+            WHERE platform = 'shopee' AND {_pint('$.item_id')} IS NOT NULL GROUP BY ALL)
+SELECT l.load_id, l.item_id, l.account, l.n_listed, coalesce(d.n_details, 0) AS n_details,
+       coalesce(d.n_details, 0) > 0 AS found
+FROM listed l LEFT JOIN details d USING (load_id, item_id)
+"""
+
+_ORDERS = f"""
+{PAGE_STATUS_CTE},
+order_pages AS (SELECT *, CASE WHEN json_type(payload) = 'ARRAY' THEN CAST(payload AS JSON[]) ELSE CAST([] AS JSON[]) END
+                          AS elems
+                FROM classified WHERE platform = 'shopee' AND resource = 'orders' AND status = 'ok'),
+oe AS (SELECT page_id, account, fetched_at, CAST(generate_subscripts(elems, 1) - 1 AS INTEGER) AS pos,
+              unnest(elems) AS e FROM order_pages),
+order_obs AS (SELECT page_id, account, fetched_at, pos, {_ptext('$.order_sn')} AS order_sn,
+                     {_ptext('$.order_status')} AS order_status,
+                     to_timestamp({_pint('$.create_time')}) AS create_time FROM oe
+              WHERE {_ptext('$.order_sn')} IS NOT NULL),
+latest_orders AS (
+  SELECT order_sn, arg_max(account, (fetched_at, page_id, pos)) AS account,
+         arg_max(order_status, (fetched_at, page_id, pos)) AS order_status,
+         arg_max(create_time, (fetched_at, page_id, pos)) AS create_time,
+         min(fetched_at) AS first_seen, max(fetched_at) AS last_seen, count(*) AS observations,
+         arg_max(fetched_at, (fetched_at, page_id, pos)) AS seen_at
+  FROM order_obs GROUP BY order_sn)
+"""
+
+LATEST_ORDER_STATUS = (f"WITH {_ORDERS} SELECT order_sn, account, order_status, create_time, first_seen, last_seen, "
+                       "observations FROM latest_orders")
+
+DAILY_ORDER_COUNTS = (f"WITH {_ORDERS} SELECT account, CAST(timezone('UTC', create_time) AS DATE) AS day, order_status, "
+                      "count(DISTINCT order_sn) AS orders FROM latest_orders WHERE create_time IS NOT NULL GROUP BY ALL")
+
+ORDER_STATUS_TRANSITIONS = f"""
+WITH {_ORDERS},
+t AS (SELECT order_sn, order_status AS to_status,
+             lag(order_status) OVER (PARTITION BY order_sn ORDER BY fetched_at, page_id, pos) AS from_status,
+             row_number() OVER (PARTITION BY order_sn ORDER BY fetched_at, page_id, pos) AS rn FROM order_obs)
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT order_sn) AS orders FROM t
+WHERE rn > 1 AND from_status IS DISTINCT FROM to_status GROUP BY ALL
+"""
+
+SCAN_SHOPEE_ORDERS = (f"WITH {_ORDERS} SELECT account, order_sn, order_status, create_time, seen_at "
+                      "FROM latest_orders")
+
+QUERIES.update({
+    "normalize_shopee": NORMALIZE_SHOPEE,
+    "normalize_lazada": NORMALIZE_LAZADA,
+    "normalize_redmart": NORMALIZE_REDMART,
+    "evolve_schema": EVOLVE_SCHEMA,
+    "dedupe_by_key": DEDUPE_BY_KEY,
+    "stock_history": STOCK_HISTORY,
+    "most_updated_products": MOST_UPDATED_PRODUCTS,
+    "catalog_versions": CATALOG_VERSIONS,
+    "catalog_as_of": CATALOG_AS_OF,
+    "catalog_drift": CATALOG_DRIFT,
+    "delisted_products": DELISTED_PRODUCTS,
+    "sync_shopee": SYNC_SHOPEE,
+    "sync_lazada": SYNC_LAZADA,
+    "sync_redmart": SYNC_REDMART,
+    "sync_all_ecommerce": SYNC_ALL_ECOMMERCE,
+    "upsert_catalog": UPSERT_CATALOG,
+    "full_refresh_catalog": FULL_REFRESH_CATALOG,
+    "run_checks_on_batch": RUN_CHECKS_ON_BATCH,
+    "load_summary": LOAD_SUMMARY,
+    "filter_active_item_ids": FILTER_ACTIVE_ITEM_IDS,
+    "scan_shopee_item_ids": SCAN_SHOPEE_ITEM_IDS,
+    "batch_item_ids": BATCH_ITEM_IDS,
+    "lookup_item_details": LOOKUP_ITEM_DETAILS,
+    "latest_order_status": LATEST_ORDER_STATUS,
+    "daily_order_counts": DAILY_ORDER_COUNTS,
+    "order_status_transitions": ORDER_STATUS_TRANSITIONS,
+    "scan_shopee_orders": SCAN_SHOPEE_ORDERS,
+})

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from shelfsync.operators import (catalog, checks, health, history, matching, merge, orders, pages, paging,
                                  products, runs, scans, signing)
 from shelfsync.session import ship_package
-from shelfsync.sources.tables import read_table
+from shelfsync.sources.tables import read_pages, read_table
 
 
 def _pages(spark, root):
-    return read_table(spark, root, "api_pages")
+    return read_pages(spark, root)
 
 
 def _catalog(spark, root):

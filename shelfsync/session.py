@@ -10,8 +10,11 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "shelfsync", shuffle_partitions: int = 8,
-                  extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC clock, AQE on, UI off."""
+                  extra: dict | None = None, driver_memory: str = "16g") -> SparkSession:
+    """A session with the settings the jobs assume: UTC clock, AQE on, UI off.
+
+    ``driver_memory`` only takes effect when this call starts the JVM (local mode).
+    """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -22,6 +25,7 @@ def build_session(master: str = "local[*]", app_name: str = "shelfsync", shuffle
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.driver.memory", driver_memory)
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

@@ -41,3 +41,21 @@ def read_parquet(spark: SparkSession, path: str, schema=None, missing_ok: bool =
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when its files give fewer splits than cores.
+
+    A small table stored as a single row group would otherwise run every per-row step
+    (JSON parsing above all) in one task. A large table already yields at least one
+    split per core and is returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The landed pages table, spread over the available cores."""
+    return spread(read_table(spark, root, "api_pages"))

@@ -49,14 +49,16 @@ def spark_rows(df, columns) -> Counter:
     return rows_of([r.asDict(recursive=True) for r in df.collect()], columns)
 
 
-def duckdb_rows(root: str, sql: str, columns) -> Counter:
+def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    df = con.execute(sql).fetchdf()
-    recs = df.to_dict("records")
-    return rows_of(recs, columns)
+    return con.execute(sql).fetchdf()
+
+
+def duckdb_rows(root: str, sql: str, columns) -> Counter:
+    return rows_of(duckdb_frame(root, sql).to_dict("records"), columns)
 
 
 def assert_same(got: Counter, want: Counter, name: str) -> None:

@@ -1,25 +1,32 @@
-"""Each job with a reference query returns the same rows as the DuckDB statement of its rules."""
+"""Each job with a reference query returns the same rows as the DuckDB statement of its rules.
+
+Columns the reference leaves open (such as ``loaded_at`` of merged rows) are not compared.
+"""
 
 import pytest
 
 from shelfsync.operators.reference_sql import QUERIES
 from shelfsync.plans import jobs, sync
-from tests.compare import assert_same, duckdb_rows, spark_rows
+from tests.compare import assert_same, duckdb_frame, rows_of, spark_rows
 
 
 def _job(name):
     return getattr(jobs, name, None) or getattr(sync, name)
 
 
+def _check(spark, root, name):
+    want = duckdb_frame(root, QUERIES[name])
+    df = _job(name)(spark, root)
+    cols = [c for c in df.columns if c in want.columns]
+    assert cols, name
+    assert_same(spark_rows(df, cols), rows_of(want.to_dict("records"), cols), name)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_matches_reference(spark, sf001, name):
-    df = _job(name)(spark, sf001)
-    cols = df.columns
-    assert_same(spark_rows(df, cols), duckdb_rows(sf001, QUERIES[name], cols), name)
+    _check(spark, sf001, name)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_matches_reference_on_odd_rows(spark, odd, name):
-    df = _job(name)(spark, odd)
-    cols = df.columns
-    assert_same(spark_rows(df, cols), duckdb_rows(odd, QUERIES[name], cols), name)
+    _check(spark, odd, name)
