@@ -54,7 +54,7 @@ def overwrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partit
     """
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging)
     (staged.select(*rows.columns).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
     _remove_own(spark, staging)
@@ -103,7 +103,7 @@ def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list
             term = F.col(col).isNull() if value is None else (F.col(col) == F.lit(value))
             clause = term if clause is None else clause & term
         cond = clause if cond is None else cond | clause
-    current = spark.read.parquet(path).where(cond).select(*updates.columns)
+    current = spark.read.schema(updates.schema).parquet(path).where(cond).select(*updates.columns)
     kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
     overwrite_partitions(spark, kept.unionByName(inserted), path, partition_by)
 

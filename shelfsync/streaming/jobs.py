@@ -72,8 +72,10 @@ def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _read_or_empty(spark, path, columns, empty):
+    """The output table at ``path``; the empty frame's schema also covers a table with no files."""
+    schema = empty().schema
     if sink.exists(spark, path):
-        return spark.read.parquet(path).select(*columns)
+        return spark.read.schema(schema).parquet(path).select(*columns)
     return empty().select(*columns)
 
 
