@@ -1,9 +1,10 @@
 """Paging chains: how far each scan got, what it should request next, and what it lost.
 
 A chain is one ``(load_id, resource)``: the pages one scan requested, numbered 1, 2,
-... Each page number is represented by its latest landing. Chains are cut with a
-grouped ``min`` of the first terminal page joined back, not with a window, so a very
-long chain is still spread over many tasks.
+... Each page number is represented by its latest landing. Pages are hash-partitioned
+by chain once; the representative per page number and the chain's first terminal page
+are then computed in that partitioning, so the pages table is scanned and parsed once.
+One chain is one scan of one account, so a partition holds whole chains of narrow rows.
 """
 
 from __future__ import annotations
@@ -51,6 +52,9 @@ def chain_pages(pages: DataFrame, carry: dict | None = None) -> DataFrame:
         st = st.withColumn(name, expr)
     values = ["page_id", "platform", "account", "status", "has_next_page", "more", "next_offset_value",
               "stated_total", "fetched_at", "offset"] + list(carry or {})
+    # Partitioned by chain once: the representative aggregate and the stop-page window
+    # that follows both reuse this exchange, so the pages are scanned and parsed once.
+    st = st.repartition(*CHAIN)
     rep = latest_per_key(st, CHAIN + ["page_no"], values, order=["fetched_at", "page_id"])
     terminal = ((F.col("status") != "ok")
                 | ((F.col("platform") == "shopee") & (F.col("resource") == "item_list") & ~F.col("has_next_page"))
@@ -61,8 +65,9 @@ def chain_pages(pages: DataFrame, carry: dict | None = None) -> DataFrame:
 def truncated_chains(pages: DataFrame, carry: dict | None = None) -> DataFrame:
     """Represented pages up to each chain's first terminal page (all when none is terminal)."""
     rep = chain_pages(pages, carry)
-    stops = rep.where("terminal").groupBy(*CHAIN).agg(F.min("page_no").alias("stop_page"))
-    out = rep.join(stops, CHAIN, "left").where(F.col("stop_page").isNull() | (F.col("page_no") <= F.col("stop_page")))
+    stop = F.min(F.when(F.col("terminal"), F.col("page_no"))).over(Window.partitionBy(*CHAIN))
+    out = rep.withColumn("stop_page", stop).where(
+        F.col("stop_page").isNull() | (F.col("page_no") <= F.col("stop_page")))
     return out.withColumn("is_stop", F.coalesce(F.col("page_no") == F.col("stop_page"), F.lit(False)))
 
 

@@ -48,65 +48,79 @@ def _id_columns() -> tuple[Column, Column]:
     return platform_id, item_id
 
 
-def _shopee(df: DataFrame) -> DataFrame:
+def _none(kind: str) -> Column:
+    return F.lit(None).cast(kind)
+
+
+def _shopee() -> dict[str, Column]:
     platform_id, item_id = _id_columns()
     gtin, sku = J.text(E, "$.gtin_code"), J.text(E, "$.item_sku")
     seller_stock = J.null_safe_size(J.list_only(E, "$.stock_info_v2.seller_stock"))
     stock = (f"CASE WHEN {seller_stock} > 0 THEN {J.integer(E, '$.stock_info_v2.seller_stock[0].stock')} "
              f"ELSE {J.integer(E, '$.stock_info_v2.total_available_stock')} END")
-    return df.select(
-        platform_id.alias("platform_id"),
-        F.expr(J.text(E, "$.item_name")).alias("product_name"),
-        F.expr(f"CASE WHEN {gtin} IS NULL OR {gtin} IN ('', '00') THEN {sku} ELSE {gtin} END").alias("barcode"),
-        F.expr(J.text(E, "$.image.image_url_list[0]")).alias("image_url"),
-        F.expr(stock).alias("stock"),
-        F.lit("shopee").alias("store_id"),
-        item_id.alias("item_id"),
-        F.lit(None).cast("string").alias("rpc"),
-        *_lineage())
-
-
-def _lazada(df: DataFrame) -> DataFrame:
+    return {
+        "platform_id": platform_id,
+        "product_name": F.expr(J.text(E, "$.item_name")),
+        "barcode": F.expr(f"CASE WHEN {gtin} IS NULL OR {gtin} IN ('', '00') THEN {sku} ELSE {gtin} END"),
+        "image_url": F.expr(J.text(E, "$.image.image_url_list[0]")),
+        "stock": F.expr(stock),
+        "item_id": item_id,
+        "rpc": _none("string"),
+    }
+
+
+def _lazada() -> dict[str, Column]:
     platform_id, item_id = _id_columns()
     images = f"try_variant_get({E}, '$.skus[0].Images', 'array<string>')"
-    return df.select(
-        platform_id.alias("platform_id"),
-        F.expr(J.text(E, "$.attributes.name")).alias("product_name"),
-        F.expr(J.text(E, "$.skus[0].SellerSku")).alias("barcode"),
-        F.expr(f"get(filter({images}, x -> x IS NOT NULL AND x <> ''), 0)").alias("image_url"),
-        F.expr(J.integer(E, "$.skus[0].quantity")).alias("stock"),
-        F.lit("lazada").alias("store_id"),
-        item_id.alias("item_id"),
-        F.lit(None).cast("string").alias("rpc"),
-        *_lineage())
-
-
-def _redmart(df: DataFrame) -> DataFrame:
+    return {
+        "platform_id": platform_id,
+        "product_name": F.expr(J.text(E, "$.attributes.name")),
+        "barcode": F.expr(J.text(E, "$.skus[0].SellerSku")),
+        "image_url": F.expr(f"get(filter({images}, x -> x IS NOT NULL AND x <> ''), 0)"),
+        "stock": F.expr(J.integer(E, "$.skus[0].quantity")),
+        "item_id": item_id,
+        "rpc": _none("string"),
+    }
+
+
+def _redmart() -> dict[str, Column]:
     rpc = F.expr(J.text(E, "$.rpc"))
-    return df.select(
-        rpc.alias("platform_id"),
-        F.expr(J.text(E, "$.title")).alias("product_name"),
-        F.expr(J.text(E, "$.barcodes[0]")).alias("barcode"),
-        F.lit(None).cast("string").alias("image_url"),
-        F.lit(None).cast("bigint").alias("stock"),
-        F.lit("redmart").alias("store_id"),
-        F.lit(None).cast("bigint").alias("item_id"),
-        rpc.alias("rpc"),
-        *_lineage())
-
-
-def _lineage() -> list[Column]:
-    return [F.col("load_id"), F.col("account"), F.col("page_id"), F.col("fetched_at"), F.col("page_no"),
-            F.col("pos").cast("int").alias("pos")]
+    return {
+        "platform_id": rpc,
+        "product_name": F.expr(J.text(E, "$.title")),
+        "barcode": F.expr(J.text(E, "$.barcodes[0]")),
+        "image_url": _none("string"),
+        "stock": _none("bigint"),
+        "item_id": _none("bigint"),
+        "rpc": rpc,
+    }
 
 
 NORMALIZERS = {"shopee": _shopee, "lazada": _lazada, "redmart": _redmart}
+TYPES = {"platform_id": "string", "product_name": "string", "barcode": "string", "image_url": "string",
+         "stock": "bigint", "item_id": "bigint", "rpc": "string"}
 
 
 def normalized_rows(pages: DataFrame, platforms=PLATFORMS) -> DataFrame:
-    """Unified rows of ``platforms``, one per payload element; copies of a page not yet removed."""
-    parts = [NORMALIZERS[p](product_elements(pages, [p])) for p in platforms]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    """Unified rows of ``platforms``, one per payload element; copies of a page not yet removed.
+
+    One scan and one parse serve all platforms: each output column is a CASE over the
+    page's platform of that platform's field rule.
+    """
+    rules = {p: NORMALIZERS[p]() for p in platforms}
+    columns = []
+    for name in PRODUCT_COLUMNS:
+        if name == "store_id":
+            columns.append(F.col("platform").alias("store_id"))
+            continue
+        expr = None
+        for p in platforms:
+            value = rules[p][name]
+            expr = F.when(F.col("platform") == p, value) if expr is None else expr.when(F.col("platform") == p, value)
+        columns.append(expr.cast(TYPES[name]).alias(name))
+    return product_elements(pages, platforms).select(
+        *columns, F.col("load_id"), F.col("account"), F.col("page_id"), F.col("fetched_at"), F.col("page_no"),
+        F.col("pos").cast("int").alias("pos"))
 
 
 def normalize(pages: DataFrame, platform: str) -> DataFrame:
