@@ -72,13 +72,12 @@ def landing_delay_quantiles(pages: DataFrame, accuracy: int = 10_000) -> DataFra
 
 
 def approx_distinct_products(obs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct products per (platform, account) and per platform (account NULL)."""
-    agg = obs.groupBy(F.col("store_id"), F.col("account")).agg(
+    """Approximate distinct products per (platform, account) and per platform (account NULL).
+
+    Both levels come from one pass with grouping sets; HyperLogLog sketches merge
+    map-side, so a large platform costs no more than a small one.
+    """
+    agg = obs.groupingSets([["store_id", "account"], ["store_id"]], "store_id", "account").agg(
         F.approx_count_distinct("platform_id", rsd).alias("distinct_products"),
         F.count(F.lit(1)).alias("observations"))
-    per_platform = obs.groupBy("store_id").agg(
-        F.approx_count_distinct("platform_id", rsd).alias("distinct_products"),
-        F.count(F.lit(1)).alias("observations")).select(
-        "store_id", F.lit(None).cast("string").alias("account"), "distinct_products", "observations")
-    return agg.unionByName(per_platform).select(
-        "store_id", "account", F.col("distinct_products").cast("bigint"), "observations")
+    return agg.select("store_id", "account", F.col("distinct_products").cast("bigint"), "observations")

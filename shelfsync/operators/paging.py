@@ -174,21 +174,29 @@ PRODUCT_SCAN_RESOURCE = {"shopee": "item_list", "lazada": "products", "redmart":
 
 
 def resume_stopped_scans(pages: DataFrame, runs: DataFrame) -> DataFrame:
-    """Where each product scan of a stopped run should resume paging."""
-    stopped = runs.where(F.col("status") == "STARTED").select("load_id").distinct()
-    scan = (F.col("resource") == F.when(F.col("platform") == "shopee", F.lit("item_list")).otherwise(F.lit("products")))
-    scoped = pages.where(scan).join(stopped, "load_id", "left_semi")
+    """Where each product scan of a stopped run should resume paging.
+
+    ``done_pages`` is the longest run of ok pages 1..p in the scan's truncated chain. A
+    stopped run whose scan landed nothing resumes from the start.
+    """
+    stopped = runs.where((F.col("status") == "STARTED") & (F.col("job_name") != "order_scan")).select(
+        "load_id", F.col("account").alias("run_account"), F.col("platform").alias("run_platform")).distinct()
+    stopped = stopped.withColumn("resource", F.when(F.col("run_platform") == "shopee", F.lit("item_list"))
+                                 .otherwise(F.lit("products")))
+    scoped = pages.join(stopped.select("load_id", "resource"), CHAIN, "left_semi")
     chain = truncated_chains(scoped).withColumn("next_offset", next_offset_column())
     w = Window.partitionBy(*CHAIN).orderBy("page_no")
     chain = (chain.withColumn("_rn", F.row_number().over(w))
              .withColumn("_bad", F.sum(F.when(F.col("status") != "ok", 1).otherwise(0)).over(w)))
     prefix = (F.col("_rn") == F.col("page_no")) & (F.col("_bad") == 0)
     per = chain.groupBy(*CHAIN).agg(
-        F.max("platform").alias("platform"), F.max("account").alias("account"),
         F.coalesce(F.max(F.when(prefix, F.col("page_no"))), F.lit(0)).alias("done_pages"),
         F.max(F.when(F.col("page_no") == 1, F.col("stated_total"))).alias("first_total"))
     at_done = chain.select(*CHAIN, F.col("page_no").alias("done_pages"), F.col("next_offset").alias("_next"))
     per = per.join(at_done, CHAIN + ["done_pages"], "left")
+    scans = stopped.join(per, CHAIN, "left").select(
+        "load_id", F.col("run_account").alias("account"), F.col("run_platform").alias("platform"), "resource",
+        F.coalesce("done_pages", F.lit(0)).alias("done_pages"), "first_total", "_next")
     last_next = F.col("_next")
     is_shopee = F.col("platform") == "shopee"
     done_items = F.col("done_pages") * F.lit(OFFSET_PAGE_SIZE)
@@ -197,6 +205,6 @@ def resume_stopped_scans(pages: DataFrame, runs: DataFrame) -> DataFrame:
     resume_offset = F.when(is_shopee, F.when(F.col("done_pages") == 0, F.lit(0).cast("bigint")).otherwise(last_next)) \
         .when(F.col("platform") == "lazada", done_items)
     resume_page = F.when(F.col("platform") == "redmart", F.col("done_pages") + 1)
-    return per.where(~complete).select(
+    return scans.where(~complete).select(
         "load_id", "account", "platform", "resource", F.col("done_pages").cast("bigint").alias("done_pages"),
         resume_offset.cast("bigint").alias("resume_offset"), resume_page.cast("bigint").alias("resume_page"))

@@ -728,3 +728,30 @@ QUERIES.update({
     "order_status_transitions": ORDER_STATUS_TRANSITIONS,
     "scan_shopee_orders": SCAN_SHOPEE_ORDERS,
 })
+
+
+_SCAN_PRODUCTS = f"""
+WITH {NORMALIZED_CTE}, {_kept_pages_cte()}
+SELECT {NORMALIZED_COLUMNS_SQL} FROM normalized
+WHERE store_id = '{{platform}}' AND page_id IN (SELECT page_id FROM truncated WHERE status = 'ok')
+"""
+
+SCAN_LAZADA_PRODUCTS = _SCAN_PRODUCTS.format(platform="lazada")
+SCAN_REDMART_PRODUCTS = _SCAN_PRODUCTS.format(platform="redmart")
+
+SCAN_SHOPEE_PRODUCTS = f"""
+WITH {NORMALIZED_CTE}, listed AS ({SCAN_SHOPEE_ITEM_IDS.strip()})
+SELECT {NORMALIZED_COLUMNS_SQL} FROM normalized n
+WHERE store_id = 'shopee' AND EXISTS (SELECT 1 FROM listed l WHERE l.load_id = n.load_id AND l.item_id = n.item_id)
+"""
+
+UNNEST_PRODUCTS = f"""
+WITH {ELEMENTS_CTE}
+SELECT page_id, load_id, platform, account, fetched_at, page_no, pos, CAST(e AS VARCHAR) AS product FROM elements
+"""
+
+QUERIES.update({
+    "scan_lazada_products": SCAN_LAZADA_PRODUCTS,
+    "scan_redmart_products": SCAN_REDMART_PRODUCTS,
+    "scan_shopee_products": SCAN_SHOPEE_PRODUCTS,
+})

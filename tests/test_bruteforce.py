@@ -286,3 +286,37 @@ def test_fetch_lands_every_request(spark, sf001):
     sent = [r for r in rows if r.body is not None]
     assert sent and all(r.http_status == 200 for r in sent)
     assert Counter(r.transport_error is None for r in rows)[True] == len(sent)
+
+
+def test_resume_stopped_scans(spark, sf001):
+    chain = {}
+    for r in jobs.truncate_page_chain(spark, sf001).collect():
+        chain.setdefault((r.load_id, r.resource), {})[r.page_no] = r
+    nxt = {r.page_id: r.next_offset for r in jobs.next_cursor_pages(spark, sf001).collect()}
+    first_total = {}
+    for r in jobs.plan_offset_pages(spark, sf001).collect():
+        first_total[r.load_id] = r.total
+    for r in jobs.plan_numbered_pages(spark, sf001).collect():
+        first_total[r.load_id] = r.total
+    runs = _table(sf001, "sync_runs")
+    want = set()
+    for r in runs[(runs.status == "STARTED") & (runs.job_name != "order_scan")].itertuples():
+        res = "item_list" if r.platform == "shopee" else "products"
+        c = chain.get((r.load_id, res), {})
+        done = 0
+        while done + 1 in c and c[done + 1].status == "ok":
+            done += 1
+        if r.platform == "shopee":
+            n = nxt[c[done].page_id] if done else 0
+            if done and n is None:
+                continue
+            want.add((r.load_id, r.account, r.platform, res, done, n, None))
+        else:
+            total = first_total.get(r.load_id) if 1 in c and c[1].status == "ok" else None
+            if total is not None and done * 100 >= total:
+                continue
+            want.add((r.load_id, r.account, r.platform, res, done, done * 100 if r.platform == "lazada" else None,
+                      done + 1 if r.platform == "redmart" else None))
+    got = {(r.load_id, r.account, r.platform, r.resource, r.done_pages, r.resume_offset, r.resume_page)
+           for r in jobs.resume_stopped_scans(spark, sf001).collect()}
+    assert got == want
