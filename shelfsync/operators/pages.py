@@ -147,15 +147,24 @@ QUARANTINE_COLUMNS = ["page_id", "load_id", "platform", "account", "resource", "
                       "status", "error_code", "error_message", "body"]
 
 
+def classified_with_body(pages: DataFrame) -> DataFrame:
+    """Every distinct page with all its columns plus status and error details."""
+    return distinct_pages(with_page_status(pages).drop(V))
+
+
+def split_classified(classified: DataFrame, page_columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(good, quarantine) from :func:`classified_with_body`: ok pages unchanged, failed ones with reasons."""
+    good = classified.where(F.col("status") == "ok").select(*page_columns)
+    bad = classified.where(F.col("status") != "ok").select(*QUARANTINE_COLUMNS)
+    return good, bad
+
+
 def split_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good, quarantine): ok pages unchanged, and failed pages with their reason and body.
 
     Together they hold every distinct page exactly once.
     """
-    df = distinct_pages(with_page_status(pages))
-    good = df.where(F.col("status") == "ok").select(*pages.columns)
-    bad = df.where(F.col("status") != "ok").select(*QUARANTINE_COLUMNS)
-    return good, bad
+    return split_classified(classified_with_body(pages), pages.columns)
 
 
 def quarantine_bad_pages(pages: DataFrame) -> DataFrame:

@@ -8,12 +8,14 @@ Parameterised variants are the operator functions themselves.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.operators import (catalog, checks, health, history, matching, merge, orders, pages, paging,
                                  products, runs, scans, signing)
-from shelfsync.session import ship_package
+from shelfsync.session import new_work_dir, ship_package
+from shelfsync.sinks import parquet as sink
 from shelfsync.sources.tables import read_pages, read_table
 
 
@@ -35,16 +37,33 @@ def _obs(spark, root):
 
 # Pages ---------------------------------------------------------------------------
 
+def _with_error_table(spark: SparkSession, classified: DataFrame, purpose: str) -> DataFrame:
+    """Write the classification once, copy its non-ok pages to an error table, return it read back."""
+    out = new_work_dir(spark, purpose)
+    classified.write.parquet(f"{out}/classified")
+    result = spark.read.schema(classified.schema).parquet(f"{out}/classified")
+    result.where(F.col("status") != "ok").write.parquet(f"{out}/page_errors")
+    return result
+
+
 def classify_shopee_pages(spark: SparkSession, root: str) -> DataFrame:
-    return pages.classify_shopee_pages(_pages(spark, root))
+    return _with_error_table(spark, pages.classify_shopee_pages(_pages(spark, root)), "classify_shopee_pages")
 
 
 def classify_coded_pages(spark: SparkSession, root: str) -> DataFrame:
-    return pages.classify_coded_pages(_pages(spark, root))
+    return _with_error_table(spark, pages.classify_coded_pages(_pages(spark, root)), "classify_coded_pages")
 
 
 def quarantine_bad_pages(spark: SparkSession, root: str) -> DataFrame:
-    return pages.quarantine_bad_pages(_pages(spark, root))
+    """Split the distinct pages once: failed pages to a quarantine table, ok pages passed on unchanged."""
+    out = new_work_dir(spark, "quarantine_bad_pages")
+    landed = _pages(spark, root)
+    classified = pages.classified_with_body(landed).persist(StorageLevel.MEMORY_AND_DISK)
+    good, bad = pages.split_classified(classified, landed.columns)
+    bad.write.parquet(f"{out}/quarantine")
+    good.write.parquet(f"{out}/good_pages")
+    classified.unpersist()
+    return spark.read.schema(bad.schema).parquet(f"{out}/quarantine")
 
 
 def unnest_products(spark: SparkSession, root: str) -> DataFrame:
@@ -223,7 +242,14 @@ def check_required_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_checks(spark: SparkSession, root: str) -> DataFrame:
-    return checks.run_checks(_catalog(spark, root))
+    """The six checks on the catalog, appended to a check results table under this run's id."""
+    out = new_work_dir(spark, "run_checks")
+    results = checks.run_checks(_catalog(spark, root))
+    run_id = out.rsplit("-", 1)[-1]
+    sink.append_batch(results.withColumn("checked_at", F.current_timestamp()), f"{out}/check_results", "run_id", run_id)
+    schema = results.withColumn("checked_at", F.current_timestamp()).withColumn("run_id", F.lit(run_id)).schema
+    return (spark.read.schema(schema).parquet(f"{out}/check_results").where(F.col("run_id") == run_id)
+            .select(*checks.CHECK_COLUMNS))
 
 
 # History -----------------------------------------------------------------------------

@@ -283,7 +283,7 @@ def run_catalog_sync(stream: DataFrame, out: str, available_now: bool = True, pl
         sync_plan.record_page_errors(spark, paths.page_errors, scoped)
         rows = normalized_rows(scoped, platforms).dropDuplicates(["page_id", "pos"])
         accepted, rejected = merge.reject_null_ids(rows)
-        sync_plan.record_rejected(spark, paths.rejected_rows, rejected)
+        sync_plan.record_rejected(spark, paths.rejected_rows, rejected, batch_id)
         sync_plan.merge_into_catalog(spark, paths.catalog, accepted, newer_wins=True)
         st = page_ops.distinct_pages(_id_counts(with_page_status(scoped)).select(
             "page_id", "status", "n_loaded", "n_rejected"))
