@@ -1,9 +1,10 @@
 """Product history from landed observations: stock changes, versions, time travel, drift.
 
 Observations are unified rows with a non-NULL platform_id, in observation order
-``(fetched_at, page_no, pos, page_id)`` per key, whatever order they landed in. They
-arrive hash-partitioned by the catalog key (see ``observations``), so every window and
-aggregate here reuses that partitioning instead of shuffling again.
+``(fetched_at, page_no, pos, page_id)`` per key, whatever order they landed in.
+"Latest per key" results are grouped ``max_by`` aggregates that combine map-side;
+only the order-dependent histories (stock changes, versions) use a window per key,
+where one product's observations (one per load of its account) meet in one task.
 """
 
 from __future__ import annotations

@@ -140,15 +140,22 @@ def normalize_redmart(pages: DataFrame) -> DataFrame:
     return normalize(pages, "redmart")
 
 
+def observation_rows(pages: DataFrame, platforms=PLATFORMS) -> DataFrame:
+    """Unified rows with a non-NULL platform_id; copies of a page may still be present.
+
+    Enough for "latest per key" reports: identical copies cannot change a ``max_by``,
+    and skipping their removal keeps the key aggregate free to combine map-side.
+    """
+    return normalized_rows(pages, platforms).where(F.col("platform_id").isNotNull())
+
+
 def observations(pages: DataFrame, platforms=PLATFORMS) -> DataFrame:
-    """Unified rows with a non-NULL platform_id, hash-partitioned by the catalog key.
+    """Unified rows with a non-NULL platform_id, each (page_id, pos) once.
 
-    Copies of a page are removed inside the key partitioning, so later aggregates and
-    windows over ``(platform_id, store_id)`` need no further shuffle.
+    Copies are removed on (page_id, pos), which spreads evenly whatever the product,
+    so a product that appears in a large share of the rows still costs many tasks.
     """
-    rows = normalized_rows(pages, platforms).where(F.col("platform_id").isNotNull())
-    return (rows.repartition(*CATALOG_KEY)
-            .dropDuplicates(CATALOG_KEY + ["page_id", "pos"]))
+    return observation_rows(pages, platforms).dropDuplicates(["page_id", "pos"])
 
 
 OBSERVATION_ORDER = ["fetched_at", "page_no", "pos", "page_id"]

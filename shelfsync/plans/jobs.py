@@ -267,11 +267,11 @@ def catalog_as_of(spark: SparkSession, root: str) -> DataFrame:
     p = _pages(spark, root)
     mid = p.agg(F.timestamp_micros(((F.unix_micros(F.min("fetched_at")) + F.unix_micros(F.max("fetched_at")))
                                     / 2).cast("bigint"))).scalar()
-    return history.catalog_as_of(products.observations(p), mid)
+    return history.catalog_as_of(products.observation_rows(p), mid)
 
 
 def catalog_drift(spark: SparkSession, root: str) -> DataFrame:
-    return history.catalog_drift(_catalog(spark, root), _obs(spark, root))
+    return history.catalog_drift(_catalog(spark, root), products.observation_rows(_pages(spark, root)))
 
 
 def catalog_diff_between_loads(spark: SparkSession, root: str) -> DataFrame:
@@ -285,7 +285,7 @@ def most_updated_products(spark: SparkSession, root: str) -> DataFrame:
 def delisted_products(spark: SparkSession, root: str) -> DataFrame:
     p = _pages(spark, root)
     as_of = p.agg(F.max("fetched_at")).scalar()
-    return history.delisted_products(_catalog(spark, root), products.observations(p), as_of)
+    return history.delisted_products(_catalog(spark, root), products.observation_rows(p), as_of)
 
 
 def approx_distinct_products(spark: SparkSession, root: str) -> DataFrame:
