@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfsync.functions.time import utc_date
 from shelfsync.operators.merge import latest_per_key
 from shelfsync.operators.products import OBSERVATION_ORDER
 from shelfsync.schemas import CATALOG_COLUMNS, CATALOG_KEY
@@ -131,3 +132,39 @@ def delisted_products(catalog: DataFrame, obs: DataFrame, as_of: Column, days: i
     out = catalog.join(seen, CATALOG_KEY, "left")
     return out.where(F.col("last_seen").isNull() | (F.col("last_seen") <= start)).select(
         *CATALOG_COLUMNS, "last_seen")
+
+
+def catalog_growth(obs: DataFrame) -> DataFrame:
+    """Per platform and UTC day: products first seen that day, and products last seen that day.
+
+    Each key's first and last sighting come from one grouped aggregate; the daily counts
+    from a second. ``last_seen`` on the newest day is not a delisting, only the latest sighting.
+    """
+    spans = obs.groupBy(*CATALOG_KEY).agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+    firsts = spans.select("store_id", utc_date(F.col("first")).alias("day"), F.lit(1).alias("n_new"),
+                          F.lit(0).alias("n_last"))
+    lasts = spans.select("store_id", utc_date(F.col("last")).alias("day"), F.lit(0).alias("n_new"),
+                         F.lit(1).alias("n_last"))
+    return firsts.unionByName(lasts).groupBy("store_id", "day").agg(
+        F.sum("n_new").cast("bigint").alias("new_products"), F.sum("n_last").cast("bigint").alias("last_seen_products"))
+
+
+def stock_outage_periods(obs: DataFrame) -> DataFrame:
+    """Periods in which a product's observed stock was 0, from the first zero to the next non-zero sighting.
+
+    ``ended_at`` is NULL when the product is still out of stock at its latest sighting;
+    a NULL stock neither starts nor ends a period.
+    """
+    known = obs.where(F.col("stock").isNotNull())
+    w = Window.partitionBy(*CATALOG_KEY).orderBy(*OBSERVATION_ORDER)
+    df = known.withColumn("_zero", F.col("stock") == 0).withColumn("_prev_zero", F.lag("_zero").over(w))
+    df = df.withColumn("_start", F.col("_zero") & ~F.coalesce(F.col("_prev_zero"), F.lit(False)))
+    df = df.withColumn("_period", F.sum(F.col("_start").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    df = df.withColumn("_next_nonzero", F.when(~F.col("_zero"), F.col("fetched_at")))
+    periods = df.where(F.col("_period") > 0).groupBy(*CATALOG_KEY, "_period").agg(
+        F.min(F.when(F.col("_zero"), F.col("fetched_at"))).alias("started_at"),
+        F.min("_next_nonzero").alias("ended_at"),
+        F.count_if(F.col("_zero")).alias("zero_sightings"))
+    hours = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(3.6e9)
+    return periods.select(*CATALOG_KEY, F.col("_period").cast("int").alias("period_no"), "started_at", "ended_at",
+                          hours.alias("hours_out"), "zero_sightings")

@@ -288,6 +288,14 @@ def delisted_products(spark: SparkSession, root: str) -> DataFrame:
     return history.delisted_products(_catalog(spark, root), products.observation_rows(p), as_of)
 
 
+def catalog_growth(spark: SparkSession, root: str) -> DataFrame:
+    return history.catalog_growth(products.observation_rows(_pages(spark, root)))
+
+
+def stock_outage_periods(spark: SparkSession, root: str) -> DataFrame:
+    return history.stock_outage_periods(_obs(spark, root))
+
+
 def approx_distinct_products(spark: SparkSession, root: str) -> DataFrame:
     return health.approx_distinct_products(_obs(spark, root))
 

@@ -320,3 +320,45 @@ def test_resume_stopped_scans(spark, sf001):
     got = {(r.load_id, r.account, r.platform, r.resource, r.done_pages, r.resume_offset, r.resume_page)
            for r in jobs.resume_stopped_scans(spark, sf001).collect()}
     assert got == want
+
+
+def _observations(sf001):
+    from shelfsync.operators.reference_sql import NORMALIZED_CTE
+    return duckdb_frame(sf001, f"WITH {NORMALIZED_CTE} SELECT DISTINCT * FROM obs")
+
+
+def test_catalog_growth(spark, sf001):
+    obs = _observations(sf001)
+    spans = obs.groupby(["platform_id", "store_id"]).fetched_at.agg(first="min", last="max").reset_index()
+    want = Counter()
+    for r in spans.itertuples():
+        want[(r.store_id, r.first.tz_convert("UTC").date(), "new")] += 1
+        want[(r.store_id, r.last.tz_convert("UTC").date(), "last")] += 1
+    got = Counter()
+    for r in jobs.catalog_growth(spark, sf001).collect():
+        got[(r.store_id, r.day, "new")] += r.new_products
+        got[(r.store_id, r.day, "last")] += r.last_seen_products
+    assert +got == +want
+
+
+def test_stock_outage_periods(spark, sf001):
+    obs = _observations(sf001).sort_values(["fetched_at", "page_no", "pos", "page_id"])
+    want = set()
+    for (pid, sid), g in obs.groupby(["platform_id", "store_id"], sort=False):
+        period, start, zeros = 0, None, 0
+        for r in g.itertuples():
+            if pd.isna(r.stock):
+                continue
+            if r.stock == 0:
+                if start is None:
+                    period, start, zeros = period + 1, r.fetched_at, 0
+                zeros += 1
+            elif start is not None:
+                want.add((pid, sid, period, start.tz_convert("UTC").replace(tzinfo=None),
+                          r.fetched_at.tz_convert("UTC").replace(tzinfo=None), zeros))
+                start = None
+        if start is not None:
+            want.add((pid, sid, period, start.tz_convert("UTC").replace(tzinfo=None), None, zeros))
+    got = {(r.platform_id, r.store_id, r.period_no, r.started_at, r.ended_at, r.zero_sightings)
+           for r in jobs.stock_outage_periods(spark, sf001).collect()}
+    assert got == want
