@@ -15,19 +15,28 @@ LOAD_SUMMARY_COLUMNS = ["load_id", "platform", "account", "status", "table_name"
 
 def page_load_counts(pages: DataFrame) -> DataFrame:
     """Per load: distinct pages, failed pages, and unified rows with and without an id."""
-    st = distinct_pages(with_page_status(pages).select("page_id", "load_id", "status"))
-    per_page = st.groupBy("load_id").agg(F.count(F.lit(1)).alias("pages"),
-                                         F.count_if(F.col("status") != "ok").alias("pages_failed"))
-    rows = normalized_rows(pages).select("load_id", "page_id", "pos", F.col("platform_id").isNull().alias("rej"))
-    rows = rows.dropDuplicates(["page_id", "pos"]).groupBy("load_id").agg(
-        F.count_if(~F.col("rej")).alias("rows_loaded"), F.count_if(F.col("rej")).alias("rows_rejected"))
-    return per_page.join(rows, "load_id", "full")
+    status = distinct_pages(with_page_status(pages).select("page_id", "load_id", "status"))
+    rows = normalized_rows(pages).select("load_id", "page_id", "pos", "platform_id").dropDuplicates(["page_id", "pos"])
+    return load_counts(status, rows)
+
+
+def load_counts(status: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per load counts from distinct page statuses and distinct unified rows."""
+    per_page = status.groupBy("load_id").agg(F.count(F.lit(1)).alias("pages"),
+                                             F.count_if(F.col("status") != "ok").alias("pages_failed"))
+    per_row = rows.groupBy("load_id").agg(F.count_if(F.col("platform_id").isNotNull()).alias("rows_loaded"),
+                                          F.count_if(F.col("platform_id").isNull()).alias("rows_rejected"))
+    return per_page.join(per_row, "load_id", "full")
 
 
 def load_summary(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per product load in sync_runs, with page and row counts (0 when none)."""
+    return summarize_loads(runs, page_load_counts(pages))
+
+
+def summarize_loads(runs: DataFrame, counts: DataFrame) -> DataFrame:
     loads = runs.where(F.col("job_name") != "order_scan").select("load_id", "platform", "account", "status")
-    out = loads.join(page_load_counts(pages), "load_id", "left")
+    out = loads.join(counts, "load_id", "left")
     return out.select("load_id", "platform", "account", "status", F.lit("products").alias("table_name"),
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                         for c in ["pages", "pages_failed", "rows_loaded", "rows_rejected"]])

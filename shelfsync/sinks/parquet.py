@@ -27,7 +27,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
+def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this module created in the same run."""
     fs, hpath = _fs(spark, path)
     if fs.exists(hpath):
@@ -57,7 +57,7 @@ def overwrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partit
     staged = spark.read.schema(rows.schema).parquet(staging)
     (staged.select(*rows.columns).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
-    _remove_own(spark, staging)
+    remove_own(spark, staging)
 
 
 def replace_snapshot(spark: SparkSession, rows: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -279,20 +279,14 @@ def run_catalog_sync(stream: DataFrame, out: str, available_now: bool = True, pl
     paths = sync_plan.SyncPaths(out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scoped = product_pages(batch, platforms)
-        sync_plan.record_page_errors(spark, paths.page_errors, scoped)
-        rows = normalized_rows(scoped, platforms).dropDuplicates(["page_id", "pos"])
-        accepted, rejected = merge.reject_null_ids(rows)
-        sync_plan.record_rejected(spark, paths.rejected_rows, rejected, batch_id)
-        sync_plan.merge_into_catalog(spark, paths.catalog, accepted, newer_wins=True)
-        st = page_ops.distinct_pages(_id_counts(with_page_status(scoped)).select(
-            "page_id", "status", "n_loaded", "n_rejected"))
-        summary = st.agg(F.count(F.lit(1)).alias("pages"), F.count_if(F.col("status") != "ok").alias("pages_failed"),
-                         F.coalesce(F.sum("n_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"),
-                         F.coalesce(F.sum("n_rejected"), F.lit(0)).cast("bigint").alias("rows_rejected"))
+        counts, folder = sync_plan.apply_batch(spark, product_pages(batch, platforms), paths, f"batch-{batch_id}",
+                                               platforms, newer_wins=True)
+        summary = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+                               for c in ["pages", "pages_failed", "rows_loaded", "rows_rejected"]])
         sink.append_batch(summary, f"{out}/batch_loads", "batch_id", batch_id)
         catalog = sync_plan.read_catalog(spark, paths.catalog)
         sink.append_batch(checks.run_checks(catalog), f"{out}/batch_checks", "batch_id", batch_id)
+        sink.remove_own(spark, folder)
 
     return _run(stream, handle, f"{out}/_checkpoint", available_now=available_now)
 
