@@ -42,9 +42,13 @@ def dedupe_by_key(observations: DataFrame) -> DataFrame:
 
 
 def as_candidates(rows: DataFrame) -> DataFrame:
-    """Unified rows as merge candidates: catalog columns plus their observation order."""
+    """Unified rows as merge candidates: catalog columns plus their observation order.
+
+    ``loaded_at`` of a candidate is when its page landed, so a merged row records when
+    its values arrived, and merging the same pages again gives the same table.
+    """
     return rows.select(
-        *PRODUCT_COLUMNS, "load_id", F.lit(None).cast("timestamp").alias("loaded_at"),
+        *PRODUCT_COLUMNS, "load_id", F.col("landed_at").alias("loaded_at"),
         F.col("fetched_at").alias("_fetched_at"), F.col("page_no").alias("_page_no"),
         F.col("pos").alias("_pos"), F.col("page_id").alias("_page_id"))
 
@@ -73,10 +77,7 @@ def merge_latest(existing: DataFrame, candidates: DataFrame, newer_wins: bool =
             .unionByName(candidates.select(*CATALOG_COLUMNS, *ORDER_COLUMNS).withColumn("_prio", F.lit(1))))
     values = [c for c in CATALOG_COLUMNS if c not in CATALOG_KEY] + ORDER_COLUMNS + ["_prio"]
     merged = latest_per_key(both, CATALOG_KEY, values, order=["_prio"] + ORDER_COLUMNS)
-    replaced = (F.col("_prio") == 1) & F.col("_fetched_at").isNotNull()
-    return merged.withColumn(
-        "loaded_at", F.when(replaced & F.col("loaded_at").isNull(), F.current_timestamp())
-        .otherwise(F.col("loaded_at"))).drop("_prio")
+    return merged.drop("_prio")
 
 
 def reject_null_ids(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

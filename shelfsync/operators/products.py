@@ -120,12 +120,12 @@ def normalized_rows(pages: DataFrame, platforms=PLATFORMS) -> DataFrame:
         columns.append(expr.cast(TYPES[name]).alias(name))
     return product_elements(pages, platforms).select(
         *columns, F.col("load_id"), F.col("account"), F.col("page_id"), F.col("fetched_at"), F.col("page_no"),
-        F.col("pos").cast("int").alias("pos"))
+        F.col("pos").cast("int").alias("pos"), F.col("landed_at"))
 
 
 def normalize(pages: DataFrame, platform: str) -> DataFrame:
     """Unified rows of one platform, identical page copies counted once."""
-    return normalized_rows(pages, [platform]).dropDuplicates(["page_id", "pos"])
+    return normalized_rows(pages, [platform]).dropDuplicates(["page_id", "pos"]).select(*NORMALIZED_COLUMNS)
 
 
 def normalize_shopee(pages: DataFrame) -> DataFrame:

@@ -410,7 +410,7 @@ element_lists AS (
                  WHEN platform = 'shopee' THEN CAST([] AS JSON[]) ELSE [payload] END AS elems
   FROM product_pages),
 elements AS (
-  SELECT page_id, load_id, platform, account, fetched_at, page_no,
+  SELECT page_id, load_id, platform, account, fetched_at, page_no, landed_at,
          CAST(generate_subscripts(elems, 1) - 1 AS INTEGER) AS pos, unnest(elems) AS e
   FROM element_lists)
 """
@@ -427,18 +427,18 @@ normalized AS (
          THEN {_pint('$.stock_info_v2.seller_stock[0].stock')}
          ELSE {_pint('$.stock_info_v2.total_available_stock')} END AS stock,
     'shopee' AS store_id, {_pint('$.item_id')} AS item_id, CAST(NULL AS VARCHAR) AS rpc,
-    load_id, account, page_id, fetched_at, page_no, pos
+    load_id, account, page_id, fetched_at, page_no, pos, landed_at
   FROM elements WHERE platform = 'shopee'
   UNION ALL
   SELECT {_ID_TEXT}, {_ptext('$.attributes.name')}, {_ptext('$.skus[0].SellerSku')},
     list_filter(json_extract_string(e, '$.skus[0].Images[*]'), lambda x: x IS NOT NULL AND x <> '')[1],
     {_pint('$.skus[0].quantity')}, 'lazada', {_pint('$.item_id')}, CAST(NULL AS VARCHAR),
-    load_id, account, page_id, fetched_at, page_no, pos
+    load_id, account, page_id, fetched_at, page_no, pos, landed_at
   FROM elements WHERE platform = 'lazada'
   UNION ALL
   SELECT {_ptext('$.rpc')}, {_ptext('$.title')}, {_ptext('$.barcodes[0]')}, CAST(NULL AS VARCHAR),
     CAST(NULL AS BIGINT), 'redmart', CAST(NULL AS BIGINT), {_ptext('$.rpc')},
-    load_id, account, page_id, fetched_at, page_no, pos
+    load_id, account, page_id, fetched_at, page_no, pos, landed_at
   FROM elements WHERE platform = 'redmart'),
 obs AS (SELECT * FROM normalized WHERE platform_id IS NOT NULL)
 """
@@ -561,14 +561,17 @@ winners AS (SELECT * FROM {candidates} WHERE store_id IN ({platforms_sql})
             QUALIFY row_number() OVER (PARTITION BY platform_id, store_id ORDER BY {_OBS_ORDER_DESC}) = 1),
 stored AS (SELECT DISTINCT ON (platform_id, store_id) * FROM product_catalog),
 merged AS (
-  SELECT platform_id, product_name, barcode, image_url, stock, store_id, item_id, rpc, load_id FROM winners
+  SELECT platform_id, product_name, barcode, image_url, stock, store_id, item_id, rpc, load_id,
+         landed_at AS loaded_at FROM winners
   UNION ALL
-  SELECT platform_id, product_name, barcode, image_url, stock, store_id, item_id, rpc, load_id FROM stored s
+  SELECT platform_id, product_name, barcode, image_url, stock, store_id, item_id, rpc, load_id, loaded_at
+  FROM stored s
   WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.platform_id = s.platform_id AND w.store_id = s.store_id))
 """
 
 
-_MERGED_OUT = "SELECT platform_id, product_name, barcode, image_url, stock, store_id, item_id, rpc, load_id FROM merged"
+_MERGED_OUT = ("SELECT platform_id, product_name, barcode, image_url, stock, store_id, item_id, rpc, load_id, "
+               "loaded_at FROM merged")
 
 SYNC_SHOPEE = f"WITH {NORMALIZED_CTE}, {_merged_catalog(chr(39) + 'shopee' + chr(39))} {_MERGED_OUT}"
 SYNC_LAZADA = f"WITH {NORMALIZED_CTE}, {_merged_catalog(chr(39) + 'lazada' + chr(39))} {_MERGED_OUT}"
@@ -587,7 +590,8 @@ UPSERT_CATALOG = (f"WITH {NORMALIZED_CTE}, {_LATEST_LOADS}, "
 
 FULL_REFRESH_CATALOG = f"""
 WITH {NORMALIZED_CTE}, {_LATEST_LOADS}
-SELECT platform_id, product_name, barcode, image_url, stock, store_id, item_id, rpc, load_id FROM batch_obs
+SELECT platform_id, product_name, barcode, image_url, stock, store_id, item_id, rpc, load_id,
+       landed_at AS loaded_at FROM batch_obs
 QUALIFY row_number() OVER (PARTITION BY platform_id, store_id ORDER BY {_OBS_ORDER_DESC}) = 1
 """
 

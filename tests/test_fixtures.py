@@ -129,9 +129,9 @@ def test_upsert_case(spark):
                           for f in PRODUCT_CATALOG.fields])
     batch = [("1", 8, 0), ("3", 9, 1), ("1", None, 2), (None, 4, 3)]
     cand = spark.createDataFrame(
-        [(p, "shopee", s, "B", T0, 1, pos, 99) for p, s, pos in batch],
+        [(p, "shopee", s, "B", T0, 1, pos, 99, T0) for p, s, pos in batch],
         "platform_id string, store_id string, stock bigint, load_id string, fetched_at timestamp, page_no bigint, "
-        "pos int, page_id bigint")
+        "pos int, page_id bigint, landed_at timestamp")
     for c, kind in [("product_name", "string"), ("barcode", "string"), ("image_url", "string"), ("item_id", "bigint"),
                     ("rpc", "string")]:
         cand = cand.withColumn(c, F.lit(None).cast(kind))

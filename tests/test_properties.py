@@ -28,10 +28,10 @@ def _catalog(spark, rows):
 
 
 def _candidates(spark, rows):
-    data = [(k, s, v, f"L{m}", T0 + dt.timedelta(minutes=m), p, pos, 100 * m + 10 * p + pos)
-            for k, s, v, m, p, pos in rows]
+    data = [(k, s, v, f"L{m}", T0 + dt.timedelta(minutes=m), p, pos, 100 * m + 10 * p + pos,
+             T0 + dt.timedelta(minutes=m, seconds=5)) for k, s, v, m, p, pos in rows]
     df = spark.createDataFrame(data, "platform_id string, store_id string, stock bigint, load_id string, "
-                                     "fetched_at timestamp, page_no bigint, pos int, page_id bigint")
+                                     "fetched_at timestamp, page_no bigint, pos int, page_id bigint, landed_at timestamp")
     for c, kind in [("product_name", "string"), ("barcode", "string"), ("image_url", "string"),
                     ("item_id", "bigint"), ("rpc", "string")]:
         df = df.withColumn(c, F.lit(None).cast(kind))
@@ -39,7 +39,7 @@ def _candidates(spark, rows):
 
 
 def _rows(df):
-    return sorted((r.platform_id, r.store_id, r.stock, r.load_id) for r in df.collect())
+    return sorted((r.platform_id, r.store_id, r.stock, r.load_id, r.loaded_at) for r in df.collect())
 
 
 @SETTINGS
@@ -53,8 +53,8 @@ def test_merge_laws(spark, cat_rows, cand_rows, untouched):
     twice = merge.merge_latest(once, merge.as_candidates(accepted)).select(*PRODUCT_CATALOG.names)
     got = _rows(once)
     assert got == _rows(twice)
-    assert len({(p, s) for p, s, _, _ in got}) == len(got)
-    before = {(p, s, v, lid) for p, s, v, lid in _rows(cat) if s == untouched}
+    assert len({(p, s) for p, s, _, _, _ in got}) == len(got)
+    before = {row for row in _rows(cat) if row[1] == untouched}
     assert {r for r in got if r[1] == untouched} == before
     shuffled = merge.merge_latest(cat.repartition(3), merge.as_candidates(accepted.repartition(4)))
     assert _rows(shuffled.select(*PRODUCT_CATALOG.names)) == got
@@ -66,8 +66,8 @@ def test_merge_laws(spark, cat_rows, cand_rows, untouched):
         order = (m, p, pos, 100 * m + 10 * p + pos)
         if (k, s) not in latest or order > latest[(k, s)][0]:
             latest[(k, s)] = (order, v, f"L{m}")
-    for (k, s), (_, v, lid) in latest.items():
-        assert (k, s, v, lid) in got
+    for (k, s), (order, v, lid) in latest.items():
+        assert (k, s, v, lid, T0 + dt.timedelta(minutes=order[0], seconds=5)) in got
 
 
 @SETTINGS
