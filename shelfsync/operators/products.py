@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.functions import json as J
 from shelfsync.operators.pages import PRODUCT_RESOURCES, payload_elements, with_page_status
-from shelfsync.schemas import CATALOG_KEY, LINEAGE_COLUMNS, PLATFORMS, PRODUCT_COLUMNS
+from shelfsync.schemas import LINEAGE_COLUMNS, PLATFORMS, PRODUCT_COLUMNS
 
 E = "element"
 NORMALIZED_COLUMNS = PRODUCT_COLUMNS + LINEAGE_COLUMNS

@@ -9,7 +9,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfsync.functions import json as J
 from shelfsync.functions.time import utc_date, utc_hour
-from shelfsync.operators import checks, merge, orders, pages as page_ops, runs as run_ops
+from shelfsync.operators import checks, orders, pages as page_ops, runs as run_ops
 from shelfsync.operators.pages import V, with_page_status
 from shelfsync.operators.products import normalized_rows, product_pages
 from shelfsync.plans import sync as sync_plan
