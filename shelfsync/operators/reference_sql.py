@@ -759,3 +759,62 @@ QUERIES.update({
     "scan_redmart_products": SCAN_REDMART_PRODUCTS,
     "scan_shopee_products": SCAN_SHOPEE_PRODUCTS,
 })
+
+
+STREAM_PAGE_HEALTH = f"""
+WITH {PAGE_STATUS_CTE}
+SELECT account, date_trunc('hour', timezone('UTC', fetched_at)) AS window_start, count(*) AS pages,
+       count(*) FILTER (WHERE status <> 'ok') AS failed
+FROM classified GROUP BY ALL
+"""
+
+STREAM_STOCK_ALERTS = f"""
+WITH {NORMALIZED_CTE},
+o AS (SELECT *, lag(stock) OVER w AS prev_stock, row_number() OVER w AS rn FROM obs
+      WINDOW w AS (PARTITION BY platform_id, store_id ORDER BY fetched_at, page_no, pos, page_id))
+SELECT platform_id, store_id, fetched_at, load_id, page_id, pos, prev_stock FROM o
+WHERE stock = 0 AND (rn = 1 OR prev_stock IS DISTINCT FROM 0)
+"""
+
+STREAM_LOAD_SUMMARY = f"SELECT * FROM ({LOAD_SUMMARY}) WHERE pages > 0"
+
+CATALOG_DIFF_BETWEEN_LOADS = f"""
+WITH per_load AS ({DEDUPE_BY_KEY.strip()}),
+loads AS (SELECT account, load_id, lag(load_id) OVER (PARTITION BY account ORDER BY started_at, load_id) AS prev_load_id
+          FROM sync_runs WHERE status = 'SUCCESS' AND job_name <> 'order_scan'),
+pairs AS (SELECT * FROM loads WHERE prev_load_id IS NOT NULL),
+cur AS (SELECT p.account, p.load_id, p.prev_load_id, d.platform_id, d.store_id, d.product_name, d.barcode,
+               d.image_url, d.stock FROM pairs p JOIN per_load d ON d.load_id = p.load_id),
+prv AS (SELECT p.account, p.load_id, p.prev_load_id, d.platform_id, d.store_id, d.product_name, d.barcode,
+               d.image_url, d.stock FROM pairs p JOIN per_load d ON d.load_id = p.prev_load_id),
+j AS (SELECT coalesce(c.account, v.account) AS account, coalesce(c.load_id, v.load_id) AS load_id,
+             coalesce(c.prev_load_id, v.prev_load_id) AS prev_load_id,
+             coalesce(c.platform_id, v.platform_id) AS platform_id, coalesce(c.store_id, v.store_id) AS store_id,
+             CASE WHEN v.platform_id IS NULL THEN 'added' WHEN c.platform_id IS NULL THEN 'removed'
+                  WHEN c.product_name IS DISTINCT FROM v.product_name OR c.barcode IS DISTINCT FROM v.barcode
+                    OR c.image_url IS DISTINCT FROM v.image_url OR c.stock IS DISTINCT FROM v.stock
+                  THEN 'changed' END AS change
+      FROM cur c FULL JOIN prv v ON c.load_id = v.load_id AND c.platform_id = v.platform_id
+                                AND c.store_id = v.store_id)
+SELECT * FROM j WHERE change IS NOT NULL
+"""
+
+CATALOG_GROWTH = f"""
+WITH {NORMALIZED_CTE},
+spans AS (SELECT platform_id, store_id, min(fetched_at) AS f, max(fetched_at) AS l FROM obs GROUP BY ALL),
+days AS (SELECT store_id, CAST(timezone('UTC', f) AS DATE) AS day, 1 AS n_new, 0 AS n_last FROM spans
+         UNION ALL SELECT store_id, CAST(timezone('UTC', l) AS DATE), 0, 1 FROM spans)
+SELECT store_id, day, CAST(sum(n_new) AS BIGINT) AS new_products, CAST(sum(n_last) AS BIGINT) AS last_seen_products
+FROM days GROUP BY ALL
+"""
+
+QUERIES.update({
+    "stream_quarantine": QUARANTINE_BAD_PAGES,
+    "stream_page_health": STREAM_PAGE_HEALTH,
+    "stream_order_status": LATEST_ORDER_STATUS,
+    "stream_load_summary": STREAM_LOAD_SUMMARY,
+    "stream_stock_alerts": STREAM_STOCK_ALERTS,
+    "stream_sync": SYNC_ALL_ECOMMERCE,
+    "catalog_diff_between_loads": CATALOG_DIFF_BETWEEN_LOADS,
+    "catalog_growth": CATALOG_GROWTH,
+})

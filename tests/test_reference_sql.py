@@ -7,11 +7,15 @@ import pytest
 
 from shelfsync.operators.reference_sql import QUERIES
 from shelfsync.plans import jobs, sync
+from shelfsync.streaming import jobs as streams
 from tests.compare import assert_same, duckdb_frame, rows_of, spark_rows
 
 
 def _job(name):
-    return getattr(jobs, name, None) or getattr(sync, name)
+    for module in (jobs, sync, streams):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
 
 
 def _check(spark, root, name):
