@@ -12,8 +12,8 @@ from shelfsync.operators.pages import V, with_page_status
 ORDER_OBSERVATION_ORDER = ["fetched_at", "page_id", "pos"]
 
 
-def order_observations(pages: DataFrame) -> DataFrame:
-    """One row per order element of each ok Shopee orders page; copies of a page counted once."""
+def order_rows(pages: DataFrame) -> DataFrame:
+    """One row per order element of each ok Shopee orders page (copies of a page not removed)."""
     scoped = pages.where((F.col("platform") == "shopee") & (F.col("resource") == "orders"))
     st = with_page_status(scoped).where(F.col("status") == "ok")
     elements = F.expr(
@@ -24,8 +24,12 @@ def order_observations(pages: DataFrame) -> DataFrame:
         "page_id", "account", "fetched_at", F.col("x.pos").cast("int").alias("pos"),
         F.col("x.order_sn").alias("order_sn"), F.col("x.order_status").alias("order_status"),
         F.timestamp_seconds(F.col("x.create_time")).alias("create_time"))
-    rows = rows.where(F.col("order_sn").isNotNull())
-    return rows.repartition("order_sn").dropDuplicates(["order_sn", "page_id", "pos"])
+    return rows.where(F.col("order_sn").isNotNull())
+
+
+def order_observations(pages: DataFrame) -> DataFrame:
+    """Order rows with copies of a page counted once (removed on the even key page_id, pos)."""
+    return order_rows(pages).dropDuplicates(["page_id", "pos"])
 
 
 def latest_order_status(obs: DataFrame) -> DataFrame:

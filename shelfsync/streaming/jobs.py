@@ -43,13 +43,21 @@ def _run(df: DataFrame, handler, checkpoint: str, output_mode: str = "append", a
     return query
 
 
-def _unique_pages(stream: DataFrame) -> DataFrame:
+def _unique_pages(stream: DataFrame, copies_within: str | None = None) -> DataFrame:
+    """Each page_id once.
+
+    By default every page id seen is kept in state, which is exact however late a copy
+    re-lands. When copies are known to re-land within a bounded time (``copies_within``,
+    for example ``"2 days"``), the state is bounded by a watermark on ``landed_at``.
+    """
+    if copies_within:
+        return stream.withWatermark("landed_at", copies_within).dropDuplicatesWithinWatermark(["page_id"])
     return stream.dropDuplicates(["page_id"])
 
 
 # Quarantine ----------------------------------------------------------------------------
 
-def run_quarantine(stream: DataFrame, out: str, available_now: bool = True):
+def run_quarantine(stream: DataFrame, out: str, available_now: bool = True, copies_within: str | None = None):
     """Classify each arriving page once; failed pages upserted to ``quarantine``, ok pages to ``good_pages``."""
     spark = stream.sparkSession
 
@@ -61,7 +69,7 @@ def run_quarantine(stream: DataFrame, out: str, available_now: bool = True):
                            ["page_id"], ["b"])
         sink.append_batch(good, f"{out}/good_pages", "batch_id", batch_id)
 
-    return _run(_unique_pages(stream), handle, f"{out}/_checkpoint", available_now=available_now)
+    return _run(_unique_pages(stream, copies_within), handle, f"{out}/_checkpoint", available_now=available_now)
 
 
 def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -84,10 +92,10 @@ def _read_or_empty(spark, path, columns, empty):
 HEALTH_COLUMNS = ["account", "window_start", "pages", "failed"]
 
 
-def run_page_health(stream: DataFrame, out: str, available_now: bool = True):
+def run_page_health(stream: DataFrame, out: str, available_now: bool = True, copies_within: str | None = None):
     """Hourly pages and failures per account, updated as pages arrive; late pages count in their hour."""
     spark = stream.sparkSession
-    st = with_page_status(_unique_pages(stream)).select(
+    st = with_page_status(_unique_pages(stream, copies_within)).select(
         "account", utc_hour(F.col("fetched_at")).alias("window_start"), (F.col("status") != "ok").alias("bad"))
     agg = st.groupBy("account", "window_start").agg(F.count(F.lit(1)).alias("pages"),
                                                     F.count_if("bad").alias("failed"))
@@ -111,24 +119,10 @@ def stream_page_health(spark: SparkSession, root: str) -> DataFrame:
 ORDER_COLUMNS = ["order_sn", "account", "order_status", "create_time", "first_seen", "last_seen", "observations"]
 
 
-def _order_rows(pages: DataFrame) -> DataFrame:
-    scoped = pages.where((F.col("platform") == "shopee") & (F.col("resource") == "orders"))
-    st = with_page_status(scoped).where(F.col("status") == "ok")
-    elements = F.expr(
-        f"transform({J.list_only(V, '$.response.order_list')}, (e, i) -> named_struct('pos', i, "
-        f"'order_sn', {J.text('e', '$.order_sn')}, 'order_status', {J.text('e', '$.order_status')}, "
-        f"'create_time', {J.integer('e', '$.create_time')}))")
-    rows = st.select("page_id", "account", "fetched_at", F.explode(elements).alias("x")).select(
-        "page_id", "account", "fetched_at", F.col("x.pos").cast("int").alias("pos"),
-        F.col("x.order_sn").alias("order_sn"), F.col("x.order_status").alias("order_status"),
-        F.timestamp_seconds(F.col("x.create_time")).alias("create_time"))
-    return rows.where(F.col("order_sn").isNotNull())
-
-
-def run_order_status(stream: DataFrame, out: str, available_now: bool = True):
+def run_order_status(stream: DataFrame, out: str, available_now: bool = True, copies_within: str | None = None):
     """Current status per order; the aggregate orders observations by fetch time, not arrival."""
     spark = stream.sparkSession
-    latest = orders.latest_order_status(_order_rows(_unique_pages(stream)))
+    latest = orders.latest_order_status(orders.order_rows(_unique_pages(stream, copies_within)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*ORDER_COLUMNS).withColumn("b", sink.bucket("order_sn", BUCKETS))
@@ -171,10 +165,11 @@ def _id_counts(df: DataFrame) -> DataFrame:
                      F.when(ok_product, count(no_id)).otherwise(0).alias("n_rejected"))
 
 
-def run_load_summary(stream: DataFrame, runs: DataFrame, out: str, available_now: bool = True):
+def run_load_summary(stream: DataFrame, runs: DataFrame, out: str, available_now: bool = True,
+                     copies_within: str | None = None):
     """Running per-load page and row counts, upserted into a loads table as pages arrive."""
     spark = stream.sparkSession
-    st = _id_counts(with_page_status(_unique_pages(stream)))
+    st = _id_counts(with_page_status(_unique_pages(stream, copies_within)))
     agg = st.groupBy("load_id").agg(
         F.count(F.lit(1)).alias("pages"), F.count_if(F.col("status") != "ok").alias("pages_failed"),
         F.sum("n_loaded").alias("rows_loaded"), F.sum("n_rejected").alias("rows_rejected"))
@@ -235,7 +230,7 @@ def _state_frame(state: GroupState) -> pd.DataFrame:
     return pd.DataFrame({c: list(v) for c, v in zip(_OBS_COLS, cols)})
 
 
-def run_stock_alerts(stream: DataFrame, out: str, available_now: bool = True):
+def run_stock_alerts(stream: DataFrame, out: str, available_now: bool = True, copies_within: str | None = None):
     """Alerts when a product's stock drops to zero, in observation order.
 
     Each product keeps its observations in state; a late page re-sorts them, and the
@@ -244,7 +239,7 @@ def run_stock_alerts(stream: DataFrame, out: str, available_now: bool = True):
     """
     spark = stream.sparkSession
     ship_package(spark)
-    rows = normalized_rows(_unique_pages(stream)).where(F.col("platform_id").isNotNull())
+    rows = normalized_rows(_unique_pages(stream, copies_within)).where(F.col("platform_id").isNotNull())
     alerts = rows.groupBy(*CATALOG_KEY).applyInPandasWithState(
         _alerts_for_key, ALERT_SCHEMA, _state_schema(), "update", GroupStateTimeout.NoTimeout)
 

@@ -100,3 +100,11 @@ def test_catalog_sync_stream(spark, sf0001, landing):
     cols = [c for c in got.columns if c != "loaded_at"]
     assert_same(spark_rows(got, cols), spark_rows(want, cols), "stream_sync")
     assert spark.read.parquet(f"{out}/batch_checks").select("batch_id").distinct().count() >= 2
+
+
+def test_bounded_copy_state_gives_same_quarantine(spark, sf0001, landing):
+    out = _run_in_two_legs(spark, landing, lambda s, o: streams.run_quarantine(s, o, copies_within="3650 days"))
+    got = spark.read.parquet(f"{out}/quarantine").select(*page_ops.QUARANTINE_COLUMNS)
+    want = page_ops.quarantine_bad_pages(read_table(spark, sf0001, "api_pages"))
+    cols = page_ops.QUARANTINE_COLUMNS
+    assert_same(spark_rows(got, cols), spark_rows(want, cols), "bounded quarantine")
