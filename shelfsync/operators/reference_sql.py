@@ -818,3 +818,47 @@ QUERIES.update({
     "catalog_diff_between_loads": CATALOG_DIFF_BETWEEN_LOADS,
     "catalog_growth": CATALOG_GROWTH,
 })
+
+
+FOLLOW_CURSOR_CHAIN = f"""
+WITH RECURSIVE {PAGE_STATUS_CTE},
+cur AS (
+  SELECT page_id, load_id, account, fetched_at, {_int("params['offset']")} AS off,
+    CASE WHEN status = 'ok' AND {_jtype('j', '$.response.has_next_page')} = 'BOOLEAN'
+              AND json_extract_string(j, '$.response.has_next_page') = 'true'
+         THEN coalesce({_int(_jtext('j', '$.response.next_offset'))}, {_int("params['offset']")} + 50) END AS nxt
+  FROM classified WHERE platform = 'shopee' AND resource = 'item_list'),
+rep AS (SELECT * FROM cur WHERE off IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY load_id, off ORDER BY fetched_at DESC, page_id DESC) = 1),
+walk(load_id, account, hop, page_id, off, nxt, visited) AS (
+  SELECT load_id, account, 0, page_id, off, nxt, [off] FROM rep WHERE off = 0
+  UNION ALL
+  SELECT r.load_id, r.account, w.hop + 1, r.page_id, r.off, r.nxt, list_append(w.visited, r.off)
+  FROM walk w JOIN rep r ON r.load_id = w.load_id AND r.off = w.nxt
+  WHERE NOT list_contains(w.visited, w.nxt))
+SELECT load_id, account, CAST(hop AS INTEGER) AS hop, page_id, off AS "offset", nxt AS next_offset,
+  (nxt IS NULL OR list_contains(visited, nxt)
+   OR NOT EXISTS (SELECT 1 FROM rep r WHERE r.load_id = walk.load_id AND r.off = walk.nxt)) AS ended
+FROM walk
+"""
+
+STOCK_OUTAGE_PERIODS = f"""
+WITH {NORMALIZED_CTE},
+o AS (SELECT *, stock = 0 AS z, lag(stock = 0) OVER w AS pz FROM obs WHERE stock IS NOT NULL
+      WINDOW w AS (PARTITION BY platform_id, store_id ORDER BY fetched_at, page_no, pos, page_id)),
+s AS (SELECT *, sum(CASE WHEN z AND NOT coalesce(pz, false) THEN 1 ELSE 0 END)
+                OVER (PARTITION BY platform_id, store_id ORDER BY fetched_at, page_no, pos, page_id
+                      ROWS UNBOUNDED PRECEDING) AS period FROM o),
+p AS (SELECT platform_id, store_id, CAST(period AS INTEGER) AS period_no,
+             min(fetched_at) FILTER (WHERE z) AS started_at, min(fetched_at) FILTER (WHERE NOT z) AS ended_at,
+             count(*) FILTER (WHERE z) AS zero_sightings
+      FROM s WHERE period > 0 GROUP BY ALL)
+SELECT platform_id, store_id, period_no, started_at, ended_at,
+       (epoch_us(ended_at) - epoch_us(started_at)) / 3.6e9 AS hours_out, zero_sightings
+FROM p
+"""
+
+QUERIES.update({
+    "follow_cursor_chain": FOLLOW_CURSOR_CHAIN,
+    "stock_outage_periods": STOCK_OUTAGE_PERIODS,
+})
