@@ -48,6 +48,7 @@ def test_envelope_statuses(spark):
 
 
 def _fixture_cases():
+    """Normalizer cases: made-up products paired with the unified record each must give."""
     here = os.path.dirname(os.path.abspath(__file__))
     path = os.path.join(here, "data", "normalizer_cases.jsonl")
     with open(path, encoding="utf-8") as fh:

@@ -1,6 +1,6 @@
 """Each job with a reference query returns the same rows as the DuckDB statement of its rules.
 
-Columns the reference leaves open (such as ``loaded_at`` of merged rows) are not compared.
+Only the columns a statement returns are compared.
 """
 
 import pytest
