@@ -65,8 +65,7 @@ def run_quarantine(stream: DataFrame, out: str, available_now: bool = True, copi
         st = with_page_status(batch)
         bad = st.where(F.col("status") != "ok").select(*page_ops.QUARANTINE_COLUMNS)
         good = st.where(F.col("status") == "ok").select(*API_PAGES.names)
-        sink.upsert_by_key(spark, f"{out}/quarantine", bad.withColumn("b", sink.bucket("page_id", BUCKETS)),
-                           ["page_id"], ["b"])
+        sync_plan.record_page_errors(spark, f"{out}/quarantine", bad)
         sink.append_batch(good, f"{out}/good_pages", "batch_id", batch_id)
 
     return _run(_unique_pages(stream, copies_within), handle, f"{out}/_checkpoint", available_now=available_now)
@@ -125,8 +124,8 @@ def run_order_status(stream: DataFrame, out: str, available_now: bool = True, co
     latest = orders.latest_order_status(orders.order_rows(_unique_pages(stream, copies_within)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*ORDER_COLUMNS).withColumn("b", sink.bucket("order_sn", BUCKETS))
-        sink.upsert_by_key(spark, f"{out}/orders", rows, ["order_sn"], ["b"])
+        rows = batch.select(*ORDER_COLUMNS).withColumn("created_day", utc_date(F.col("create_time")))
+        sink.upsert_by_key(spark, f"{out}/orders", rows, ["order_sn"], ["created_day"])
 
     return _run(latest, handle, f"{out}/_checkpoint", "update", available_now)
 
