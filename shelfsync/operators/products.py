@@ -101,11 +101,13 @@ TYPES = {"platform_id": "string", "product_name": "string", "barcode": "string",
          "stock": "bigint", "item_id": "bigint", "rpc": "string"}
 
 
-def normalized_rows(pages: DataFrame, platforms=PLATFORMS) -> DataFrame:
+def normalized_rows(pages: DataFrame, platforms=PLATFORMS, missing_id: str | None = None) -> DataFrame:
     """Unified rows of ``platforms``, one per payload element; copies of a page not yet removed.
 
     One scan and one parse serve all platforms: each output column is a CASE over the
-    page's platform of that platform's field rule.
+    page's platform of that platform's field rule. A product without an id has a NULL
+    platform_id (and is rejected by merges); ``missing_id`` instead keys all such
+    products by that text, as a loader that stringifies a missing id would.
     """
     rules = {p: NORMALIZERS[p]() for p in platforms}
     columns = []
@@ -118,6 +120,8 @@ def normalized_rows(pages: DataFrame, platforms=PLATFORMS) -> DataFrame:
             value = rules[p][name]
             expr = F.when(F.col("platform") == p, value) if expr is None else expr.when(F.col("platform") == p, value)
         columns.append(expr.cast(TYPES[name]).alias(name))
+    if missing_id is not None:
+        columns[0] = F.coalesce(columns[0], F.lit(missing_id)).alias("platform_id")
     return product_elements(pages, platforms).select(
         *columns, F.col("load_id"), F.col("account"), F.col("page_id"), F.col("fetched_at"), F.col("page_no"),
         F.col("pos").cast("int").alias("pos"), F.col("landed_at"))

@@ -187,3 +187,10 @@ def test_hmac_matches_stdlib_for_any_key_length(spark):
     got = [r.s for r in df.select(hmac_sha256_hex(F.col("k"), F.col("m")).alias("s")).collect()]
     want = [hmac.new(k.encode(), m.encode(), hashlib.sha256).hexdigest() for k, m in pairs]
     assert got == want
+
+
+def test_missing_id_placeholder_option(spark):
+    rows = [page(1, "shopee", "item_detail", {"response": {"item_list": [{"item_name": "No id"}, {"item_id": 3}]}})]
+    df = pages_df(spark, rows)
+    assert {r.platform_id for r in products.normalized_rows(df).collect()} == {None, "3"}
+    assert {r.platform_id for r in products.normalized_rows(df, missing_id="None").collect()} == {"None", "3"}
