@@ -29,27 +29,27 @@ def _platform_counts(rows: DataFrame) -> DataFrame:
                     F.col("a").cast("bigint").alias("a"), F.col("b").cast("bigint").alias("b")))
 
 
-def _not_empty(c: DataFrame) -> DataFrame:
+def _not_empty_columns() -> list:
     empty = F.col("n") == 0
-    return c.select(
-        "store_id", F.lit("products_not_empty").alias("check_name"), (~empty).alias("passed"),
+    return [
+        F.col("store_id"), F.lit("products_not_empty").alias("check_name"), (~empty).alias("passed"),
         F.when(empty, F.lit("ERROR")).alias("severity"), F.lit(False).alias("skipped"),
         F.col("n").alias("product_count"), F.lit(None).cast("bigint").alias("null_platform_id"),
         F.lit(None).cast("bigint").alias("null_product_name"),
         F.when(empty, F.format_string("No %s products found in database", F.col("title")))
         .otherwise(F.format_string("Found %d %s products", F.col("n"), F.col("title"))).alias("description"),
-        "ord")
+        F.col("ord"), F.lit(0).alias("k")]
 
 
-def _required_fields(c: DataFrame) -> DataFrame:
+def _required_fields_columns() -> list:
     empty = F.col("n") == 0
     missing = (F.col("a") > 0) | (F.col("b") > 0)
     issues = F.concat_ws(
         "; ",
         F.when(F.col("a") > 0, F.format_string("%d products missing platform_id", F.col("a"))),
         F.when(F.col("b") > 0, F.format_string("%d products missing product_name", F.col("b"))))
-    return c.select(
-        "store_id", F.lit("products_have_required_fields").alias("check_name"),
+    return [
+        F.col("store_id"), F.lit("products_have_required_fields").alias("check_name"),
         (empty | ~missing).alias("passed"),
         F.when(~empty & missing, F.lit("WARN")).alias("severity"), empty.alias("skipped"),
         F.col("n").alias("product_count"),
@@ -57,23 +57,21 @@ def _required_fields(c: DataFrame) -> DataFrame:
         F.when(~empty, F.col("b")).alias("null_product_name"),
         F.when(empty, F.lit("No products to check"))
         .when(missing, issues).otherwise(F.lit("All required fields are populated")).alias("description"),
-        "ord")
+        F.col("ord"), F.lit(1).alias("k")]
 
 
 def check_not_empty(rows: DataFrame) -> DataFrame:
-    return _not_empty(_platform_counts(rows)).orderBy("ord").select(
+    return _platform_counts(rows).select(*_not_empty_columns()).orderBy("ord").select(
         "store_id", "passed", "severity", "product_count", "description")
 
 
 def check_required_fields(rows: DataFrame) -> DataFrame:
-    return _required_fields(_platform_counts(rows)).orderBy("ord").select(
+    return _platform_counts(rows).select(*_required_fields_columns()).orderBy("ord").select(
         "store_id", "passed", "severity", "skipped", "product_count", "null_platform_id", "null_product_name",
         "description")
 
 
 def run_checks(rows: DataFrame) -> DataFrame:
-    """Six rows: both checks for each of shopee, lazada and redmart."""
-    counts = _platform_counts(rows)
-    both = _not_empty(counts).withColumn("k", F.lit(0)).unionByName(
-        _required_fields(counts).withColumn("k", F.lit(1)))
-    return both.orderBy("ord", "k").select(*CHECK_COLUMNS)
+    """Six rows: both checks for each of shopee, lazada and redmart, from one aggregate over one scan."""
+    both = F.array(F.struct(*_not_empty_columns()), F.struct(*_required_fields_columns()))
+    return _platform_counts(rows).select(F.inline(both)).orderBy("ord", "k").select(*CHECK_COLUMNS)
