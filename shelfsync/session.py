@@ -36,8 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder) as the cluster
-    names it. Only when neither is set, as in a local session, a private folder is
-    created and registered as the checkpoint folder.
+    names it. Only a local session without either gets a private temporary folder; on a
+    cluster a machine-local folder would not be shared, so the setting is required.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -45,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         jdir = sc._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster (for example on HDFS or S3)")
         root = tempfile.mkdtemp(prefix="shelfsync-ckpt-")
     if not sc._jsc.sc().getCheckpointDir().isDefined():
         sc.setCheckpointDir(root)
