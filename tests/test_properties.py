@@ -27,15 +27,20 @@ def _catalog(spark, rows):
                        .cast(f.dataType).alias(f.name) for f in PRODUCT_CATALOG.fields])
 
 
+def _page_id(store, minute, page_no):
+    """A page belongs to one platform, so its id encodes the platform."""
+    return 1000 * ["shopee", "lazada", "redmart"].index(store) + 100 * minute + page_no
+
+
 def _candidates(spark, rows):
-    data = [(k, s, v, f"L{m}", T0 + dt.timedelta(minutes=m), p, pos, 100 * m + 10 * p + pos,
+    data = [(k, s, v, f"L{m}", T0 + dt.timedelta(minutes=m), p, pos, _page_id(s, m, p),
              T0 + dt.timedelta(minutes=m, seconds=5)) for k, s, v, m, p, pos in rows]
     df = spark.createDataFrame(data, "platform_id string, store_id string, stock bigint, load_id string, "
                                      "fetched_at timestamp, page_no bigint, pos int, page_id bigint, landed_at timestamp")
     for c, kind in [("product_name", "string"), ("barcode", "string"), ("image_url", "string"),
                     ("item_id", "bigint"), ("rpc", "string")]:
         df = df.withColumn(c, F.lit(None).cast(kind))
-    return df.dropDuplicates(["page_id", "pos"])
+    return df
 
 
 def _rows(df):
@@ -45,6 +50,8 @@ def _rows(df):
 @SETTINGS
 @given(st.lists(catalog_row, max_size=6), st.lists(candidate, max_size=10), st.sampled_from(["shopee", "lazada"]))
 def test_merge_laws(spark, cat_rows, cand_rows, untouched):
+    # One element per (platform, page, position), as in landed pages.
+    cand_rows = list({(s, m, p, pos): (k, s, v, m, p, pos) for k, s, v, m, p, pos in reversed(cand_rows)}.values())
     cat = _catalog(spark, cat_rows)
     cand_all = _candidates(spark, cand_rows)
     cand = cand_all.where(F.col("store_id") != untouched)
@@ -63,7 +70,7 @@ def test_merge_laws(spark, cat_rows, cand_rows, untouched):
     for k, s, v, m, p, pos in cand_rows:
         if k is None or s == untouched:
             continue
-        order = (m, p, pos, 100 * m + 10 * p + pos)
+        order = (m, p, pos, _page_id(s, m, p))
         if (k, s) not in latest or order > latest[(k, s)][0]:
             latest[(k, s)] = (order, v, f"L{m}")
     for (k, s), (order, v, lid) in latest.items():
