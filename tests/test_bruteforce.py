@@ -17,6 +17,18 @@ from shelfsync.operators.reference_sql import DEDUPE_BY_KEY
 from tests.compare import duckdb_frame
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request):
+    """The scale folder and the odd copy with nulls, repeated rows and repeated keys."""
+    import os
+
+    from tests.conftest import data_dir
+    path = os.path.join(data_dir(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip("folder not present")
+    return path
+
+
 def _table(root, name):
     return duckdb.sql(f"SELECT * FROM read_parquet('{root}/{name}.parquet')").fetchdf()
 
@@ -32,7 +44,8 @@ def test_name_key_laws():
     assert name_key_text("milk 🥛") != name_key_text("milk")
 
 
-def test_name_duplicates(spark, sf001):
+def test_name_duplicates(spark, tables):
+    sf001 = tables
     cat = _table(sf001, "product_catalog")
     groups = defaultdict(list)
     for r in cat.itertuples():
@@ -47,7 +60,8 @@ def _grams(s):
     return {s[i:i + 3] for i in range(len(s) - 2)}
 
 
-def test_near_duplicate_names_exact(spark, sf001):
+def test_near_duplicate_names_exact(spark, tables):
+    sf001 = tables
     cat = _table(sf001, "product_catalog")
     rows = [(r.store_id, r.platform_id, _key(r.product_name)) for r in cat.itertuples()
             if isinstance(r.product_name, str) and _key(r.product_name)]
@@ -69,7 +83,8 @@ def test_near_duplicate_names_exact(spark, sf001):
     assert got == want
 
 
-def test_product_match_clusters(spark, sf001):
+def test_product_match_clusters(spark, tables):
+    sf001 = tables
     cat = _table(sf001, "product_catalog").drop_duplicates(["platform_id", "store_id"])
     parent = {}
 
@@ -120,7 +135,8 @@ def _signed(req, auth):
     return params
 
 
-def test_sign_lazada_requests(spark, sf001):
+def test_sign_lazada_requests(spark, tables):
+    sf001 = tables
     acc = _table(sf001, "seller_accounts").set_index("account")
     reqs = _table(sf001, "pending_requests")
     want = {}
@@ -141,7 +157,8 @@ def test_sign_lazada_requests(spark, sf001):
     assert got == want
 
 
-def test_sign_shopee_requests(spark, sf001):
+def test_sign_shopee_requests(spark, tables):
+    sf001 = tables
     acc = _table(sf001, "seller_accounts").set_index("account")
     reqs = _table(sf001, "pending_requests")
     want = {}
@@ -153,7 +170,10 @@ def test_sign_shopee_requests(spark, sf001):
         ts = int(r.sign_at.timestamp())
         partner = path.startswith("/api/v2/public/") or path.startswith("/api/v2/auth/")
         token = r.access_token if isinstance(r.access_token, str) else None
-        pid, sid = str(int(a.partner_id)), str(int(a.shop_id))
+        if pd.isna(a.partner_id) or (not partner and pd.isna(a.shop_id)):
+            want[r.request_id] = (path, ts, None, None)
+            continue
+        pid, sid = str(int(a.partner_id)), None if pd.isna(a.shop_id) else str(int(a.shop_id))
         if partner:
             msg = f"{pid}{path}{ts}"
         elif token is None:
@@ -172,7 +192,8 @@ def test_sign_shopee_requests(spark, sf001):
     assert got == want
 
 
-def test_follow_cursor_chain(spark, sf001):
+def test_follow_cursor_chain(spark, tables):
+    sf001 = tables
     nxt = {r.page_id: r for r in jobs.next_cursor_pages(spark, sf001).collect()}
     pages = _table(sf001, "api_pages").drop_duplicates("page_id")
     by_load = defaultdict(dict)
@@ -202,7 +223,8 @@ def _clean(v):
     return None if pd.isna(v) else v
 
 
-def test_catalog_diff_between_loads(spark, sf001):
+def test_catalog_diff_between_loads(spark, tables):
+    sf001 = tables
     per_load = duckdb_frame(sf001, DEDUPE_BY_KEY)
     runs = _table(sf001, "sync_runs")
     ok = runs[(runs.status == "SUCCESS") & (runs.job_name != "order_scan")].sort_values(["started_at", "load_id"])
@@ -288,7 +310,8 @@ def test_fetch_lands_every_request(spark, sf001):
     assert Counter(r.transport_error is None for r in rows)[True] == len(sent)
 
 
-def test_resume_stopped_scans(spark, sf001):
+def test_resume_stopped_scans(spark, tables):
+    sf001 = tables
     chain = {}
     for r in jobs.truncate_page_chain(spark, sf001).collect():
         chain.setdefault((r.load_id, r.resource), {})[r.page_no] = r
@@ -327,7 +350,8 @@ def _observations(sf001):
     return duckdb_frame(sf001, f"WITH {NORMALIZED_CTE} SELECT DISTINCT * FROM obs")
 
 
-def test_catalog_growth(spark, sf001):
+def test_catalog_growth(spark, tables):
+    sf001 = tables
     obs = _observations(sf001)
     spans = obs.groupby(["platform_id", "store_id"]).fetched_at.agg(first="min", last="max").reset_index()
     want = Counter()
@@ -341,7 +365,8 @@ def test_catalog_growth(spark, sf001):
     assert +got == +want
 
 
-def test_stock_outage_periods(spark, sf001):
+def test_stock_outage_periods(spark, tables):
+    sf001 = tables
     obs = _observations(sf001).sort_values(["fetched_at", "page_no", "pos", "page_id"])
     want = set()
     for (pid, sid), g in obs.groupby(["platform_id", "store_id"], sort=False):
