@@ -50,15 +50,14 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="shelfsync-ckpt-")
     if not sc._jsc.sc().getCheckpointDir().isDefined():
         sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    # A path without a scheme belongs to the cluster's default file system, not to this machine.
+    path = sc._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared checkpoint root for one run of one job."""
-    path = f"{checkpoint_root(spark)}/shelfsync/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A fresh path under the shared checkpoint root for one run of one job; writers create it."""
+    return f"{checkpoint_root(spark)}/shelfsync/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def ship_package(spark: SparkSession) -> None:
