@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsync.llm import (decontamination, near_duplicates, quality_classifier, quality_rules, source_mixing, token_shards, toxicity)
+from shelfsync.llm import (decontamination, language_id, near_duplicates, quality_classifier, quality_rules, source_mixing, token_shards, toxicity,
+                           warc_archive)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -51,3 +52,13 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items that documents hold, with their places."""
     return decontamination.contaminated_passages(spark, table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def spoken_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, told from its text."""
+    return language_id.document_languages(spark, table(spark, root, "documents"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Web pages written to WARC archives, as read back from them."""
+    return warc_archive.archived_pages(spark, table(spark, root, "pages"))

@@ -5,8 +5,8 @@ threshold; linked documents form groups, and one document of each group is kept.
 
 1. Each text becomes its set of hashed shingles and a MinHash signature; documents with the
    same set form a class, and only the class's smallest id goes on.
-2. Bands of the signature put documents into buckets. Each member is paired with its bucket's
-   smallest id, which settles most groups with a number of pairs linear in their size.
+2. Bands of the signature put documents into buckets. Each member is paired with the smallest ids
+   of a few of its buckets, which settles most groups with pairs in proportion to their size.
 3. Pairs of one bucket that are still in different groups are compared inside the task that
    holds the bucket; large buckets are split into cells of bounded size first.
 4. Each pair's signatures are compared batch by batch. A pair is dropped as soon as the
@@ -33,18 +33,21 @@ from shelfsync.session import new_work_dir, ship_package
 
 @dataclass(frozen=True)
 class NearDuplicateSettings:
-    """``bands`` x ``rows`` MinHash values make the bucket keys; at the default threshold a pair
-    shares no bucket with a probability of about one in a million. ``miss`` is the posterior
-    probability below which a candidate is dropped. ``cell`` bounds the members compared in one go.
+    """A signature has ``hashes`` MinHash values; the first ``bands`` x ``rows`` make the bucket keys.
+    At the default threshold a pair shares no bucket with a probability of about one in a million.
+    ``miss`` is the posterior probability below which a candidate is dropped. ``cell`` bounds the members compared in one go,
+    ``hubs`` the bucket heads that each member is paired with first.
     """
 
     shingle_words: int = 5
     percent: int = 75
+    hashes: int = 500
     bands: int = 50
     rows: int = 5
     miss: float = 1e-4
     batch: int = 50
     cell: int = 1024
+    hubs: int = 3
 
 
 @lru_cache
@@ -113,8 +116,8 @@ def _signatures(s: NearDuplicateSettings):
             for part in flat_text.slices(batch):
                 sets = flat_text.shingle_sets(part.column(1), s.shingle_words)
                 filled = [k for k, found in enumerate(sets) if len(found)]
-                mins = minhash([sets[k] for k in filled], s.bands * s.rows)
-                keys = flat_text.run_hashes(mins.astype(np.uint64).ravel(), s.rows)[::s.rows] if filled else np.zeros(0, np.uint64)
+                mins = minhash([sets[k] for k in filled], s.hashes)
+                keys = flat_text.run_hashes(mins[:, :s.bands * s.rows].astype(np.uint64).ravel(), s.rows)[::s.rows] if filled else np.zeros(0, np.uint64)
                 keys = (keys >> np.uint64(32)).astype(np.uint32).reshape(-1, s.bands)
                 low = (mins >> np.uint32(11)).astype(np.uint8)
                 prints: list = [None] * len(sets)
@@ -140,7 +143,7 @@ def _sets(shingle_words: int):
 
 def _prune(s: NearDuplicateSettings):
     """Rows (a, b, left, right): keep those whose signatures survive."""
-    needed = fewest_matches(s.percent, s.batch, s.bands * s.rows, s.miss)
+    needed = fewest_matches(s.percent, s.batch, s.hashes, s.miss)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,7 +159,7 @@ def _cell_pairs(s: NearDuplicateSettings):
 
     A pair that shares several buckets is compared in the one of its lowest common band.
     """
-    needed = fewest_matches(s.percent, s.batch, s.bands * s.rows, s.miss)
+    needed = fewest_matches(s.percent, s.batch, s.hashes, s.miss)
 
     def pairs(band: int, ids, groups, keys, marks) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for k in range(len(ids) - 1):
@@ -230,7 +233,10 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, settings: NearDup
     shared = placed.groupBy("bucket").agg(F.min("id").alias("hub"), F.count("*").alias("members")).where("members > 1")
     members = stored(spark, placed.join(shared, "bucket"), f"{work}/members")
 
-    pairs = members.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    # The hubs that share most buckets with a document are most like it; there are at most as many as bands.
+    shares = members.where("id <> hub").groupBy("id", "hub").count()
+    likely = F.slice(F.sort_array(F.collect_list(F.struct("count", (-F.col("hub")).alias("hub"))), asc=False), 1, s.hubs)
+    pairs = shares.groupBy("id").agg(likely.alias("hubs")).select(F.explode("hubs.hub").alias("a"), F.col("id").alias("b")).withColumn("a", -F.col("a"))
     pairs = (pairs.join(heads.select(F.col("id").alias("a"), F.col("signature").alias("left")), "a")
              .join(heads.select(F.col("id").alias("b"), F.col("signature").alias("right")), "b").select("a", "b", "left", "right")
              .mapInArrow(_prune(s), "a long, b long"))
