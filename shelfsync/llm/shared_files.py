@@ -28,7 +28,7 @@ def fresh_name(folder: str, stem: str, suffix: str) -> str:
 
 def write_file(path: str, content: bytes) -> None:
     store, at = located(path)
-    with store.open_output_stream(at) as out:
+    with store.open_output_stream(at, compression=None) as out:
         out.write(content)
 
 

@@ -127,7 +127,7 @@ def write_archives(spark: SparkSession, pages: DataFrame, folder: str, least_byt
                     yield from closed()
                     path, written, count = fresh_name(folder, "pages", ".warc.zst"), 0, 0
                     store, at = located(path)
-                    out = store.open_output_stream(at)
+                    out = store.open_output_stream(at, compression=None)
                     out.write(struct.pack("<II", DICTIONARY_FRAME, len(known)) + known)
                 frame = packer.compress(record(page_id, url, html.encode(), digest, refers_to, date))
                 out.write(frame)
