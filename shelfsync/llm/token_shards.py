@@ -17,9 +17,11 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,21 +37,47 @@ MAGIC = b"TOKRANS1"
 _SEPARATOR = "\x01"
 
 
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_MARK = np.zeros(256, bool)
+_MARK[[k for k in range(33, 127) if not chr(k).isalnum() and chr(k) != "'"]] = True
+
+
+def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``word_spans``, but words also end where a Latin letter meets an ASCII punctuation mark (no apostrophe)."""
+    starts, ends, _ = flat_text.word_spans(data, offsets)
+    after = np.zeros(len(data), np.uint8)
+    after[:-1] = data[1:]
+    # Letters of the Latin-1 block have two bytes, the first of them 0xC3; the signs for times and division are there too.
+    first = (data == 0xC3) & (after != 0x97) & (after != 0xB7)
+    last = _LETTER[data]
+    last[1:] |= first[:-1]
+    mark = _MARK[data]
+    cuts = np.flatnonzero((last[:-1] & mark[1:]) | (mark[:-1] & (_LETTER[data[1:]] | first[1:]))) + 1
+    cuts = cuts[~np.isin(cuts, offsets)]
+    starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
 class TextEncoder:
     """Token ids of whole texts.
 
-    Where the tokenizer drops white space and never joins words across it, each different word
-    is encoded once and its ids are reused; any other tokenizer gets the whole texts.
+    Where the tokenizer lowers its input, drops white space and never joins pieces of a text across
+    white space or between letters and marks, each different piece is encoded once and its ids
+    are reused. Texts that hold a special token's string, and any other tokenizer, get the whole texts.
     """
 
     def __init__(self, tokenizer_file: str, remembered: int = 1_000_000):
         from tokenizers import Tokenizer
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.remembered = Tokenizer.from_file(tokenizer_file), remembered
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         own = self.ids([_SEPARATOR])[0]
-        parts = ["It's", "a-b", "Ünïted", "42nd", "...!", "x"]
+        parts = ["It's", "a-b", "\u00dcn\u00efted", "42nd", "...!", "x"]
         joined = self.ids([f" \t{_SEPARATOR}\r\n ".join(parts) + "\n"])[0]
-        self.by_word = len(own) == 1 and joined == [x for k, ids in enumerate(self.ids(parts)) for x in (own * (k > 0) + ids)]
+        apart = [["caf\u00e9", ".)", "The", "!!", "end"], ["ABC", "|", "\u00e9t\u00e9"]]
+        self.by_piece = (len(own) == 1 and joined == [x for k, ids in enumerate(self.ids(parts)) for x in (own * (k > 0) + ids)]
+                         and all(self.ids(["".join(x)])[0] == sum(self.ids([y.lower() for y in x]), []) for x in apart))
         self.separator = own[0] if own else None
         self.forget()
 
@@ -76,12 +104,23 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, and how many each text has."""
-        if not self.by_word:
-            found = self.ids(["" if x is None else x for x in texts.to_pylist()])
-            return np.concatenate([np.zeros(0, np.uint32), *(np.array(x, np.uint32) for x in found)]), np.array([len(x) for x in found], np.int64)
+        texts = pc.fill_null(texts, "")
+        whole = np.full(len(texts), not self.by_piece)
+        for content in self.special:
+            whole |= pc.match_substring(texts, content).to_numpy(zero_copy_only=False)
+        if not whole.any():
+            return self._encode_pieces(texts)
+        ids, counts = self._encode_pieces(pc.if_else(pa.array(whole), pa.scalar("", texts.type), texts))
+        found = [np.array(x, np.uint32) for x in self.ids(texts.filter(pa.array(whole)).to_pylist())]
+        sizes = np.array([len(x) for x in found], np.int64)
+        ids = np.insert(ids, np.repeat(np.cumsum(counts)[whole], sizes), np.concatenate(found))
+        counts[whole] = sizes
+        return ids, counts
+
+    def _encode_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_text.flat(texts)
-        starts, ends, rows = flat_text.word_spans(data, offsets)
-        words, first, place = np.unique(flat_text.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        starts, ends, rows = pieces(data, offsets)
+        words, first, place = np.unique(flat_text.span_hashes(data, starts, ends, fold_case=True), return_index=True, return_inverse=True)
         if len(self.known) > self.remembered:
             self.forget()
         at = np.searchsorted(self.known, words)
@@ -103,6 +142,12 @@ class TextEncoder:
         return ids, np.diff(total[rows])
 
 
+@lru_cache(maxsize=2)
+def shared_encoder(tokenizer_file: str) -> TextEncoder:
+    """The encoder of this Python worker, so that later tasks know the pieces of earlier ones."""
+    return TextEncoder(tokenizer_file)
+
+
 def shard_bytes(doc_ids: np.ndarray, counts: np.ndarray, tokens: np.ndarray) -> bytes:
     table = rans.frequency_table(tokens)
     blocks = rans.encode(tokens, table)
@@ -162,11 +207,10 @@ def write_token_shards(spark: SparkSession, documents: DataFrame, tokenizer_file
     shards = max(1, docs.rdd.getNumPartitions())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ids, counts, tokens = None, [], [], []
+        ids, counts, tokens = [], [], []
         for batch in batches:
             for part in flat_text.slices(batch):
-                encoder = encoder or TextEncoder(tokenizer_file)
-                found, count = encoder.encode(part.column(1))
+                found, count = shared_encoder(tokenizer_file).encode(part.column(1))
                 ids.append(part.column(0).to_numpy())
                 counts.append(count + 1)
                 tokens.append(np.insert(found, np.cumsum(count), end_id).astype(np.uint32))
