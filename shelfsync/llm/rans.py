@@ -16,7 +16,8 @@ SCALE_BITS = 20
 LANES = 64
 BLOCK = 65_536
 _LOW = np.uint64(1 << 31)
-_GROUP = 64
+#: Blocks that are coded at once.
+_GROUP = 32
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,9 @@ class FrequencyTable:
 
 def frequency_table(values: np.ndarray) -> FrequencyTable:
     """Frequencies in proportion to the counts, one at least for every value that occurs."""
-    counts = np.bincount(values)
+    counts = np.zeros(int(values.max()) + 1 if len(values) else 0, np.int64)
+    for a in range(0, len(values), _GROUP * BLOCK):
+        counts += np.bincount(values[a:a + _GROUP * BLOCK], minlength=len(counts))
     symbols = np.flatnonzero(counts)
     if len(symbols) > 1 << (SCALE_BITS - 1):
         raise ValueError(f"more than {1 << (SCALE_BITS - 1)} different values")
@@ -47,13 +50,11 @@ def frequency_table(values: np.ndarray) -> FrequencyTable:
 
 def encode(values: np.ndarray, table: FrequencyTable) -> list[bytes]:
     """One byte string per block: lane states, words per lane, words."""
-    slot = np.searchsorted(table.symbols, values).astype(np.int64)
-    blocks = -(-len(slot) // BLOCK)
-    slot = np.concatenate([slot, np.zeros(blocks * BLOCK - len(slot), np.int64)])
     frequency, start = table.frequencies.astype(np.uint64), table.starts
     out = []
-    for first in range(0, blocks, _GROUP):
-        part = slot[first * BLOCK:(first + _GROUP) * BLOCK].reshape(-1, BLOCK // LANES, LANES)
+    for first in range(0, len(values), _GROUP * BLOCK):
+        slot = np.searchsorted(table.symbols, values[first:first + _GROUP * BLOCK])
+        part = np.pad(slot, (0, -len(slot) % BLOCK)).reshape(-1, BLOCK // LANES, LANES)
         steps = np.ascontiguousarray(part.transpose(1, 0, 2)).reshape(BLOCK // LANES, -1)
         lanes = steps.shape[1]
         state, lane = np.full(lanes, _LOW), np.arange(lanes)

@@ -67,7 +67,7 @@ class TextEncoder:
     are reused. Texts that hold a special token's string, and any other tokenizer, get the whole texts.
     """
 
-    def __init__(self, tokenizer_file: str, remembered: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, remembered: int = 700_000):
         from tokenizers import Tokenizer
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.remembered = Tokenizer.from_file(tokenizer_file), remembered
@@ -209,7 +209,7 @@ def write_token_shards(spark: SparkSession, documents: DataFrame, tokenizer_file
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, counts, tokens = [], [], []
         for batch in batches:
-            for part in flat_text.slices(batch):
+            for part in flat_text.slices(batch, limit=1_500_000):
                 found, count = shared_encoder(tokenizer_file).encode(part.column(1))
                 ids.append(part.column(0).to_numpy())
                 counts.append(count + 1)
@@ -218,7 +218,9 @@ def write_token_shards(spark: SparkSession, documents: DataFrame, tokenizer_file
             shard = TaskContext.get().partitionId()
             path = fresh_name(folder, f"shard-{shard:06d}", ".tok")
             joined = np.concatenate(tokens)
+            tokens.clear()
             write_file(path, shard_bytes(np.concatenate(ids), np.concatenate(counts), joined))
+            flat_text.give_back_memory()
             yield pa.record_batch([[shard], [path], [sum(map(len, ids))], [len(joined)]], names=["shard", "path", "documents", "tokens"])
 
     written = (docs.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
