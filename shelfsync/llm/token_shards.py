@@ -233,7 +233,7 @@ def write_token_shards(spark: SparkSession, documents: DataFrame, tokenizer_file
 def read_token_shards(spark: SparkSession, shards: DataFrame) -> DataFrame:
     """Per document, from the files: doc_id, start, n_tokens, ids_crc32 and the ids (binary uint32)."""
     ship_package(spark)
-    pieces = 64 * rans.BLOCK
+    pieces = 16 * rans.BLOCK
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
