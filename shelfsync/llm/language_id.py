@@ -25,6 +25,8 @@ from shelfsync.session import new_work_dir, ship_package
 #: Code points take 21 bits, so three of them and an order fit an exact 64-bit key.
 ORDER = 3
 UNKNOWN = "und"
+#: Larger slices than usual, as each slice handles a word once.
+SLICE_BYTES = 2_000_000
 
 
 def characters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +70,7 @@ def gram_counts(spark: SparkSession, spoken: DataFrame) -> DataFrame:
             held.clear()
 
         for batch in batches:
-            for part in flat_text.slices(batch):
+            for part in flat_text.slices(batch, limit=SLICE_BYTES):
                 words, place, rows, _ = distinct_words(part.column(1))
                 points, ends = characters(words)
                 keys, word = grams(points, ORDER), np.repeat(np.arange(len(words)), np.diff(ends))
@@ -96,15 +98,14 @@ class CharacterModel:
     left: list[np.ndarray]
     floor: float
 
-    def log_probability(self, tables: list[np.ndarray]) -> np.ndarray:
-        """Of every character given those before it; ``tables`` holds the n-gram keys by order."""
-        out = np.full(len(tables[0]), self.floor)
-        for k, keys in enumerate(self.keys):
+    def log_probability(self, keys: np.ndarray) -> np.ndarray:
+        """Of the last character of each trigram given those before it; zero bits stand for no character."""
+        out = np.full(len(keys), self.floor)
+        for k in range(ORDER):
+            gram = keys & np.uint64((1 << 21 * (k + 1)) - 1)
             if k:
-                context = tables[k - 1]
-                before = np.concatenate([np.zeros(1, np.uint64), context[:-1]])
-                out = out + _looked_up(self.contexts[k], self.left[k], before, 0.0)
-            out = _looked_up(keys, self.logs[k], tables[k], out)
+                out = out + _looked_up(self.contexts[k], self.left[k], gram >> np.uint64(21), 0.0)
+            out = _looked_up(self.keys[k], self.logs[k], gram, out)
         return out
 
 
@@ -159,23 +160,19 @@ class LanguageIdentifier:
         spelled = np.array([any(map(str.isalpha, word)) for word in words], bool)
         words = [word if letters else "" for word, letters in zip(words, spelled.tolist())]
         points, ends = characters(words)
-        tables = [grams(points, k + 1) for k in range(ORDER)]
-        # A word's first character, the padding, is given.
-        scored = np.ones(len(points))
-        scored[ends[:-1]] = 0
-        second = ends[:-1] + 1
-        sizes = np.where(spelled, np.diff(ends) - 1, 0)
+        keys = grams(points, ORDER)
+        # The second character has the padding before it only; the padding itself is given.
+        keys[ends[:-1] + 1] &= np.uint64((1 << 42) - 1)
+        scored = np.ones(len(points), bool)
+        scored[ends[:-1]] = False
+        different, kind = np.unique(keys, return_inverse=True)
         total = lambda x: np.concatenate([[0], np.cumsum(x)])
         over = lambda by_word: np.diff(total(by_word[place])[rows]) if len(words) else np.zeros(len(rows) - 1)
-        length = over(sizes)
+        length = over(np.where(spelled, np.diff(ends) - 1, 0))
         out = np.zeros((len(rows) - 1, len(self.models)))
         for k, model in enumerate(self.models):
-            logs = model.log_probability(tables)
-            if len(words):
-                # The second character has one before it only, so its trigram would reach into another word.
-                logs[second] = _looked_up(model.keys[1], model.logs[1], tables[1][second], model.floor)
-            by_word = np.where(spelled, np.diff(total(logs * scored)[ends]), 0.0)
-            out[:, k] = -over(by_word) / np.maximum(length, 1)
+            logs = np.where(scored, model.log_probability(different)[kind], 0.0)
+            out[:, k] = -over(np.where(spelled, np.diff(total(logs)[ends]), 0.0)) / np.maximum(length, 1)
         return out, length > 0
 
     def identify(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
@@ -213,7 +210,7 @@ def fit_languages(spark: SparkSession, spoken: DataFrame, most_grams: int = 2_00
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in flat_text.slices(batch):
+            for part in flat_text.slices(batch, limit=SLICE_BYTES):
                 cost, written = found.entropies(part.column(1))
                 own = np.searchsorted(names, np.array(part.column(0).to_pylist(), object).astype(str)).clip(0, len(names) - 1)
                 yield pa.record_batch([part.column(0), pa.array(cost[np.arange(len(cost)), own]), pa.array(written)], names=["lang", "cost", "written"])
@@ -247,7 +244,7 @@ def document_languages(spark: SparkSession, documents: DataFrame, folds: int = 3
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in flat_text.slices(batch):
+            for part in flat_text.slices(batch, limit=SLICE_BYTES):
                 langs, score = model.identify(part.column(1))
                 yield pa.record_batch([part.column(0), pa.array(langs, pa.string()), pa.array(score, pa.float64())], names=["doc_id", "lang_pred", "score"])
 

@@ -38,43 +38,53 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def spaced(text: Column) -> Column:
+    """The text with a space for every ASCII white space character."""
+    for char in WHITE[1:]:
+        text = F.replace(text, F.lit(char), F.lit(" "))
+    return text
+
+
 def words_of(text: Column) -> Column:
     """The words of a text: runs of characters other than ASCII white space."""
-    return F.array_remove(F.split(F.translate(text, WHITE, " " * len(WHITE)), " "), "")
+    return F.array_remove(F.split(spaced(text), " "), "")
 
 
-def repeated_words(words: Column) -> Column:
-    """How many words stand in a three-word window that occurs twice or more in the array.
+def repeated_words(measured: DataFrame) -> DataFrame:
+    """Replace ``words`` by n_repeat_words: the words in three-word windows that occur twice or more.
 
-    Windows are compared by 64-bit hashes. Only texts with a repeated hash pay for the search
-    of its places.
+    Windows are compared by 64-bit hashes. Sorting the bare hashes shows which of them repeat; their
+    places are then found by looking each window up, or, where many repeat, in a sort with places.
     """
-    def covered(hashes: Column) -> Column:
-        placed = F.sort_array(F.transform(hashes, lambda h, k: F.struct(h.alias("h"), k.alias("k"))))
-        again = let(placed, lambda p: F.sort_array(F.transform(
-            F.filter(p, lambda x, k: (F.get(p, k - 1)["h"] == x["h"]) | (F.get(p, k + 1)["h"] == x["h"])), lambda x: x["k"])))
-        # Each window adds the words that the next one does not cover.
-        return let(again, lambda a: F.aggregate(F.transform(a, lambda k, i: F.least(F.lit(3), F.coalesce(F.get(a, i + 1) - k, F.lit(3)))),
-                                                F.lit(0).cast("long"), lambda s, n: s + n))
-
-    windows = F.transform(F.slice(words, F.lit(3), F.size(words)), lambda w, k: F.xxhash64(F.get(words, k), F.get(words, k + 1), w))
-    return F.when(F.size(words) < 4, F.lit(0).cast("long")).otherwise(let(windows, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0).cast("long")).otherwise(covered(h))))
+    windows = F.transform(F.slice("words", F.lit(3), F.size("words")), lambda w, k: F.xxhash64(F.get("words", k), F.get("words", k + 1), w))
+    again = F.array_distinct(F.filter("ordered", lambda h, k: F.get("ordered", k + 1) == h))
+    few = F.filter(F.transform("windows", lambda h, k: F.when(F.array_contains("again", h), k)), lambda k: k.isNotNull())
+    placed = F.sort_array(F.transform("windows", lambda h, k: F.struct(h.alias("h"), k.alias("k"))))
+    many = let(placed, lambda p: F.sort_array(F.transform(
+        F.filter(p, lambda x, k: (F.get(p, k - 1)["h"] == x["h"]) | (F.get(p, k + 1)["h"] == x["h"])), lambda x: x["k"])))
+    places = F.when(F.size("again") == 0, F.array().cast("array<int>")).when(F.size("again") <= 32, few).otherwise(many)
+    # Each window adds the words that the next one does not cover.
+    covered = F.aggregate(F.transform("places", lambda k, i: F.least(F.lit(3), F.coalesce(F.get("places", i + 1) - k, F.lit(3)))),
+                          F.lit(0).cast("long"), lambda s, n: s + n)
+    return (measured.withColumn("windows", F.when(F.size("words") >= 3, windows).otherwise(F.array().cast("array<bigint>")))
+            .withColumn("ordered", F.sort_array("windows")).withColumn("again", again).withColumn("places", places)
+            .withColumn("n_repeat_words", covered).drop("words", "windows", "ordered", "again", "places"))
 
 
 def text_measures(documents: DataFrame) -> DataFrame:
     """doc_id, lang, words and the measures of every text; a null text is an empty one."""
     text = F.col("text")
-    classes = {"upper": r"\p{Lu}+", "letter": r"[\p{L}&&[^\p{Lu}]]+", "digit": "[0-9]+"}
-    kept = lambda pattern: F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, WHITE, "")) > 0)
+    without = lambda value, pattern: F.regexp_replace(value, pattern, "")
+    lines = F.filter(F.split(text, "\n"), lambda line: F.rlike(line, F.lit(r"[^\x20\x09-\x0D]")))
     docs = documents.select("doc_id", F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    read = docs.select("doc_id", "lang", words_of(text).alias("words"), F.length(text).alias("n_chars"), F.length(F.translate(text, WHITE, "")).cast("long").alias("word_chars"),
-                       (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
-                       let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"), *(kept(p).alias(n) for n, p in classes.items()))
-    white = F.col("n_chars") - F.col("word_chars")
-    rest = F.col("word_chars") - F.col("upper") - F.col("letter") - F.col("digit")
-    return read.select("doc_id", "lang", "words", "n_chars", F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols", "n_dup_lines",
-                       repeated_words(F.col("words")).alias("n_repeat_words"), F.array("upper", "letter", "digit", white, rest).cast("array<long>").alias("classes"))
+    read = docs.select("doc_id", "lang", words_of(text).alias("words"), F.length(text).alias("n_chars"), without(text, r"[\p{L}\x20\x09-\x0D]+").alias("other"),
+                       F.length(F.replace(spaced(text), F.lit(" "), F.lit(""))).cast("long").alias("word_chars"), (F.length(text) - F.length(without(text, r"\p{Lu}+"))).alias("upper"),
+                       let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))
+    other, white = F.length("other"), F.col("n_chars") - F.col("word_chars")
+    digits = other - F.length(without(F.col("other"), "[0-9]+"))
+    return read.select("doc_id", "lang", "words", "n_chars", F.size("words").cast("long").alias("n_words"), "word_chars", "n_dup_lines",
+                       (other - F.length(without(F.col("other"), "[#*$%&|<>]+"))).cast("long").alias("n_symbols"),
+                       F.array("upper", F.col("word_chars") - other - F.col("upper"), digits, white, other - digits).cast("array<long>").alias("classes"))
 
 
 def common_words(documents: DataFrame, count: int) -> DataFrame:
@@ -107,7 +117,8 @@ def quality_verdicts(spark: SparkSession, documents: DataFrame, settings: Qualit
                  lambda found: F.transform("common", lambda c: F.size(F.filter(found, lambda w: w == c)).cast("long")))
     counted = F.when(F.col("common").isNull(), F.array(F.col("n_words"))).otherwise(spoken)
     rest = F.col("n_words") - F.aggregate("spoken", F.lit(0).cast("long"), lambda a, n: a + n)
-    measured = stored(spark, read.withColumn("spoken", counted).withColumn("spoken", F.concat("spoken", F.array(rest))).drop("words", "common"), f"{work}/measures")
+    read = read.withColumn("spoken", counted).withColumn("spoken", F.concat("spoken", F.array(rest))).drop("common")
+    measured = stored(spark, repeated_words(read), f"{work}/measures")
 
     sums = lambda name: (measured.select("lang", F.posexplode(name)).groupBy("lang", "pos").agg(F.sum("col").alias("n"))
                          .groupBy("lang").agg(F.transform(F.sort_array(F.collect_list(F.struct("pos", "n"))), lambda x: x["n"]).alias(f"all_{name}")))
