@@ -8,12 +8,17 @@ way. ``v`` is always the SQL text of a VARIANT-typed expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
 def parse_body(body: str = "body") -> Column:
-    """The body as a VARIANT; NULL when it is not valid JSON (HTML, empty, plain text)."""
+    """The body as a VARIANT; NULL when it is not valid JSON (HTML, empty, plain text).
+
+    A key may repeat within an object, and its last value counts. Spark reads the rule from the
+    session when it plans the query, so it is set here and not left to the caller's settings.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.expr(f"try_parse_json({body})")
 
 

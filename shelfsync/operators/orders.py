@@ -44,9 +44,9 @@ def latest_order_status(obs: DataFrame) -> DataFrame:
 
 
 def daily_order_counts(latest: DataFrame) -> DataFrame:
-    """Orders per account, UTC creation day and current status; each order once."""
-    return (latest.withColumn("day", utc_date(F.col("create_time"))).where(F.col("day").isNotNull())
-            .groupBy("account", "day", "order_status").agg(F.count_distinct("order_sn").alias("orders")))
+    """Orders per account, UTC creation day (NULL when unknown) and current status; ``latest`` has each order once."""
+    return (latest.withColumn("day", utc_date(F.col("create_time")))
+            .groupBy("account", "day", "order_status").agg(F.count(F.lit(1)).alias("orders")))
 
 
 def order_status_transitions(obs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsync.functions import json as J
@@ -101,13 +101,15 @@ TYPES = {"platform_id": "string", "product_name": "string", "barcode": "string",
          "stock": "bigint", "item_id": "bigint", "rpc": "string"}
 
 
-def normalized_rows(pages: DataFrame, platforms=PLATFORMS, missing_id: str | None = None) -> DataFrame:
+def normalized_rows(pages: DataFrame, platforms=PLATFORMS, missing_id: str | None = None,
+                    extra: dict[str, Column] | None = None) -> DataFrame:
     """Unified rows of ``platforms``, one per payload element; copies of a page not yet removed.
 
     One scan and one parse serve all platforms: each output column is a CASE over the
     page's platform of that platform's field rule. A product without an id has a NULL
     platform_id (and is rejected by merges); ``missing_id`` instead keys all such
-    products by that text, as a loader that stringifies a missing id would.
+    products by that text, as a loader that stringifies a missing id would. ``extra`` adds
+    columns taken from the raw element.
     """
     rules = {p: NORMALIZERS[p]() for p in platforms}
     columns = []
@@ -124,7 +126,8 @@ def normalized_rows(pages: DataFrame, platforms=PLATFORMS, missing_id: str | Non
         columns[0] = F.coalesce(columns[0], F.lit(missing_id)).alias("platform_id")
     return product_elements(pages, platforms).select(
         *columns, F.col("load_id"), F.col("account"), F.col("page_id"), F.col("fetched_at"), F.col("page_no"),
-        F.col("pos").cast("int").alias("pos"), F.col("landed_at"))
+        F.col("pos").cast("int").alias("pos"), F.col("landed_at"),
+        *[value.alias(name) for name, value in (extra or {}).items()])
 
 
 def normalize(pages: DataFrame, platform: str) -> DataFrame:
@@ -163,3 +166,37 @@ def observations(pages: DataFrame, platforms=PLATFORMS) -> DataFrame:
 
 
 OBSERVATION_ORDER = ["fetched_at", "page_no", "pos", "page_id"]
+
+
+def barcode_source_breakdown(pages: DataFrame) -> DataFrame:
+    """Per platform and origin of the barcode: products by their last observation, and those with a blank barcode."""
+    gtin = J.text(E, "$.gtin_code")
+    source = F.expr(f"CASE platform WHEN 'lazada' THEN 'seller_sku' WHEN 'redmart' THEN 'barcodes' "
+                    f"ELSE CASE WHEN {gtin} IS NULL OR {gtin} IN ('', '00') THEN 'sku' ELSE 'gtin' END END")
+    rows = normalized_rows(pages, extra={"source": source}).where(F.col("platform_id").isNotNull())
+    last = rows.groupBy("platform_id", "store_id").agg(F.max_by(F.struct("source", "barcode"), F.struct(*OBSERVATION_ORDER)).alias("last"))
+    return last.groupBy("store_id", F.col("last.source").alias("source")).agg(
+        F.count(F.lit(1)).alias("products"), F.count_if(F.coalesce("last.barcode", F.lit("")) == "").alias("blank_barcodes"))
+
+
+def price_history(tables: dict[str, DataFrame]) -> DataFrame:
+    """Each first or changed price of a product, over the page tables by name, in fetch order.
+
+    A product's observations are ordered by fetch time wherever and whenever they landed. A price
+    may be quoted and compares as a number; currencies are kept as they are (Lazada states none).
+    """
+    price = F.expr(f"CASE platform WHEN 'shopee' THEN {J.text(E, '$.price_info[0].current_price')} "
+                   f"WHEN 'lazada' THEN {J.text(E, '$.skus[0].price')} ELSE {J.text(E, '$.price.value')} END")
+    currency = F.expr(f"CASE platform WHEN 'shopee' THEN {J.text(E, '$.price_info[0].currency')} "
+                      f"WHEN 'redmart' THEN {J.text(E, '$.price.currency')} END")
+    number = F.when(F.trim("price").rlike(r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"), F.trim("price").try_cast("double"))
+    seen = None
+    for source, pages in tables.items():
+        rows = normalized_rows(pages, extra={"price": price, "currency": currency}).where(F.col("platform_id").isNotNull())
+        rows = rows.select(F.lit(source).alias("source"), "page_id", "pos", "platform_id", "store_id", "account", "fetched_at", "page_no",
+                           number.alias("price"), "currency").dropDuplicates(["page_id", "pos"])
+        seen = rows if seen is None else seen.unionByName(rows)
+    order = Window.partitionBy("platform_id", "store_id").orderBy(*OBSERVATION_ORDER, "source")
+    seen = seen.select("*", F.row_number().over(order).alias("place"), F.lag("price").over(order).alias("prev_price"), F.lag("currency").over(order).alias("prev_currency"))
+    same = F.col("price").eqNullSafe(F.col("prev_price")) & F.col("currency").eqNullSafe(F.col("prev_currency"))
+    return seen.where((F.col("place") == 1) | ~same).drop("place", "page_no")

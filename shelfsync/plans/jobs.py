@@ -66,6 +66,14 @@ def quarantine_bad_pages(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(bad.schema).parquet(f"{out}/quarantine")
 
 
+def barcode_source_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return products.barcode_source_breakdown(_pages(spark, root))
+
+
+def price_history(spark: SparkSession, root: str) -> DataFrame:
+    return products.price_history({name: read_table(spark, root, name) for name in ("api_pages", "detail_pages")})
+
+
 def unnest_products(spark: SparkSession, root: str) -> DataFrame:
     return products.unnest_products(_pages(spark, root))
 

@@ -38,6 +38,7 @@ SELLER_ACCOUNTS = _schema(
 
 TABLES = {
     "api_pages": API_PAGES,
+    "detail_pages": API_PAGES,
     "sync_runs": SYNC_RUNS,
     "product_catalog": PRODUCT_CATALOG,
     "pending_requests": PENDING_REQUESTS,

@@ -18,6 +18,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and fs.getFileStatus(hpath).isDirectory()
+
+
 def read_table(spark: SparkSession, root: str, name: str, missing_ok: bool = False) -> DataFrame:
     """One landed table under ``root`` read with its declared schema.
 
@@ -43,19 +49,6 @@ def read_parquet(spark: SparkSession, path: str, schema=None, missing_ok: bool =
     return reader.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when its files give fewer splits than cores.
-
-    A small table stored as a single row group would otherwise run every per-row step
-    (JSON parsing above all) in one task. A large table already yields at least one
-    split per core and is returned unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_pages(spark: SparkSession, root: str) -> DataFrame:
-    """The landed pages table, spread over the available cores."""
-    return spread(read_table(spark, root, "api_pages"))
+    """The landed pages table, in the splits of its files."""
+    return read_table(spark, root, "api_pages")

@@ -13,19 +13,24 @@ from shelfsync.operators import checks, orders, pages as page_ops, runs as run_o
 from shelfsync.operators.pages import V, with_page_status
 from shelfsync.operators.products import normalized_rows, product_pages
 from shelfsync.plans import sync as sync_plan
-from shelfsync.schemas import API_PAGES, CATALOG_KEY, PLATFORMS
+from shelfsync.schemas import API_PAGES, CATALOG_KEY, PLATFORMS, PRODUCT_CATALOG
 from shelfsync.session import new_work_dir, ship_package
 from shelfsync.sinks import parquet as sink
-from shelfsync.sources.tables import read_table
+from shelfsync.sources.tables import is_folder, read_table
 
 BUCKETS = 16
 
 
 def page_stream(spark: SparkSession, folder: str, file_glob: str | None = "api_pages.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed pages under ``folder`` as a stream, read with the declared schema."""
+    """Landed pages under ``folder`` as a stream, read with the declared schema.
+
+    ``file_glob`` names the table, which may be one file or a folder of part files.
+    """
     reader = spark.readStream.schema(API_PAGES)
-    if file_glob:
+    if file_glob and is_folder(spark, f"{folder.rstrip('/')}/{file_glob}"):
+        folder = f"{folder.rstrip('/')}/{file_glob}"
+    elif file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -58,15 +63,20 @@ def _unique_pages(stream: DataFrame, copies_within: str | None = None) -> DataFr
 # Quarantine ----------------------------------------------------------------------------
 
 def run_quarantine(stream: DataFrame, out: str, available_now: bool = True, copies_within: str | None = None):
-    """Classify each arriving page once; failed pages upserted to ``quarantine``, ok pages to ``good_pages``."""
+    """Classify each arriving page once: failed pages go to ``quarantine``, products of ok pages to ``catalog``."""
     spark = stream.sparkSession
+    catalog = sync_plan.SyncPaths(out).catalog
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         st = with_page_status(batch)
         bad = st.where(F.col("status") != "ok").select(*page_ops.QUARANTINE_COLUMNS)
-        good = st.where(F.col("status") == "ok").select(*API_PAGES.names)
         sync_plan.record_page_errors(spark, f"{out}/quarantine", bad)
-        sink.append_batch(good, f"{out}/good_pages", "batch_id", batch_id)
+        rows = normalized_rows(batch).where(F.col("platform_id").isNotNull())
+        if not sink.exists(spark, catalog):
+            sync_plan.seed_catalog(spark, spark.createDataFrame([], PRODUCT_CATALOG), catalog)
+        sync_plan.merge_into_catalog(spark, catalog, rows, newer_wins=True)
+        batch.unpersist()
 
     return _run(_unique_pages(stream, copies_within), handle, f"{out}/_checkpoint", available_now=available_now)
 
@@ -124,8 +134,9 @@ def run_order_status(stream: DataFrame, out: str, available_now: bool = True, co
     latest = orders.latest_order_status(orders.order_rows(_unique_pages(stream, copies_within)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*ORDER_COLUMNS).withColumn("created_day", utc_date(F.col("create_time")))
-        sink.upsert_by_key(spark, f"{out}/orders", rows, ["order_sn"], ["created_day"])
+        # An order's partition must not change with its values, or an update would leave the old row behind.
+        rows = batch.select(*ORDER_COLUMNS).withColumn("order_bucket", sink.bucket("order_sn", BUCKETS))
+        sink.upsert_by_key(spark, f"{out}/orders", rows, ["order_sn"], ["order_bucket"])
 
     return _run(latest, handle, f"{out}/_checkpoint", "update", available_now)
 
