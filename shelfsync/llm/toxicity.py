@@ -68,8 +68,8 @@ def _term_kinds() -> list[np.ndarray]:
     return [np.array([word_sets(pa.array([term]))[0][0] for term in kind], np.uint64) for kind in IDENTITY_TERMS]
 
 
-def fit_words(values: np.ndarray, rows: np.ndarray, labels: np.ndarray, words: int = 4096, least: int = 5, fairness: float = 1.0,
-              penalty: float = 0.02, steps: int = 400) -> ToxicityModel:
+def fit_words(values: np.ndarray, rows: np.ndarray, labels: np.ndarray, words: int = 4096, least: int = 3, fairness: float = 1.0,
+              penalty: float = 0.002, steps: int = 800) -> ToxicityModel:
     """Fit the weights of the ``words`` words that tell the labels apart best, of those in ``least`` texts or more.
 
     ``fairness`` weighs the squared score change between a text and its counterfactuals,
