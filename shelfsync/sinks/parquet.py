@@ -89,6 +89,14 @@ def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list
     partitions is bounded by the table's partition count, so it is collected to build a
     literal partition filter that prunes the scan.
     """
+    updates = updates.persist()  # read several times below; a stream's batch would run its state step each time
+    try:
+        _upsert(spark, path, updates, keys, partition_by, insert_when)
+    finally:
+        updates.unpersist()
+
+
+def _upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str], partition_by: list[str], insert_when) -> None:
     inserted = updates if insert_when is None else updates.where(insert_when)
     if not exists(spark, path):
         write_new(inserted, path, partition_by)
