@@ -1,7 +1,7 @@
 """Language of a text, by interpolated Kneser-Ney character models.
 
 Every language has a character n-gram model over its words, each padded with a space on both
-sides. N-grams are kept as 64-bit hashes in sorted arrays, with the interpolated log
+sides. N-grams are hashed to 64-bit keys, without collisions, in sorted arrays, with the log
 probabilities beside them, so a text is scored by binary searches over whole arrays. The language
 with the lowest cross-entropy per character wins; the score says how clearly, and texts that fit
 no language as its own texts do are rejected.
