@@ -13,9 +13,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from shelfsync.operators.products import normalize
-from shelfsync.schemas import PRODUCT_COLUMNS, PRODUCT_TYPES
+from shelfsync.operators.products import normalized_rows
+from shelfsync.schemas import PLATFORMS, PRODUCT_COLUMNS, PRODUCT_TYPES
 
 NATIVE_COLUMNS = {
     "shopee": ["platform_id", "product_name", "barcode", "image_url", "stock", "store_id", "item_id"],
@@ -28,25 +29,39 @@ class SchemaConflict(ValueError):
     """A column arrived with a type other than the table's."""
 
 
-def evolve(frames: list[DataFrame], table_types: dict[str, str]) -> tuple[DataFrame, dict[str, str]]:
-    """Union ``frames`` by column name under ``table_types``; returns the rows and the evolved types.
+def evolved_schema(table: StructType, arriving: StructType) -> StructType:
+    """``table`` with the columns it lacks added as nullable ones; a type change raises ``SchemaConflict``."""
+    fields = {f.name: f for f in table.fields}
+    for f in arriving.fields:
+        known = fields.setdefault(f.name, StructField(f.name, f.dataType, True))
+        if known.dataType.simpleString() != f.dataType.simpleString():
+            raise SchemaConflict(f"column {f.name} is {f.dataType.simpleString()}, table has {known.dataType.simpleString()}")
+    return StructType(list(fields.values()))
+
 
-    Columns the table lacks are added (nullable); a type change raises ``SchemaConflict``.
-    """
-    types = dict(table_types)
+def evolve(frames: list[DataFrame], table_types: dict[str, str]) -> tuple[DataFrame, dict[str, str]]:
+    """Union ``frames`` by column name under ``table_types``; returns the rows and the evolved types."""
+    schema = StructType.fromDDL(", ".join(f"`{c}` {t}" for c, t in table_types.items()))
     for df in frames:
-        for field in df.schema.fields:
-            kind = field.dataType.simpleString()
-            if field.name in types and types[field.name] != kind:
-                raise SchemaConflict(f"column {field.name} is {kind}, table has {types[field.name]}")
-            types.setdefault(field.name, kind)
+        schema = evolved_schema(schema, df.schema)
+    types = {f.name: f.dataType.simpleString() for f in schema.fields}
     combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    return combined.select(*[F.col(c).cast(t).alias(c) for c, t in types.items()]), types
+    missing = [F.lit(None).cast(types[c]).alias(c) for c in types if c not in combined.columns]
+    return combined.select("*", *missing).select(*types), types
+
+
+def native_rows(rows: DataFrame, platform: str) -> DataFrame:
+    """One platform's unified rows with only the columns that it has, then page_id and pos."""
+    return rows.where(F.col("store_id") == platform).select(*NATIVE_COLUMNS[platform], "page_id", "pos")
+
+
+def product_rows(pages: DataFrame) -> DataFrame:
+    """The unified rows of all platforms, copies of a page counted once."""
+    return normalized_rows(pages).dropDuplicates(["page_id", "pos"]).select(*PRODUCT_COLUMNS, "page_id", "pos")
 
 
 def evolve_schema(pages: DataFrame) -> DataFrame:
     """The three platforms' native rows in one schema: the eight product columns, then page_id and pos."""
-    frames = [normalize(pages, p).select(*NATIVE_COLUMNS[p], "page_id", "pos") for p in NATIVE_COLUMNS]
-    table = {c: PRODUCT_TYPES[c] for c in PRODUCT_COLUMNS}
-    rows, _ = evolve(frames, table)
-    return rows.select(*PRODUCT_COLUMNS, "page_id", "pos")
+    rows = product_rows(pages)
+    out, _ = evolve([native_rows(rows, p) for p in PLATFORMS], {c: PRODUCT_TYPES[c] for c in PRODUCT_COLUMNS})
+    return out.select(*PRODUCT_COLUMNS, "page_id", "pos")

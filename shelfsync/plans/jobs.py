@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.operators import (catalog, checks, health, history, matching, merge, orders, pages, paging,
-                                 products, runs, scans, signing)
+                                 products, runs, scans, schema_evolution, signing)
+from shelfsync.schemas import PLATFORMS, PRODUCT_COLUMNS
 from shelfsync.session import new_work_dir, ship_package
 from shelfsync.sinks import parquet as sink
 from shelfsync.sources.tables import read_pages, read_table
@@ -91,8 +92,15 @@ def normalize_redmart(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evolve_schema(spark: SparkSession, root: str) -> DataFrame:
-    from shelfsync.operators.schema_evolution import evolve_schema as evolve
-    return evolve(_pages(spark, root))
+    """Each platform's rows arrive in one table with the columns they have; its schema grows to hold them."""
+    out = new_work_dir(spark, "evolve_schema")
+    schema_evolution.product_rows(_pages(spark, root)).write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    shared = [c for c in PRODUCT_COLUMNS if all(c in own for own in schema_evolution.NATIVE_COLUMNS.values())]
+    sink.replace_table(spark, f"{out}/products", rows.select(*shared, "page_id", "pos").limit(0), ["store_id"])
+    for platform in PLATFORMS:
+        sink.replace_partitions(spark, f"{out}/products", schema_evolution.native_rows(rows, platform))
+    return sink.read(spark, f"{out}/products").select(*PRODUCT_COLUMNS, "page_id", "pos")
 
 
 def dedupe_by_key(spark: SparkSession, root: str) -> DataFrame:

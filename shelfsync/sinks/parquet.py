@@ -1,122 +1,187 @@
 """Parquet tables that jobs update in place.
 
-Plain Parquet has no MERGE, and a path cannot be overwritten while it is read. A
-merge therefore writes the new rows of only the touched partitions to a staging
-folder first; then those partitions are overwritten from staging with dynamic
-partition overwrite, which swaps each partition in at commit. Readers keep seeing the
-old partitions until then. A full refresh writes a complete new snapshot beside the
-table and swaps the folders. One writer per table is assumed.
+Plain Parquet has no MERGE, and a folder cannot be overwritten while it is read. A table
+here is a folder of partitions that never change once written, and of small version files:
+
+``write=<id>/store_id=.../part-*.parquet``   what one change wrote
+``_versions/00000012.json``                  the table's schema, and the folder of every partition
+
+A change writes the partitions it touches beside the old ones, once, and then publishes them all
+with the rename of one version file. Stopped at any point before that, it leaves the old table as it
+was. Readers keep the version they started with, so nothing is deleted here; ``superseded`` names
+the folders that a clean-up may remove. One writer per table is assumed, on a file system whose
+renames are atomic.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shelfsync.operators.schema_evolution import evolved_schema
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+BUCKETS = 16
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
+@dataclass(frozen=True)
+class Version:
+    """What one version file says. ``folders`` maps a partition, as ``a=1/b=2``, to the write that holds it."""
+
+    number: int
+    schema: StructType
+    partition_by: list[str]
+    buckets: int = BUCKETS
+    folders: dict[str, str] = field(default_factory=dict)
+
+
+def _fs(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created in the same run."""
+    """Delete a staging folder that the caller created in the same run."""
     fs, hpath = _fs(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
 
 
-def bucket(column: str, buckets: int):
-    """A stable hash bucket of a key column, used as a second partition level."""
+def _version_files(spark: SparkSession, path: str) -> list[str]:
+    fs, folder = _fs(spark, f"{path.rstrip('/')}/_versions")
+    if not fs.exists(folder):
+        return []
+    return sorted(str(s.getPath()) for s in fs.listStatus(folder) if s.getPath().getName().endswith(".json"))
+
+
+def _load(spark: SparkSession, file: str) -> Version:
+    fs, hpath = _fs(spark, file)
+    stream = fs.open(hpath)
+    try:
+        content = json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+    return Version(**content | {"schema": StructType.fromJson(content["schema"])})
+
+
+def current(spark: SparkSession, path: str) -> Version | None:
+    """The latest published version of a table, or None where there is no table."""
+    files = _version_files(spark, path)
+    return _load(spark, files[-1]) if files else None
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    return bool(_version_files(spark, path))
+
+
+def _publish(spark: SparkSession, path: str, version: Version) -> None:
+    fs, draft = _fs(spark, f"{path.rstrip('/')}/_versions/.{uuid.uuid4().hex}")
+    _, final = _fs(spark, f"{path.rstrip('/')}/_versions/{version.number:08d}.json")
+    out = fs.create(draft, False)
+    out.write(bytearray(json.dumps(vars(version) | {"schema": version.schema.jsonValue()}).encode()))
+    out.close()
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise RuntimeError(f"another writer has changed {path}")
+
+
+def _write(spark: SparkSession, rows: DataFrame, path: str, partition_by: list[str]) -> dict[str, str]:
+    """Write rows grouped by partition, large partitions as several files; returns the folder of each partition."""
+    name = f"write={uuid.uuid4().hex[:12]}"
+    rows.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{path.rstrip('/')}/{name}")
+    fs, folder = _fs(spark, f"{path.rstrip('/')}/{name}")
+    files, partitions = fs.listFiles(folder, True), set()
+    while files.hasNext():
+        parent = files.next().getPath().getParent().toString()
+        partitions.add(parent.rpartition(f"/{name}")[2].lstrip("/"))
+    return {p: name for p in partitions if p}
+
+
+def _read(spark: SparkSession, path: str, version: Version) -> DataFrame:
+    if not version.folders:
+        return spark.createDataFrame([], version.schema)
+    root = path.rstrip("/")
+    return (spark.read.schema(version.schema).option("basePath", root)
+            .parquet(*[f"{root}/{name}/{partition}" for partition, name in sorted(version.folders.items())]).select(*version.schema.names))
+
+
+def read(spark: SparkSession, path: str) -> DataFrame:
+    """The latest version of a table."""
+    version = current(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no table at {path}")
+    return _read(spark, path, version)
+
+
+def bucket(column: str, buckets: int = BUCKETS):
+    """A stable hash bucket of a key column, used as a partition level."""
     return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
 
 
-def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def replace_table(spark: SparkSession, path: str, rows: DataFrame, partition_by: list[str], buckets: int | None = None) -> None:
+    """Create a table, or replace all its rows and its schema without reading it."""
+    before = current(spark, path)
+    version = Version(before.number + 1 if before else 1, rows.schema, partition_by, buckets or (before.buckets if before else BUCKETS))
+    _publish(spark, path, replace(version, folders=_write(spark, rows, path, partition_by)))
 
 
-def overwrite_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace exactly the partitions present in ``rows``; others are untouched.
+def replace_partitions(spark: SparkSession, path: str, rows: DataFrame) -> None:
+    """Replace exactly the partitions that ``rows`` hold; others are untouched.
 
-    ``rows`` may read from ``path``: they are staged first, so the table is never
-    overwritten while being read.
+    ``rows`` may read the table. A column that the table lacks is added to its schema, NULL in the
+    partitions written before; a column whose type differs is an error.
     """
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-    staged = spark.read.schema(rows.schema).parquet(staging)
-    (staged.select(*rows.columns).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
-    remove_own(spark, staging)
-
-
-def replace_snapshot(spark: SparkSession, rows: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the whole table. The old table stays readable until the new one is complete."""
-    new = f"{path.rstrip('/')}.next-{uuid.uuid4().hex[:12]}"
-    writer = rows.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(new)
-    fs, target = _fs(spark, path)
-    _, fresh = _fs(spark, new)
-    if fs.exists(target):
-        old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.old-{uuid.uuid4().hex[:12]}")
-        fs.rename(target, old)
-        fs.rename(fresh, target)
-        fs.delete(old, True)
-    else:
-        fs.rename(fresh, target)
-
-
-def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
-                  partition_by: list[str], insert_when=None) -> None:
-    """Insert or replace the rows of each key in ``updates`` in a partitioned table.
-
-    Every stored row whose key appears in ``updates`` is replaced by that key's update
-    rows (those matching ``insert_when``; a key whose rows all fail it is deleted).
-
-    Only partitions that receive an update are read and rewritten. The set of touched
-    partitions is bounded by the table's partition count, so it is collected to build a
-    literal partition filter that prunes the scan.
+    before = current(spark, path)
+    schema = evolved_schema(before.schema, rows.schema)
+    folders = before.folders | _write(spark, rows, path, before.partition_by)
+    _publish(spark, path, replace(before, number=before.number + 1, schema=schema, folders=folders))
+
+
+def neighbours(spark: SparkSession, path: str, updates: DataFrame) -> DataFrame:
+    """The stored rows of every partition that ``updates`` fall in.
+
+    There are at most as many of these partitions as the table has or gains, so they are collected
+    to build a filter that prunes the scan.
     """
+    version = current(spark, path)
+    touched = updates.select(*version.partition_by).distinct().collect()
+    keep = F.lit(False)
+    for values in touched:
+        here = F.lit(True)
+        for column, value in zip(version.partition_by, values):
+            here = here & F.col(column).eqNullSafe(F.lit(value))
+        keep = keep | here
+    return _read(spark, path, version).where(keep)
+
+
+def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list[str], partition_by: list[str]) -> None:
+    """Insert or replace the rows of each key in ``updates``; a key must always fall in the same partition."""
+    if not exists(spark, path):
+        replace_table(spark, path, updates, partition_by)
+        return
     updates = updates.persist()  # read several times below; a stream's batch would run its state step each time
     try:
-        _upsert(spark, path, updates, keys, partition_by, insert_when)
+        kept = neighbours(spark, path, updates).join(updates.select(*keys).distinct(), keys, "left_anti")
+        replace_partitions(spark, path, kept.unionByName(updates, allowMissingColumns=True))
     finally:
         updates.unpersist()
 
 
-def _upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str], partition_by: list[str], insert_when) -> None:
-    inserted = updates if insert_when is None else updates.where(insert_when)
-    if not exists(spark, path):
-        write_new(inserted, path, partition_by)
-        return
-    touched = [tuple(r) for r in updates.select(*partition_by).distinct().collect()]
-    if not touched:
-        return
-    cond = None
-    for values in touched:
-        clause = None
-        for col, value in zip(partition_by, values):
-            term = F.col(col).isNull() if value is None else (F.col(col) == F.lit(value))
-            clause = term if clause is None else clause & term
-        cond = clause if cond is None else cond | clause
-    current = spark.read.schema(updates.schema).parquet(path).where(cond).select(*updates.columns)
-    kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
-    overwrite_partitions(spark, kept.unionByName(inserted), path, partition_by)
+def superseded(spark: SparkSession, path: str, keep: int = 1) -> list[str]:
+    """Folders of partitions that none of the last ``keep`` versions refers to.
+
+    A clean-up may delete them once no reader uses an older version and no change is under way.
+    """
+    files = _version_files(spark, path)
+    versions = [set(_load(spark, file).folders.items()) for file in files]
+    old, live = set().union(*versions[:-keep]), set().union(*versions[-keep:])
+    return sorted(f"{path.rstrip('/')}/{name}/{partition}" for partition, name in old - live)
 
 
 def append_batch(df: DataFrame, path: str, batch_column: str, batch_id) -> None:
-    """Write one batch's rows as its own partition, so a replayed batch replaces itself."""
+    """Write one batch's rows as its own partition of a plain folder, so a replayed batch replaces itself."""
     (df.withColumn(batch_column, F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(batch_column).parquet(path))

@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfsync.functions import json as J
 from shelfsync.functions.time import utc_date, utc_hour
 from shelfsync.operators import checks, orders, pages as page_ops, runs as run_ops
 from shelfsync.operators.pages import V, with_page_status
-from shelfsync.operators.products import normalized_rows, product_pages
+from shelfsync.operators.products import OBSERVATION_ORDER, normalized_rows, observations, product_pages
 from shelfsync.plans import sync as sync_plan
-from shelfsync.schemas import API_PAGES, CATALOG_KEY, PLATFORMS, PRODUCT_CATALOG
-from shelfsync.session import new_work_dir, ship_package
+from shelfsync.schemas import API_PAGES, CATALOG_KEY, PLATFORMS
+from shelfsync.session import new_work_dir
 from shelfsync.sinks import parquet as sink
 from shelfsync.sources.tables import is_folder, read_table
 
-BUCKETS = 16
-
 
 def page_stream(spark: SparkSession, folder: str, file_glob: str | None = "api_pages.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -73,8 +69,6 @@ def run_quarantine(stream: DataFrame, out: str, available_now: bool = True, copi
         bad = st.where(F.col("status") != "ok").select(*page_ops.QUARANTINE_COLUMNS)
         sync_plan.record_page_errors(spark, f"{out}/quarantine", bad)
         rows = normalized_rows(batch).where(F.col("platform_id").isNotNull())
-        if not sink.exists(spark, catalog):
-            sync_plan.seed_catalog(spark, spark.createDataFrame([], PRODUCT_CATALOG), catalog)
         sync_plan.merge_into_catalog(spark, catalog, rows, newer_wins=True)
         batch.unpersist()
 
@@ -89,10 +83,9 @@ def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _read_or_empty(spark, path, columns, empty):
-    """The output table at ``path``; the empty frame's schema also covers a table with no files."""
-    schema = empty().schema
+    """The output table at ``path``, or the empty frame where no batch has written one."""
     if sink.exists(spark, path):
-        return spark.read.schema(schema).parquet(path).select(*columns)
+        return sink.read(spark, path).select(*columns)
     return empty().select(*columns)
 
 
@@ -135,7 +128,7 @@ def run_order_status(stream: DataFrame, out: str, available_now: bool = True, co
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # An order's partition must not change with its values, or an update would leave the old row behind.
-        rows = batch.select(*ORDER_COLUMNS).withColumn("order_bucket", sink.bucket("order_sn", BUCKETS))
+        rows = batch.select(*ORDER_COLUMNS).withColumn("order_bucket", sink.bucket("order_sn"))
         sink.upsert_by_key(spark, f"{out}/orders", rows, ["order_sn"], ["order_bucket"])
 
     return _run(latest, handle, f"{out}/_checkpoint", "update", available_now)
@@ -204,71 +197,41 @@ def stream_load_summary(spark: SparkSession, root: str) -> DataFrame:
 # Stock alerts --------------------------------------------------------------------------
 
 ALERT_COLUMNS = ["platform_id", "store_id", "fetched_at", "load_id", "page_id", "pos", "prev_stock"]
-ALERT_SCHEMA = ("platform_id string, store_id string, fetched_at timestamp, load_id string, page_id bigint, "
-                "pos int, prev_stock bigint, is_alert boolean")
-ALERT_STATE = "fetched_at timestamp, page_no bigint, pos int, page_id bigint, load_id string, stock bigint"
-_OBS_COLS = ["fetched_at", "page_no", "pos", "page_id", "load_id", "stock"]
-
-
-def _alerts_for_key(key, batches, state: GroupState):
-    """Merge a product's new observations into its state and emit its complete alert list."""
-    platform_id, store_id = key
-    frames = [b[_OBS_COLS] for b in batches]
-    if state.exists:
-        frames.append(_state_frame(state))
-    obs = pd.concat(frames, ignore_index=True).drop_duplicates(["page_id", "pos"])
-    obs = obs.sort_values(["fetched_at", "page_no", "pos", "page_id"], kind="stable").reset_index(drop=True)
-    state.update(tuple(obs[c].tolist() for c in _OBS_COLS))
-    stock = obs["stock"].astype("Float64")
-    prev = stock.shift(1)
-    first = pd.Series([True] + [False] * (len(obs) - 1))
-    is_zero = stock.eq(0).fillna(False)
-    prev_not_zero = (~prev.eq(0).fillna(False)) | first
-    hit = obs[(is_zero & prev_not_zero).astype(bool).values]
-    n = len(hit)
-    # The last row is a marker: it names the product so the sink replaces its alert list.
-    yield pd.DataFrame({
-        "platform_id": [platform_id] * (n + 1), "store_id": [store_id] * (n + 1),
-        "fetched_at": list(hit["fetched_at"]) + [pd.NaT], "load_id": list(hit["load_id"]) + [None],
-        "page_id": list(hit["page_id"]) + [None], "pos": list(hit["pos"]) + [None],
-        "prev_stock": [None if pd.isna(x) else int(x) for x in prev[hit.index]] + [None],
-        "is_alert": [True] * n + [False]})
-
-
-def _state_frame(state: GroupState) -> pd.DataFrame:
-    cols = state.get
-    return pd.DataFrame({c: list(v) for c, v in zip(_OBS_COLS, cols)})
-
-
-def run_stock_alerts(stream: DataFrame, out: str, available_now: bool = True, copies_within: str | None = None):
-    """Alerts when a product's stock drops to zero, in observation order.
-
-    Each product keeps its observations in state; a late page re-sorts them, and the
-    product's whole alert list is replaced in the sink, so an alert created or moved
-    by a late page is corrected.
+OBSERVED_STOCK = (f"{', '.join(f'{c} string' for c in CATALOG_KEY)}, fetched_at timestamp, load_id string, page_id bigint, page_no bigint, "
+                  "pos int, stock bigint, prev_stock bigint, key_bucket int")
+
+
+def run_stock_alerts(stream: DataFrame, out: str, available_now: bool = True):
+    """Keep every product's observed stock, with the stock observed before it, in a bucketed table.
+
+    A batch recomputes the buckets its products fall in, so a late page corrects what follows it.
+    The table is the state: it outlives restarts, and a page that lands again changes nothing.
     """
-    spark = stream.sparkSession
-    ship_package(spark)
-    rows = normalized_rows(_unique_pages(stream, copies_within)).where(F.col("platform_id").isNotNull())
-    alerts = rows.groupBy(*CATALOG_KEY).applyInPandasWithState(
-        _alerts_for_key, ALERT_SCHEMA, _state_schema(), "update", GroupStateTimeout.NoTimeout)
+    spark, path = stream.sparkSession, f"{out}/observed_stock"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        b = batch.withColumn("b", sink.bucket("platform_id", BUCKETS))
-        sink.upsert_by_key(spark, f"{out}/alerts", b, CATALOG_KEY, ["store_id", "b"], insert_when=F.col("is_alert"))
+        if not sink.exists(spark, path):
+            sink.replace_table(spark, path, spark.createDataFrame([], OBSERVED_STOCK), ["key_bucket"])
+        new = observations(batch).withColumn("key_bucket", sink.bucket("platform_id", sink.current(spark, path).buckets))
+        new = new.select(*CATALOG_KEY, "fetched_at", "load_id", "page_id", "page_no", "pos", "stock", "key_bucket").persist()
+        seen = sink.neighbours(spark, path, new).drop("prev_stock").unionByName(new).dropDuplicates(["page_id", "pos"])
+        before = F.lag("stock").over(Window.partitionBy(*CATALOG_KEY).orderBy(*OBSERVATION_ORDER))
+        sink.replace_partitions(spark, path, seen.withColumn("prev_stock", before))
+        new.unpersist()
 
-    return _run(alerts, handle, f"{out}/_checkpoint", "update", available_now)
+    return _run(stream, handle, f"{out}/_checkpoint", available_now=available_now)
 
 
-def _state_schema() -> str:
-    return ("fetched_at array<timestamp>, page_no array<bigint>, pos array<int>, page_id array<bigint>, "
-            "load_id array<string>, stock array<bigint>")
+def stock_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """Each observation of no stock that follows another stock, or none, in the table under ``out``."""
+    dropped = (F.col("stock") == 0) & ~F.col("prev_stock").eqNullSafe(F.lit(0))
+    return _read_or_empty(spark, f"{out}/observed_stock", ["*"], lambda: spark.createDataFrame([], OBSERVED_STOCK)).where(dropped).select(*ALERT_COLUMNS)
 
 
 def stream_stock_alerts(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "stream_stock_alerts")
     run_stock_alerts(page_stream(spark, root), out)
-    return _read_or_empty(spark, f"{out}/alerts", ALERT_COLUMNS, lambda: spark.createDataFrame([], ALERT_SCHEMA))
+    return stock_alerts(spark, out)
 
 
 # Catalog sync ----------------------------------------------------------------------------

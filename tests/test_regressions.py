@@ -10,6 +10,7 @@ from shelfsync.operators.pages import with_page_status
 from shelfsync.plans import jobs, sync
 from shelfsync.schemas import API_PAGES
 from shelfsync.session import new_work_dir
+from shelfsync.sinks import parquet as sink
 from shelfsync.streaming import jobs as streams
 
 
@@ -32,7 +33,7 @@ def test_stored_load_summaries_count_every_page(spark, sf0001):
     runs = spark.read.parquet(f"{sf0001}/sync_runs.parquet")
     sync.sync_platforms(spark, spark.read.parquet(f"{sf0001}/api_pages.parquet"), runs, out)
     columns = ["load_id", "pages", "pages_failed", "rows_loaded", "rows_rejected"]
-    got = {tuple(r) for r in spark.read.parquet(f"{out}/loads").select(*columns).collect()}
+    got = {tuple(r) for r in sink.read(spark, f"{out}/loads").select(*columns).collect()}
     assert got == {tuple(r) for r in sync.load_summary(spark, sf0001).select(*columns).collect()}
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfsync.functions.time import utc_hour
 from shelfsync.operators import history, orders, pages as page_ops, products, runs
 from shelfsync.plans import sync
+from shelfsync.sinks import parquet as sink
 from shelfsync.sources.tables import read_table
 from shelfsync.streaming import jobs as streams
 from tests.compare import assert_same, spark_rows
@@ -44,7 +45,7 @@ def _run_in_two_legs(spark, landing, start):
 
 def test_quarantine_stream(spark, sf0001, landing):
     out = _run_in_two_legs(spark, landing, streams.run_quarantine)
-    got = spark.read.parquet(f"{out}/quarantine").select(*page_ops.QUARANTINE_COLUMNS)
+    got = sink.read(spark, f"{out}/quarantine").select(*page_ops.QUARANTINE_COLUMNS)
     want = page_ops.quarantine_bad_pages(read_table(spark, sf0001, "api_pages"))
     cols = page_ops.QUARANTINE_COLUMNS
     assert_same(spark_rows(got, cols), spark_rows(want, cols), "stream_quarantine")
@@ -52,7 +53,7 @@ def test_quarantine_stream(spark, sf0001, landing):
 
 def test_page_health_stream(spark, sf0001, landing):
     out = _run_in_two_legs(spark, landing, streams.run_page_health)
-    got = spark.read.parquet(f"{out}/page_health").select(*streams.HEALTH_COLUMNS)
+    got = sink.read(spark, f"{out}/page_health").select(*streams.HEALTH_COLUMNS)
     st = page_ops.classify_pages(read_table(spark, sf0001, "api_pages"))
     want = st.groupBy("account", utc_hour(F.col("fetched_at")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("pages"), F.count_if(F.col("status") != "ok").alias("failed"))
@@ -61,7 +62,7 @@ def test_page_health_stream(spark, sf0001, landing):
 
 def test_order_status_stream(spark, sf0001, landing):
     out = _run_in_two_legs(spark, landing, streams.run_order_status)
-    got = spark.read.parquet(f"{out}/orders")
+    got = sink.read(spark, f"{out}/orders")
     want = orders.latest_order_status(orders.order_observations(read_table(spark, sf0001, "api_pages")))
     assert_same(spark_rows(got, streams.ORDER_COLUMNS), spark_rows(want, streams.ORDER_COLUMNS), "orders")
 
@@ -69,7 +70,7 @@ def test_order_status_stream(spark, sf0001, landing):
 def test_load_summary_stream(spark, sf0001, landing):
     run_table = read_table(spark, sf0001, "sync_runs")
     out = _run_in_two_legs(spark, landing, lambda s, o: streams.run_load_summary(s, run_table, o))
-    got = spark.read.parquet(f"{out}/loads")
+    got = sink.read(spark, f"{out}/loads")
     want = runs.load_summary(run_table, read_table(spark, sf0001, "api_pages")).where(F.col("pages") > 0)
     cols = runs.LOAD_SUMMARY_COLUMNS
     assert_same(spark_rows(got, cols), spark_rows(want, cols), "load_summary")
@@ -77,7 +78,7 @@ def test_load_summary_stream(spark, sf0001, landing):
 
 def test_stock_alert_stream(spark, sf0001, landing):
     out = _run_in_two_legs(spark, landing, streams.run_stock_alerts)
-    got = spark.read.parquet(f"{out}/alerts")
+    got = streams.stock_alerts(spark, out)
     hist = history.stock_history(products.observations(read_table(spark, sf0001, "api_pages")))
     want = hist.where((F.col("stock") == 0) & ~F.col("prev_stock").eqNullSafe(F.lit(0)))
     cols = streams.ALERT_COLUMNS
@@ -104,7 +105,7 @@ def test_catalog_sync_stream(spark, sf0001, landing):
 
 def test_bounded_copy_state_gives_same_quarantine(spark, sf0001, landing):
     out = _run_in_two_legs(spark, landing, lambda s, o: streams.run_quarantine(s, o, copies_within="3650 days"))
-    got = spark.read.parquet(f"{out}/quarantine").select(*page_ops.QUARANTINE_COLUMNS)
+    got = sink.read(spark, f"{out}/quarantine").select(*page_ops.QUARANTINE_COLUMNS)
     want = page_ops.quarantine_bad_pages(read_table(spark, sf0001, "api_pages"))
     cols = page_ops.QUARANTINE_COLUMNS
     assert_same(spark_rows(got, cols), spark_rows(want, cols), "bounded quarantine")
