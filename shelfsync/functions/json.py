@@ -22,6 +22,11 @@ def parse_body(body: str = "body") -> Column:
     return F.expr(f"try_parse_json({body})")
 
 
+def too_large(body: str = "body") -> Column:
+    """True for valid JSON that has no VARIANT because it is larger than Spark allows one to be."""
+    return (F.octet_length(body) > 16 << 20) & F.get_json_object(body, "$").isNotNull()
+
+
 def is_json_object_text(body: str = "body") -> Column:
     """True when the raw text starts, after JSON white space, with an object brace."""
     return F.col(body).rlike(r"^[ \t\n\r]*\{")

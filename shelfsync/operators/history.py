@@ -86,24 +86,26 @@ def catalog_drift(catalog: DataFrame, obs: DataFrame) -> DataFrame:
 
 
 def product_loads(runs: DataFrame) -> DataFrame:
-    """Successful product loads (not order scans), each with the account's previous one."""
+    """Successful product loads (not order scans), each with the account's previous and next one."""
     loads = runs.where((F.col("status") == "SUCCESS") & (F.col("job_name") != "order_scan"))
     w = Window.partitionBy("account").orderBy("started_at", "load_id")
-    return loads.select("account", "load_id", F.lag("load_id").over(w).alias("prev_load_id"))
+    return loads.select("account", "load_id", F.lag("load_id").over(w).alias("prev_load_id"),
+                        F.lead("load_id").over(w).alias("next_load_id"))
 
 
 def catalog_diff_between_loads(per_load: DataFrame, runs: DataFrame) -> DataFrame:
     """Keys added, removed or changed by each successful load against the account's previous one.
 
-    ``per_load`` is ``dedupe_by_key`` output: one row per (load, key).
+    ``per_load`` is ``dedupe_by_key`` output: one row per (load, key). Each row takes part in two
+    comparisons, its own load's and the next one's, so it is read once and meets the other there.
     """
-    pairs = product_loads(runs).where(F.col("prev_load_id").isNotNull())
-    vals = F.struct(*TRACKED)
-    cur = per_load.drop("account").join(pairs, "load_id").select("account", "load_id", "prev_load_id",
-                                                                 *CATALOG_KEY, vals.alias("c"))
-    prev = per_load.select(F.col("load_id").alias("prev_load_id"), *CATALOG_KEY, vals.alias("p")).join(
-        pairs, "prev_load_id").select("account", "load_id", "prev_load_id", *CATALOG_KEY, "p")
-    j = cur.join(prev, ["account", "load_id", "prev_load_id"] + CATALOG_KEY, "full")
+    sides = F.array(F.struct("load_id", "prev_load_id", F.lit(True).alias("is_new")),
+                    F.struct(F.col("next_load_id").alias("load_id"), F.col("load_id").alias("prev_load_id"), F.lit(False).alias("is_new")))
+    rows = per_load.drop("account").join(product_loads(runs), "load_id").select(
+        "account", *CATALOG_KEY, F.struct(*TRACKED).alias("v"), F.explode(sides).alias("side")).select("*", "side.*")
+    j = rows.where(F.col("load_id").isNotNull() & F.col("prev_load_id").isNotNull()).groupBy(
+        "account", "load_id", "prev_load_id", *CATALOG_KEY).agg(
+        F.max(F.when(F.col("is_new"), F.col("v"))).alias("c"), F.max(F.when(~F.col("is_new"), F.col("v"))).alias("p"))
     same = F.lit(True)
     for c in TRACKED:
         same = same & F.col(f"c.{c}").eqNullSafe(F.col(f"p.{c}"))
@@ -115,11 +117,10 @@ def catalog_diff_between_loads(per_load: DataFrame, runs: DataFrame) -> DataFram
 
 def most_updated_products(obs: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` keys with most stock changes (ties by store_id, platform_id); a distributed top-k."""
-    hist = stock_history(obs)
-    changes = hist.groupBy(*CATALOG_KEY).agg((F.count(F.lit(1)) - 1).alias("changes"))
-    counts = obs.groupBy(*CATALOG_KEY).agg(F.count(F.lit(1)).alias("observations"))
-    top = (changes.where(F.col("changes") > 0).join(counts, CATALOG_KEY)
-           .orderBy(F.col("changes").desc(), "store_id", "platform_id").limit(k))
+    w = _key_window()
+    seen = obs.select(*CATALOG_KEY, ((F.row_number().over(w) > 1) & _differs(F.col("stock"), F.lag("stock").over(w))).alias("changed"))
+    counts = seen.groupBy(*CATALOG_KEY).agg(F.count_if("changed").alias("changes"), F.count(F.lit(1)).alias("observations"))
+    top = (counts.where(F.col("changes") > 0).orderBy(F.col("changes").desc(), "store_id", "platform_id").limit(k))
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("changes").desc(), "store_id", "platform_id")).cast("int"))
     return ranked.select("rank", *CATALOG_KEY, F.col("changes").cast("bigint"), "observations")

@@ -58,7 +58,9 @@ def with_page_status(pages: DataFrame) -> DataFrame:
     """
     # The parse is a generator output so that filters on status, which the optimizer
     # pushes below projections, refer to the parsed value instead of re-parsing the body.
-    parsed = F.array(F.when(J.is_json_object_text("body"), J.parse_body("body")))
+    # A valid body that is too large to parse stops the job: its products must not vanish as a malformed page.
+    failed = F.raise_error(F.format_string("the body of page %s is too large to parse", F.col("page_id"))).cast("variant")
+    parsed = F.array(F.when(J.is_json_object_text("body"), F.coalesce(J.parse_body("body"), F.when(J.too_large("body"), failed))))
     df = pages.select("*", F.explode(parsed).alias(V))
     malformed = f"({V} IS NULL)"
     shopee_error = J.truthy(V, "$.error")

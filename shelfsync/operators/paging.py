@@ -1,10 +1,9 @@
 """Paging chains: how far each scan got, what it should request next, and what it lost.
 
 A chain is one ``(load_id, resource)``: the pages one scan requested, numbered 1, 2,
-... Each page number is represented by its latest landing. Pages are hash-partitioned
-by chain once; the representative per page number and the chain's first terminal page
-are then computed in that partitioning, so the pages table is scanned and parsed once.
-One chain is one scan of one account, so a partition holds whole chains of narrow rows.
+... Each page number is represented by its latest landing, picked by an aggregate that
+combines before its shuffle. Only the narrow rows that remain, one per page number, meet
+by chain to find its first terminal page. The pages table is scanned and parsed once.
 """
 
 from __future__ import annotations
@@ -52,9 +51,6 @@ def chain_pages(pages: DataFrame, carry: dict | None = None) -> DataFrame:
         st = st.withColumn(name, expr)
     values = ["page_id", "platform", "account", "status", "has_next_page", "more", "next_offset_value",
               "stated_total", "fetched_at", "offset"] + list(carry or {})
-    # Partitioned by chain once: the representative aggregate and the stop-page window
-    # that follows both reuse this exchange, so the pages are scanned and parsed once.
-    st = st.repartition(*CHAIN)
     rep = latest_per_key(st, CHAIN + ["page_no"], values, order=["fetched_at", "page_id"])
     terminal = ((F.col("status") != "ok")
                 | ((F.col("platform") == "shopee") & (F.col("resource") == "item_list") & ~F.col("has_next_page"))
@@ -83,9 +79,13 @@ def next_offset_column():
 
 def next_cursor_pages(pages: DataFrame) -> DataFrame:
     """For each Shopee id-list page, the offset of the page that should follow it."""
+    return _cursor_pages(pages).drop("fetched_at")
+
+
+def _cursor_pages(pages: DataFrame) -> DataFrame:
     lists = pages.where((F.col("platform") == "shopee") & (F.col("resource") == "item_list"))
     st = with_page_status(lists).withColumn("offset", int_param("offset"))
-    out = st.select("page_id", "load_id", "account", "page_no", "offset", next_offset_column().alias("next_offset"))
+    out = st.select("page_id", "load_id", "account", "page_no", "offset", next_offset_column().alias("next_offset"), "fetched_at")
     return distinct_pages(out)
 
 
@@ -112,9 +112,7 @@ def follow_cursor_chain(pages: DataFrame) -> DataFrame:
     over narrow rows (offset, next offset, page id): one group is one scan's list
     pages, never a whole table.
     """
-    cur = next_cursor_pages(pages).join(
-        pages.select("page_id", "fetched_at").dropDuplicates(["page_id"]), "page_id")
-    cur = cur.where(F.col("offset").isNotNull())
+    cur = _cursor_pages(pages).where(F.col("offset").isNotNull())
     rep = latest_per_key(cur, ["load_id", "offset"], ["account", "page_id", "next_offset"],
                          order=["fetched_at", "page_id"])
     schema = "load_id string, account string, hop int, page_id bigint, offset bigint, next_offset bigint, ended boolean"
@@ -191,9 +189,8 @@ def resume_stopped_scans(pages: DataFrame, runs: DataFrame) -> DataFrame:
     prefix = (F.col("_rn") == F.col("page_no")) & (F.col("_bad") == 0)
     per = chain.groupBy(*CHAIN).agg(
         F.coalesce(F.max(F.when(prefix, F.col("page_no"))), F.lit(0)).alias("done_pages"),
-        F.max(F.when(F.col("page_no") == 1, F.col("stated_total"))).alias("first_total"))
-    at_done = chain.select(*CHAIN, F.col("page_no").alias("done_pages"), F.col("next_offset").alias("_next"))
-    per = per.join(at_done, CHAIN + ["done_pages"], "left")
+        F.max_by("next_offset", F.when(prefix, F.col("page_no"))).alias("_next"),
+        F.max(F.when((F.col("page_no") == 1) & (F.col("status") == "ok"), F.coalesce("stated_total", F.lit(0)))).alias("first_total"))
     scans = stopped.join(per, CHAIN, "left").select(
         "load_id", F.col("run_account").alias("account"), F.col("run_platform").alias("platform"), "resource",
         F.coalesce("done_pages", F.lit(0)).alias("done_pages"), "first_total", "_next")

@@ -5,19 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfsync.functions import json as J
 from shelfsync.functions.time import seconds_between
-from shelfsync.operators.pages import distinct_pages, with_page_status
-from shelfsync.operators.products import normalized_rows
+from shelfsync.operators.pages import PAYLOAD_PATHS, PRODUCT_RESOURCES, V, distinct_pages, with_page_status
 
 LOAD_SUMMARY_COLUMNS = ["load_id", "platform", "account", "status", "table_name", "pages", "pages_failed",
                         "rows_loaded", "rows_rejected"]
 
 
-def page_load_counts(pages: DataFrame) -> DataFrame:
-    """Per load: distinct pages, failed pages, and unified rows with and without an id."""
-    status = distinct_pages(with_page_status(pages).select("page_id", "load_id", "status"))
-    rows = normalized_rows(pages).select("load_id", "page_id", "pos", "platform_id").dropDuplicates(["page_id", "pos"])
-    return load_counts(status, rows)
+def page_counts(pages: DataFrame) -> DataFrame:
+    """Each landed page's load and status, and how many products with and without an id it holds."""
+    id_field = {"redmart": "rpc"}
+
+    def count(test: str) -> Column:
+        branches = " ".join(
+            f"WHEN platform = '{p}' AND resource = '{r}' THEN size(filter({(J.list_only if p == 'shopee' else J.as_list)(V, PAYLOAD_PATHS[p, r])}, "
+            f"x -> {J.text('x', '$.' + id_field.get(p, 'item_id'))} {test}))" for p, r in PRODUCT_RESOURCES.items())
+        return F.expr(f"CASE WHEN status <> 'ok' THEN 0 {branches} ELSE 0 END")
+
+    return with_page_status(pages).select("page_id", "load_id", "status", count("IS NOT NULL").alias("n_loaded"), count("IS NULL").alias("n_rejected"))
+
+
+def counts_per_load(counted: DataFrame) -> DataFrame:
+    """Pages, failed pages, and products with and without an id per load, from distinct pages."""
+    return counted.groupBy("load_id").agg(
+        F.count(F.lit(1)).alias("pages"), F.count_if(F.col("status") != "ok").alias("pages_failed"),
+        F.sum(F.greatest("n_loaded", F.lit(0))).alias("rows_loaded"), F.sum(F.greatest("n_rejected", F.lit(0))).alias("rows_rejected"))
 
 
 def load_counts(status: DataFrame, rows: DataFrame) -> DataFrame:
@@ -31,7 +44,7 @@ def load_counts(status: DataFrame, rows: DataFrame) -> DataFrame:
 
 def load_summary(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per product load in sync_runs, with page and row counts (0 when none)."""
-    return summarize_loads(runs, page_load_counts(pages))
+    return summarize_loads(runs, counts_per_load(distinct_pages(page_counts(pages))))
 
 
 def summarize_loads(runs: DataFrame, counts: DataFrame) -> DataFrame:

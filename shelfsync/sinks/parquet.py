@@ -121,6 +121,12 @@ def bucket(column: str, buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
 
 
+def buckets_for(spark: SparkSession, source: str, partition_bytes: int = 128 << 20) -> int:
+    """How many buckets give partitions of about ``partition_bytes`` to a table made from the files at ``source``; 4 at least."""
+    fs, hpath = _fs(spark, source)
+    return max(4, fs.getContentSummary(hpath).getLength() // partition_bytes) if fs.exists(hpath) else 4
+
+
 def replace_table(spark: SparkSession, path: str, rows: DataFrame, partition_by: list[str], buckets: int | None = None) -> None:
     """Create a table, or replace all its rows and its schema without reading it."""
     before = current(spark, path)

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfsync.functions import json as J
 from shelfsync.functions.time import utc_date, utc_hour
 from shelfsync.operators import checks, orders, pages as page_ops, runs as run_ops
-from shelfsync.operators.pages import V, with_page_status
+from shelfsync.operators.pages import with_page_status
 from shelfsync.operators.products import OBSERVATION_ORDER, normalized_rows, observations, product_pages
 from shelfsync.plans import sync as sync_plan
 from shelfsync.schemas import API_PAGES, CATALOG_KEY, PLATFORMS
@@ -143,39 +142,11 @@ def stream_order_status(spark: SparkSession, root: str) -> DataFrame:
 
 # Load summary --------------------------------------------------------------------------
 
-def _id_counts(df: DataFrame) -> DataFrame:
-    """Per status-annotated page: payload elements with and without a product id."""
-    shopee = J.list_only(V, "$.response.item_list")
-    lazada = J.as_list(V, "$.data.products")
-    redmart = J.as_list(V, "$.result.data")
-    def has_id(field):
-        return f"x -> {J.text('x', '$.' + field)} IS NOT NULL"
-
-    def no_id(field):
-        return f"x -> {J.text('x', '$.' + field)} IS NULL"
-
-    product = ((F.col("platform") == "shopee") & (F.col("resource") == "item_detail")) | (
-        F.col("platform").isin("lazada", "redmart") & (F.col("resource") == "products"))
-
-    def count(pred):
-        return F.expr(
-            f"CASE WHEN platform = 'shopee' THEN size(filter({shopee}, {pred('item_id')})) "
-            f"WHEN platform = 'lazada' THEN size(filter({lazada}, {pred('item_id')})) "
-            f"WHEN platform = 'redmart' THEN size(filter({redmart}, {pred('rpc')})) END")
-
-    ok_product = product & (F.col("status") == "ok")
-    return df.select("*", F.when(ok_product, count(has_id)).otherwise(0).alias("n_loaded"),
-                     F.when(ok_product, count(no_id)).otherwise(0).alias("n_rejected"))
-
-
 def run_load_summary(stream: DataFrame, runs: DataFrame, out: str, available_now: bool = True,
                      copies_within: str | None = None):
     """Running per-load page and row counts, upserted into a loads table as pages arrive."""
     spark = stream.sparkSession
-    st = _id_counts(with_page_status(_unique_pages(stream, copies_within)))
-    agg = st.groupBy("load_id").agg(
-        F.count(F.lit(1)).alias("pages"), F.count_if(F.col("status") != "ok").alias("pages_failed"),
-        F.sum("n_loaded").alias("rows_loaded"), F.sum("n_rejected").alias("rows_rejected"))
+    agg = run_ops.counts_per_load(run_ops.page_counts(_unique_pages(stream, copies_within)))
     loads = runs.where(F.col("job_name") != "order_scan").select("load_id", "platform", "account", "status")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -261,7 +232,7 @@ def run_catalog_sync(stream: DataFrame, out: str, available_now: bool = True, pl
 
 def stream_sync(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "stream_sync")
-    sync_plan.seed_catalog(spark, read_table(spark, root, "product_catalog", missing_ok=True),
-                           sync_plan.SyncPaths(out).catalog)
+    catalog = read_table(spark, root, "product_catalog", missing_ok=True)
+    sync_plan.seed_catalog(spark, catalog, sync_plan.SyncPaths(out).catalog, sink.buckets_for(spark, f"{root}/product_catalog.parquet"))
     run_catalog_sync(page_stream(spark, root), out)
     return sync_plan.read_catalog(spark, sync_plan.SyncPaths(out).catalog)

@@ -60,3 +60,14 @@ def test_prices_and_barcode_sources(spark):
         ("api_pages", 1, 12.5, None, "SGD"), ("detail_pages", 4, 9.9, 12.5, "SGD"), ("api_pages", 3, 12.5, 9.9, "SGD")]
     assert [tuple(r) for r in products.barcode_source_breakdown(pages).collect()] == [("shopee", "gtin", 1, 0)]
     assert [tuple(r) for r in products.barcode_source_breakdown(pages.where(F.col("page_id") < 3)).collect()] == [("shopee", "sku", 1, 1)]
+
+
+def test_valid_body_over_the_size_limit_is_an_error_that_names_the_page(spark):
+    import pytest
+    small = spark.createDataFrame([_page(77, "lazada", "products", '{"code": "0"}')], API_PAGES)
+    numbers = F.repeat(F.lit("1,"), 30_000_000)
+    large = small.withColumn("body", F.concat(F.lit('{"code": "0", "made up": ['), numbers, F.lit("1]}")))
+    with pytest.raises(Exception, match="page 77 is too large"):
+        with_page_status(large).select("status").collect()
+    cut = small.withColumn("body", F.concat(F.lit('{"code": "0", "made up": ['), numbers))
+    assert with_page_status(cut).select("status").first().status == "malformed"
