@@ -18,7 +18,8 @@ def _scans(plan: str, table: str, column: str | None = None) -> int:
 
 PAGE_JOBS = ["normalize_shopee", "normalize_lazada",
              "normalize_redmart", "unnest_products", "page_totals", "truncate_page_chain", "scan_shopee_item_ids",
-             "batch_item_ids", "page_error_summary", "stock_history", "dedupe_by_key", "catalog_as_of"]
+             "batch_item_ids", "page_error_summary", "stock_history", "dedupe_by_key", "catalog_as_of",
+             "most_updated_products", "catalog_diff_between_loads", "resume_stopped_scans"]
 
 
 @pytest.mark.parametrize("name", PAGE_JOBS)
