@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsync.schemas import PLATFORM_TITLES, PLATFORMS
+from shelfsync.platforms import PLATFORMS
 
 CHECK_COLUMNS = ["store_id", "check_name", "passed", "severity", "skipped", "product_count",
                  "null_platform_id", "null_product_name", "description"]
@@ -18,7 +18,7 @@ CHECK_COLUMNS = ["store_id", "check_name", "passed", "severity", "skipped", "pro
 def _platform_counts(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     expected = spark.createDataFrame(
-        [(p, PLATFORM_TITLES[p], i) for i, p in enumerate(PLATFORMS)], "store_id string, title string, ord int")
+        [(name, p.title, i) for i, (name, p) in enumerate(PLATFORMS.items())], "store_id string, title string, ord int")
     counts = (rows.where(F.col("store_id").isin(*PLATFORMS)).groupBy("store_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("platform_id").isNull()).alias("a"),

@@ -3,8 +3,8 @@
 Every landed page gets one status: ``transport_error`` (no response), ``malformed``
 (the body is not a JSON object), ``api_error`` (the API reported an error),
 ``ok`` (the payload is there) or ``unexpected`` (a well-formed reply without payload).
-Shopee signals errors with a truthy ``error`` field; Lazada and Redmart with a ``code``
-that is anything but the string ``"0"``. The body is parsed once per row into a
+Some platforms signal errors with a truthy ``error`` field, others with a ``code`` that
+is anything but the string ``"0"``. The body is parsed once per row into a
 VARIANT, and every later field lookup reads that value.
 """
 
@@ -14,40 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.functions import json as J
+from shelfsync.platforms import BODY, by_page_kind, elements, having
 
-V = "_v"
-
-# Where each (platform, resource) keeps its list of elements.
-PAYLOAD_PATHS = {
-    ("shopee", "item_list"): "$.response.item",
-    ("shopee", "item_detail"): "$.response.item_list",
-    ("shopee", "orders"): "$.response.order_list",
-    ("lazada", "products"): "$.data.products",
-    ("redmart", "products"): "$.result.data",
-}
-
-# Where each (platform, resource) states the server's total.
-TOTAL_PATHS = {
-    ("shopee", "item_list"): "$.response.total_count",
-    ("lazada", "products"): "$.data.total_products",
-    ("redmart", "products"): "$.result.total",
-}
-
-PRODUCT_RESOURCES = {"shopee": "item_detail", "lazada": "products", "redmart": "products"}
-CODED_PLATFORMS = ("lazada", "redmart")
-STATUSES = ["ok", "api_error", "malformed", "unexpected", "transport_error"]
-
-
-def _by_page_kind(template, paths: dict, default: str = "NULL") -> str:
-    branches = " ".join(
-        f"WHEN platform = '{p}' AND resource = '{r}' THEN {template(path)}" for (p, r), path in paths.items()
-    )
-    return f"(CASE {branches} ELSE {default} END)"
-
+V = BODY
 
-def _coded_payload(template) -> str:
-    return (f"(CASE WHEN platform = 'lazada' THEN {template('$.data.products')} "
-            f"WHEN platform = 'redmart' THEN {template('$.result.data')} END)")
+STATUSES = ["ok", "api_error", "malformed", "unexpected", "transport_error"]
 
 
 def with_page_status(pages: DataFrame) -> DataFrame:
@@ -63,58 +34,50 @@ def with_page_status(pages: DataFrame) -> DataFrame:
     parsed = F.array(F.when(J.is_json_object_text("body"), F.coalesce(J.parse_body("body"), F.when(J.too_large("body"), failed))))
     df = pages.select("*", F.explode(parsed).alias(V))
     malformed = f"({V} IS NULL)"
-    shopee_error = J.truthy(V, "$.error")
+    flagged = "platform IN (" + ", ".join(f"'{name}'" for name in having(coded=False)) + ")"
+    flagged_error = J.truthy(V, "$.error")
     code = J.sub(V, "$.code")
     coded_error = (f"({code} IS NOT NULL AND NOT coalesce(schema_of_variant({code}) = 'STRING' "
                    f"AND {J.text(code)} = '0', false))")
-    shopee_ok = J.is_object(V, "$.response")
-    coded_ok = _coded_payload(lambda p: J.present_not_null(V, p))
+    flagged_ok = J.is_object(V, "$.response")
+    coded_ok = by_page_kind(lambda p, r: J.present_not_null(V, r.elements) if p.coded else None)
     status = (
         "CASE WHEN body IS NULL THEN 'transport_error' "
         f"WHEN {malformed} THEN 'malformed' "
-        f"WHEN platform = 'shopee' THEN (CASE WHEN {shopee_error} THEN 'api_error' "
-        f"  WHEN {shopee_ok} THEN 'ok' ELSE 'unexpected' END) "
+        f"WHEN {flagged} THEN (CASE WHEN {flagged_error} THEN 'api_error' "
+        f"  WHEN {flagged_ok} THEN 'ok' ELSE 'unexpected' END) "
         f"WHEN {coded_error} THEN 'api_error' "
         f"WHEN coalesce({coded_ok}, false) THEN 'ok' ELSE 'unexpected' END"
     )
     df = df.withColumn("status", F.expr(status))
     error_code = (
         "CASE WHEN status <> 'api_error' THEN NULL "
-        f"WHEN platform = 'shopee' THEN {J.text(V, '$.error')} "
+        f"WHEN {flagged} THEN {J.text(V, '$.error')} "
         f"WHEN is_variant_null({code}) THEN NULL ELSE {J.text(code)} END"
     )
     error_message = (
         f"CASE WHEN status = 'api_error' THEN {J.message_or_default(V, '$.message')} "
         "WHEN status = 'transport_error' THEN transport_error END"
     )
-    n_shopee = _by_page_kind(lambda p: J.null_safe_size(J.list_only(V, p)),
-                             {k: v for k, v in PAYLOAD_PATHS.items() if k[0] == "shopee"}, "0")
-    n_coded = _coded_payload(lambda p: J.null_safe_size(J.as_list(V, p)))
-    n_elements = (f"CASE WHEN status <> 'ok' THEN 0 WHEN platform = 'shopee' THEN {n_shopee} "
-                  f"ELSE coalesce({n_coded}, 0) END")
+    n_elements = f"CASE WHEN status <> 'ok' THEN 0 ELSE {by_page_kind(lambda p, r: J.null_safe_size(elements(p, r)), '0')} END"
     return (
         df.withColumn("error_code", F.expr(error_code))
         .withColumn("error_message", F.expr(error_message))
         .withColumn("n_elements", F.expr(n_elements).cast("int"))
-        .withColumn("has_next_page", F.expr(J.is_true(V, "$.response.has_next_page")))
-        .withColumn("next_offset_value", F.expr(J.integer(V, "$.response.next_offset")))
-        .withColumn("more", F.expr(J.is_true(V, "$.response.more")))
-        .withColumn("stated_total", F.expr(_by_page_kind(lambda p: J.integer(V, p), TOTAL_PATHS)))
+        .withColumn("has_more", F.expr(by_page_kind(lambda p, r: r.more and J.is_true(V, r.more))))
+        .withColumn("next_offset_value", F.expr(by_page_kind(lambda p, r: r.next_offset and J.integer(V, r.next_offset))))
+        .withColumn("stated_total", F.expr(by_page_kind(lambda p, r: r.total and J.integer(V, r.total))))
     )
 
 
 def payload_elements(df: DataFrame) -> DataFrame:
     """Explode the payload of ok pages into ``pos`` (0-based) and ``element`` (VARIANT).
 
-    Shopee payloads must be lists; for Lazada and Redmart a lone object counts as a
-    one-element list. ``df`` must come from :func:`with_page_status`.
+    Where replies carry a code, a lone object counts as a one-element list; elsewhere
+    payloads must be lists. ``df`` must come from :func:`with_page_status`.
     """
-    shopee = _by_page_kind(lambda p: J.list_only(V, p),
-                           {k: v for k, v in PAYLOAD_PATHS.items() if k[0] == "shopee"})
-    coded = _coded_payload(lambda p: J.as_list(V, p))
-    elements = f"CASE WHEN platform = 'shopee' THEN {shopee} ELSE {coded} END"
     return (df.where(F.col("status") == "ok")
-            .select("*", F.posexplode(F.expr(elements)).alias("pos", "element")))
+            .select("*", F.posexplode(F.expr(by_page_kind(elements))).alias("pos", "element")))
 
 
 def distinct_pages(df: DataFrame) -> DataFrame:
@@ -139,8 +102,8 @@ def classify_shopee_pages(pages: DataFrame) -> DataFrame:
 
 
 def classify_coded_pages(pages: DataFrame) -> DataFrame:
-    """Distinct Lazada and Redmart pages with status (by ``code``), error details and element count."""
-    df = with_page_status(pages.where(F.col("platform").isin(*CODED_PLATFORMS)))
+    """Distinct pages of the platforms that report a ``code``, with status, error details and element count."""
+    df = with_page_status(pages.where(F.col("platform").isin(*having(coded=True))))
     return distinct_pages(df.select("page_id", "load_id", "platform", "account", "page_no", "status",
                                     "error_code", "error_message", "n_elements"))
 

@@ -8,6 +8,8 @@ by chain to find its first terminal page. The pages table is scanned and parsed
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfsync.functions import json as J
 from shelfsync.operators.merge import latest_per_key
 from shelfsync.operators.pages import V, distinct_pages, with_page_status
+from shelfsync.platforms import PLATFORMS, by_platform, having
 
 SHOPEE_PAGE_SIZE = 50
 OFFSET_PAGE_SIZE = 100
@@ -49,12 +52,10 @@ def chain_pages(pages: DataFrame, carry: dict | None = None) -> DataFrame:
     st = with_page_status(pages).withColumn("offset", int_param("offset"))
     for name, expr in (carry or {}).items():
         st = st.withColumn(name, expr)
-    values = ["page_id", "platform", "account", "status", "has_next_page", "more", "next_offset_value",
+    values = ["page_id", "platform", "account", "status", "has_more", "next_offset_value",
               "stated_total", "fetched_at", "offset"] + list(carry or {})
     rep = latest_per_key(st, CHAIN + ["page_no"], values, order=["fetched_at", "page_id"])
-    terminal = ((F.col("status") != "ok")
-                | ((F.col("platform") == "shopee") & (F.col("resource") == "item_list") & ~F.col("has_next_page"))
-                | ((F.col("platform") == "shopee") & (F.col("resource") == "orders") & ~F.col("more")))
+    terminal = (F.col("status") != "ok") | F.coalesce(~F.col("has_more"), F.lit(False))
     return rep.withColumn("terminal", terminal)
 
 
@@ -73,7 +74,7 @@ def truncate_page_chain(pages: DataFrame) -> DataFrame:
 
 
 def next_offset_column():
-    return F.when((F.col("status") == "ok") & F.col("has_next_page"),
+    return F.when((F.col("status") == "ok") & F.col("has_more"),
                   F.coalesce(F.col("next_offset_value"), F.col("offset") + F.lit(SHOPEE_PAGE_SIZE)))
 
 
@@ -119,9 +120,9 @@ def follow_cursor_chain(pages: DataFrame) -> DataFrame:
     return rep.groupBy("load_id").applyInPandas(_walk_chain, schema)
 
 
-def _first_pages(pages: DataFrame, platform: str) -> DataFrame:
-    scoped = pages.where((F.col("platform") == platform) & (F.col("resource") == "products")
-                         & (F.col("page_no") == 1))
+def _first_pages(pages: DataFrame, paging: str) -> DataFrame:
+    scanned = reduce(lambda a, b: a | b, [(F.col("platform") == p) & (F.col("resource") == PLATFORMS[p].scanned) for p in having(paging=paging)])
+    scoped = pages.where(scanned & (F.col("page_no") == 1))
     st = with_page_status(scoped).withColumn("store_param", F.col("params").getItem("storeId"))
     rep = latest_per_key(st, ["load_id"], ["account", "status", "stated_total", "store_param"],
                          order=["fetched_at", "page_id"])
@@ -130,7 +131,7 @@ def _first_pages(pages: DataFrame, platform: str) -> DataFrame:
 
 def plan_offset_pages(pages: DataFrame) -> DataFrame:
     """Every offset request a Lazada scan needs, planned from its first page's total."""
-    first = _first_pages(pages, "lazada")
+    first = _first_pages(pages, "offset")
     offsets = F.sequence(F.lit(0), F.greatest(F.col("total") - 1, F.lit(0)), F.lit(OFFSET_PAGE_SIZE))
     return first.select("load_id", "account", F.explode(offsets).alias("offset"),
                         F.lit(OFFSET_PAGE_SIZE).cast("bigint").alias("limit"), "total")
@@ -138,7 +139,7 @@ def plan_offset_pages(pages: DataFrame) -> DataFrame:
 
 def plan_numbered_pages(pages: DataFrame) -> DataFrame:
     """Every page-number request a Redmart scan needs; the total is a product count."""
-    first = _first_pages(pages, "redmart")
+    first = _first_pages(pages, "number")
     last = F.greatest(F.ceil(F.col("total") / F.lit(NUMBERED_PAGE_SIZE)), F.lit(1)).cast("bigint")
     return first.select("load_id", "account", "store_param", F.explode(F.sequence(F.lit(1).cast("bigint"), last))
                         .alias("page"), F.lit(NUMBERED_PAGE_SIZE).cast("bigint").alias("page_size"), "total")
@@ -168,9 +169,6 @@ def page_totals(pages: DataFrame) -> DataFrame:
     ).select("load_id", "platform", "account", "resource", "pages", "ok_pages", "items_fetched", "server_total")
 
 
-PRODUCT_SCAN_RESOURCE = {"shopee": "item_list", "lazada": "products", "redmart": "products"}
-
-
 def resume_stopped_scans(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """Where each product scan of a stopped run should resume paging.
 
@@ -179,8 +177,7 @@ def resume_stopped_scans(pages: DataFrame, runs: DataFrame) -> DataFrame:
     """
     stopped = runs.where((F.col("status") == "STARTED") & (F.col("job_name") != "order_scan")).select(
         "load_id", F.col("account").alias("run_account"), F.col("platform").alias("run_platform")).distinct()
-    stopped = stopped.withColumn("resource", F.when(F.col("run_platform") == "shopee", F.lit("item_list"))
-                                 .otherwise(F.lit("products")))
+    stopped = stopped.withColumn("resource", F.expr(by_platform(lambda p: f"'{p.scanned}'", "run_platform")))
     scoped = pages.join(stopped.select("load_id", "resource"), CHAIN, "left_semi")
     chain = truncated_chains(scoped).withColumn("next_offset", next_offset_column())
     w = Window.partitionBy(*CHAIN).orderBy("page_no")
@@ -195,13 +192,13 @@ def resume_stopped_scans(pages: DataFrame, runs: DataFrame) -> DataFrame:
         "load_id", F.col("run_account").alias("account"), F.col("run_platform").alias("platform"), "resource",
         F.coalesce("done_pages", F.lit(0)).alias("done_pages"), "first_total", "_next")
     last_next = F.col("_next")
-    is_shopee = F.col("platform") == "shopee"
+    by_cursor, by_offset, by_number = (F.col("platform").isin(*having(paging=kind)) for kind in ("cursor", "offset", "number"))
     done_items = F.col("done_pages") * F.lit(OFFSET_PAGE_SIZE)
-    complete = F.when(is_shopee, (F.col("done_pages") > 0) & last_next.isNull()).otherwise(
+    complete = F.when(by_cursor, (F.col("done_pages") > 0) & last_next.isNull()).otherwise(
         F.coalesce(done_items >= F.col("first_total"), F.lit(False)))
-    resume_offset = F.when(is_shopee, F.when(F.col("done_pages") == 0, F.lit(0).cast("bigint")).otherwise(last_next)) \
-        .when(F.col("platform") == "lazada", done_items)
-    resume_page = F.when(F.col("platform") == "redmart", F.col("done_pages") + 1)
+    resume_offset = F.when(by_cursor, F.when(F.col("done_pages") == 0, F.lit(0).cast("bigint")).otherwise(last_next)) \
+        .when(by_offset, done_items)
+    resume_page = F.when(by_number, F.col("done_pages") + 1)
     return scans.where(~complete).select(
         "load_id", "account", "platform", "resource", F.col("done_pages").cast("bigint").alias("done_pages"),
         resume_offset.cast("bigint").alias("resume_offset"), resume_page.cast("bigint").alias("resume_page"))

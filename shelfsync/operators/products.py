@@ -14,21 +14,26 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfsync.functions import json as J
-from shelfsync.operators.pages import PRODUCT_RESOURCES, payload_elements, with_page_status
-from shelfsync.schemas import LINEAGE_COLUMNS, PLATFORMS, PRODUCT_COLUMNS
+from shelfsync.operators.pages import payload_elements, with_page_status
+from shelfsync.platforms import ELEMENT, PLATFORMS, by_platform
+from shelfsync.schemas import LINEAGE_COLUMNS, PRODUCT_COLUMNS, PRODUCT_TYPES
 
-E = "element"
 NORMALIZED_COLUMNS = PRODUCT_COLUMNS + LINEAGE_COLUMNS
 
 
 def product_pages(pages: DataFrame, platforms=PLATFORMS) -> DataFrame:
     """Landed product pages (Shopee item details, Lazada and Redmart products) of ``platforms``."""
     cond = reduce(lambda a, b: a | b, [
-        (F.col("platform") == p) & (F.col("resource") == PRODUCT_RESOURCES[p]) for p in platforms])
+        (F.col("platform") == p) & (F.col("resource") == PLATFORMS[p].products) for p in platforms])
     return pages.where(cond)
 
 
+def other_pages(pages: DataFrame, platforms=PLATFORMS) -> DataFrame:
+    """The pages of ``platforms`` that hold no products, such as id lists."""
+    return pages.where(reduce(lambda a, b: a | b, [
+        (F.col("platform") == p) & (F.col("resource") != PLATFORMS[p].products) for p in platforms]))
+
+
 def product_elements(pages: DataFrame, platforms=PLATFORMS) -> DataFrame:
     """One row per payload element of each ok product page (copies of a page not yet removed)."""
     return payload_elements(with_page_status(product_pages(pages, platforms)))
@@ -38,69 +43,10 @@ def unnest_products(pages: DataFrame) -> DataFrame:
     """Each raw product element as JSON text with its page lineage, one row per (page_id, pos)."""
     df = product_elements(pages).select(
         "page_id", "load_id", "platform", "account", "fetched_at", "page_no",
-        F.col("pos").cast("int").alias("pos"), F.expr(f"to_json({E})").alias("product"))
+        F.col("pos").cast("int").alias("pos"), F.expr(f"to_json({ELEMENT})").alias("product"))
     return df.dropDuplicates(["page_id", "pos"])
 
 
-def _id_columns() -> tuple[Column, Column]:
-    item_id = F.expr(J.integer(E, "$.item_id"))
-    platform_id = F.coalesce(item_id.cast("string"), F.expr(J.text(E, "$.item_id")))
-    return platform_id, item_id
-
-
-def _none(kind: str) -> Column:
-    return F.lit(None).cast(kind)
-
-
-def _shopee() -> dict[str, Column]:
-    platform_id, item_id = _id_columns()
-    gtin, sku = J.text(E, "$.gtin_code"), J.text(E, "$.item_sku")
-    seller_stock = J.null_safe_size(J.list_only(E, "$.stock_info_v2.seller_stock"))
-    stock = (f"CASE WHEN {seller_stock} > 0 THEN {J.integer(E, '$.stock_info_v2.seller_stock[0].stock')} "
-             f"ELSE {J.integer(E, '$.stock_info_v2.total_available_stock')} END")
-    return {
-        "platform_id": platform_id,
-        "product_name": F.expr(J.text(E, "$.item_name")),
-        "barcode": F.expr(f"CASE WHEN {gtin} IS NULL OR {gtin} IN ('', '00') THEN {sku} ELSE {gtin} END"),
-        "image_url": F.expr(J.text(E, "$.image.image_url_list[0]")),
-        "stock": F.expr(stock),
-        "item_id": item_id,
-        "rpc": _none("string"),
-    }
-
-
-def _lazada() -> dict[str, Column]:
-    platform_id, item_id = _id_columns()
-    images = f"try_variant_get({E}, '$.skus[0].Images', 'array<string>')"
-    return {
-        "platform_id": platform_id,
-        "product_name": F.expr(J.text(E, "$.attributes.name")),
-        "barcode": F.expr(J.text(E, "$.skus[0].SellerSku")),
-        "image_url": F.expr(f"get(filter({images}, x -> x IS NOT NULL AND x <> ''), 0)"),
-        "stock": F.expr(J.integer(E, "$.skus[0].quantity")),
-        "item_id": item_id,
-        "rpc": _none("string"),
-    }
-
-
-def _redmart() -> dict[str, Column]:
-    rpc = F.expr(J.text(E, "$.rpc"))
-    return {
-        "platform_id": rpc,
-        "product_name": F.expr(J.text(E, "$.title")),
-        "barcode": F.expr(J.text(E, "$.barcodes[0]")),
-        "image_url": _none("string"),
-        "stock": _none("bigint"),
-        "item_id": _none("bigint"),
-        "rpc": rpc,
-    }
-
-
-NORMALIZERS = {"shopee": _shopee, "lazada": _lazada, "redmart": _redmart}
-TYPES = {"platform_id": "string", "product_name": "string", "barcode": "string", "image_url": "string",
-         "stock": "bigint", "item_id": "bigint", "rpc": "string"}
-
-
 def normalized_rows(pages: DataFrame, platforms=PLATFORMS, missing_id: str | None = None,
                     extra: dict[str, Column] | None = None) -> DataFrame:
     """Unified rows of ``platforms``, one per payload element; copies of a page not yet removed.
@@ -111,17 +57,9 @@ def normalized_rows(pages: DataFrame, platforms=PLATFORMS, missing_id: str | Non
     products by that text, as a loader that stringifies a missing id would. ``extra`` adds
     columns taken from the raw element.
     """
-    rules = {p: NORMALIZERS[p]() for p in platforms}
-    columns = []
-    for name in PRODUCT_COLUMNS:
-        if name == "store_id":
-            columns.append(F.col("platform").alias("store_id"))
-            continue
-        expr = None
-        for p in platforms:
-            value = rules[p][name]
-            expr = F.when(F.col("platform") == p, value) if expr is None else expr.when(F.col("platform") == p, value)
-        columns.append(expr.cast(TYPES[name]).alias(name))
+    columns = [F.col("platform").alias(name) if name == "store_id" else
+               F.expr(by_platform(lambda p: p.fields.get(name, "NULL"), names=platforms)).cast(PRODUCT_TYPES[name]).alias(name)
+               for name in PRODUCT_COLUMNS]
     if missing_id is not None:
         columns[0] = F.coalesce(columns[0], F.lit(missing_id)).alias("platform_id")
     return product_elements(pages, platforms).select(
@@ -170,10 +108,7 @@ OBSERVATION_ORDER = ["fetched_at", "page_no", "pos", "page_id"]
 
 def barcode_source_breakdown(pages: DataFrame) -> DataFrame:
     """Per platform and origin of the barcode: products by their last observation, and those with a blank barcode."""
-    gtin = J.text(E, "$.gtin_code")
-    source = F.expr(f"CASE platform WHEN 'lazada' THEN 'seller_sku' WHEN 'redmart' THEN 'barcodes' "
-                    f"ELSE CASE WHEN {gtin} IS NULL OR {gtin} IN ('', '00') THEN 'sku' ELSE 'gtin' END END")
-    rows = normalized_rows(pages, extra={"source": source}).where(F.col("platform_id").isNotNull())
+    rows = normalized_rows(pages, extra={"source": F.expr(by_platform(lambda p: p.barcode_source))}).where(F.col("platform_id").isNotNull())
     last = rows.groupBy("platform_id", "store_id").agg(F.max_by(F.struct("source", "barcode"), F.struct(*OBSERVATION_ORDER)).alias("last"))
     return last.groupBy("store_id", F.col("last.source").alias("source")).agg(
         F.count(F.lit(1)).alias("products"), F.count_if(F.coalesce("last.barcode", F.lit("")) == "").alias("blank_barcodes"))
@@ -185,10 +120,7 @@ def price_history(tables: dict[str, DataFrame]) -> DataFrame:
     A product's observations are ordered by fetch time wherever and whenever they landed. A price
     may be quoted and compares as a number; currencies are kept as they are (Lazada states none).
     """
-    price = F.expr(f"CASE platform WHEN 'shopee' THEN {J.text(E, '$.price_info[0].current_price')} "
-                   f"WHEN 'lazada' THEN {J.text(E, '$.skus[0].price')} ELSE {J.text(E, '$.price.value')} END")
-    currency = F.expr(f"CASE platform WHEN 'shopee' THEN {J.text(E, '$.price_info[0].currency')} "
-                      f"WHEN 'redmart' THEN {J.text(E, '$.price.currency')} END")
+    price, currency = F.expr(by_platform(lambda p: p.price)), F.expr(by_platform(lambda p: p.currency))
     number = F.when(F.trim("price").rlike(r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"), F.trim("price").try_cast("double"))
     seen = None
     for source, pages in tables.items():

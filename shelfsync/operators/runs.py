@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfsync.functions import json as J
 from shelfsync.functions.time import seconds_between
-from shelfsync.operators.pages import PAYLOAD_PATHS, PRODUCT_RESOURCES, V, distinct_pages, with_page_status
+from shelfsync.operators.pages import distinct_pages, with_page_status
+from shelfsync.platforms import by_page_kind, elements
 
 LOAD_SUMMARY_COLUMNS = ["load_id", "platform", "account", "status", "table_name", "pages", "pages_failed",
                         "rows_loaded", "rows_rejected"]
@@ -15,13 +16,9 @@ LOAD_SUMMARY_COLUMNS = ["load_id", "platform", "account", "status", "table_name"
 
 def page_counts(pages: DataFrame) -> DataFrame:
     """Each landed page's load and status, and how many products with and without an id it holds."""
-    id_field = {"redmart": "rpc"}
-
     def count(test: str) -> Column:
-        branches = " ".join(
-            f"WHEN platform = '{p}' AND resource = '{r}' THEN size(filter({(J.list_only if p == 'shopee' else J.as_list)(V, PAYLOAD_PATHS[p, r])}, "
-            f"x -> {J.text('x', '$.' + id_field.get(p, 'item_id'))} {test}))" for p, r in PRODUCT_RESOURCES.items())
-        return F.expr(f"CASE WHEN status <> 'ok' THEN 0 {branches} ELSE 0 END")
+        sizes = by_page_kind(lambda p, r: f"size(filter({elements(p, r)}, x -> {J.text('x', p.product_id)} {test}))" if r is p.resources[p.products] else None, "0")
+        return F.expr(f"CASE WHEN status <> 'ok' THEN 0 ELSE {sizes} END")
 
     return with_page_status(pages).select("page_id", "load_id", "status", count("IS NOT NULL").alias("n_loaded"), count("IS NULL").alias("n_rejected"))
 

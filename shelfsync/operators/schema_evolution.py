@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from shelfsync.operators.products import normalized_rows
-from shelfsync.schemas import PLATFORMS, PRODUCT_COLUMNS, PRODUCT_TYPES
+from shelfsync.platforms import PLATFORMS
+from shelfsync.schemas import PRODUCT_COLUMNS, PRODUCT_TYPES
 
-NATIVE_COLUMNS = {
-    "shopee": ["platform_id", "product_name", "barcode", "image_url", "stock", "store_id", "item_id"],
-    "lazada": ["platform_id", "product_name", "barcode", "image_url", "stock", "store_id", "item_id"],
-    "redmart": ["platform_id", "product_name", "barcode", "store_id", "rpc"],
-}
+def native_columns(platform: str) -> list[str]:
+    """The product columns that a platform has."""
+    return [c for c in PRODUCT_COLUMNS if c == "store_id" or c in PLATFORMS[platform].fields]
 
 
 class SchemaConflict(ValueError):
@@ -52,7 +51,7 @@ def evolve(frames: list[DataFrame], table_types: dict[str, str]) -> tuple[DataFr
 
 def native_rows(rows: DataFrame, platform: str) -> DataFrame:
     """One platform's unified rows with only the columns that it has, then page_id and pos."""
-    return rows.where(F.col("store_id") == platform).select(*NATIVE_COLUMNS[platform], "page_id", "pos")
+    return rows.where(F.col("store_id") == platform).select(*native_columns(platform), "page_id", "pos")
 
 
 def product_rows(pages: DataFrame) -> DataFrame:
@@ -61,7 +60,7 @@ def product_rows(pages: DataFrame) -> DataFrame:
 
 
 def evolve_schema(pages: DataFrame) -> DataFrame:
-    """The three platforms' native rows in one schema: the eight product columns, then page_id and pos."""
+    """The platforms' native rows in one schema: the eight product columns, then page_id and pos."""
     rows = product_rows(pages)
     out, _ = evolve([native_rows(rows, p) for p in PLATFORMS], {c: PRODUCT_TYPES[c] for c in PRODUCT_COLUMNS})
     return out.select(*PRODUCT_COLUMNS, "page_id", "pos")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.functions.signing import canonical_text, drop_empty, hmac_sha256_hex, merge_params, query_params
+from shelfsync.platforms import having
 
 SIGN_COLUMNS = ["request_id", "path", "timestamp", "sign", "signed_params"]
 PARTNER_PREFIXES = ("/api/v2/public/", "/api/v2/auth/")
@@ -32,7 +33,7 @@ def _request_params():
 
 def sign_lazada_requests(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Lazada-style signatures for pending Lazada and Redmart requests."""
-    req = requests.where(F.col("platform").isin("lazada", "redmart")).join(
+    req = requests.where(F.col("platform").isin(*having(signing="parameters"))).join(
         accounts.select("account", "app_key", "app_secret"), "account", "left")
     rest = F.instr(F.col("url"), "/rest")
     path = F.when(rest > 0, F.substring_index(F.expr("substr(url, instr(url, '/rest') + 5)"), "?", 1)) \
@@ -50,7 +51,7 @@ def sign_lazada_requests(requests: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def sign_shopee_requests(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Shopee signatures for pending Shopee requests, partner-level or shop-level."""
-    req = requests.where(F.col("platform") == "shopee").join(
+    req = requests.where(F.col("platform").isin(*having(signing="shop"))).join(
         accounts.select("account", "partner_id", "shop_id", "app_secret"), "account", "left")
     path = F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
     df = req.withColumn("path", path).withColumn("timestamp", F.unix_seconds(F.col("sign_at")))

@@ -8,13 +8,13 @@ Parameterised variants are the operator functions themselves.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.operators import (catalog, checks, health, history, matching, merge, orders, pages, paging,
                                  products, runs, scans, schema_evolution, signing)
-from shelfsync.schemas import PLATFORMS, PRODUCT_COLUMNS
+from shelfsync.platforms import PLATFORMS
+from shelfsync.schemas import PRODUCT_COLUMNS
 from shelfsync.session import new_work_dir, ship_package
 from shelfsync.sinks import parquet as sink
 from shelfsync.sources.tables import read_pages, read_table
@@ -56,15 +56,13 @@ def classify_coded_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Split the distinct pages once: failed pages to a quarantine table, ok pages passed on unchanged."""
+    """Write the distinct pages once, in two parts: failed ones in quarantine, ok ones to pass on unchanged."""
     out = new_work_dir(spark, "quarantine_bad_pages")
     landed = _pages(spark, root)
-    classified = pages.classified_with_body(landed).persist(StorageLevel.MEMORY_AND_DISK)
-    good, bad = pages.split_classified(classified, landed.columns)
-    bad.write.parquet(f"{out}/quarantine")
-    good.write.parquet(f"{out}/good_pages")
-    classified.unpersist()
-    return spark.read.schema(bad.schema).parquet(f"{out}/quarantine")
+    classified = pages.classified_with_body(landed).withColumn("quarantined", F.col("status") != "ok")
+    classified.write.partitionBy("quarantined").parquet(f"{out}/pages")
+    written = spark.read.schema(classified.schema).parquet(f"{out}/pages").where("quarantined")
+    return pages.split_classified(written, landed.columns)[1]
 
 
 def barcode_source_breakdown(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +94,7 @@ def evolve_schema(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "evolve_schema")
     schema_evolution.product_rows(_pages(spark, root)).write.parquet(f"{out}/rows")
     rows = spark.read.parquet(f"{out}/rows")
-    shared = [c for c in PRODUCT_COLUMNS if all(c in own for own in schema_evolution.NATIVE_COLUMNS.values())]
+    shared = [c for c in PRODUCT_COLUMNS if all(c in schema_evolution.native_columns(p) for p in PLATFORMS)]
     sink.replace_table(spark, f"{out}/products", rows.select(*shared, "page_id", "pos").limit(0), ["store_id"])
     for platform in PLATFORMS:
         sink.replace_partitions(spark, f"{out}/products", schema_evolution.native_rows(rows, platform))

@@ -55,6 +55,3 @@ PRODUCT_TYPES = {
     "platform_id": "string", "product_name": "string", "barcode": "string", "image_url": "string",
     "stock": "bigint", "store_id": "string", "item_id": "bigint", "rpc": "string",
 }
-
-PLATFORMS = ["shopee", "lazada", "redmart"]
-PLATFORM_TITLES = {"shopee": "Shopee", "lazada": "Lazada", "redmart": "Redmart"}

@@ -10,7 +10,8 @@ from shelfsync.operators import checks, orders, pages as page_ops, runs as run_o
 from shelfsync.operators.pages import with_page_status
 from shelfsync.operators.products import OBSERVATION_ORDER, normalized_rows, observations, product_pages
 from shelfsync.plans import sync as sync_plan
-from shelfsync.schemas import API_PAGES, CATALOG_KEY, PLATFORMS
+from shelfsync.platforms import PLATFORMS
+from shelfsync.schemas import API_PAGES, CATALOG_KEY
 from shelfsync.session import new_work_dir
 from shelfsync.sinks import parquet as sink
 from shelfsync.sources.tables import is_folder, read_table
