@@ -17,7 +17,7 @@ LANES = 64
 BLOCK = 65_536
 _LOW = np.uint64(1 << 31)
 #: Blocks that are coded at once.
-_GROUP = 32
+_GROUP = 16
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ def encode(values: np.ndarray, table: FrequencyTable) -> list[bytes]:
     frequency, start = table.frequencies.astype(np.uint64), table.starts
     out = []
     for first in range(0, len(values), _GROUP * BLOCK):
-        slot = np.searchsorted(table.symbols, values[first:first + _GROUP * BLOCK])
+        slot = np.searchsorted(table.symbols, values[first:first + _GROUP * BLOCK]).astype(np.int32)
         part = np.pad(slot, (0, -len(slot) % BLOCK)).reshape(-1, BLOCK // LANES, LANES)
         steps = np.ascontiguousarray(part.transpose(1, 0, 2)).reshape(BLOCK // LANES, -1)
         lanes = steps.shape[1]

@@ -153,10 +153,10 @@ def shard_bytes(doc_ids: np.ndarray, counts: np.ndarray, tokens: np.ndarray) ->
     blocks = rans.encode(tokens, table)
     sizes = np.array([len(b) for b in blocks], np.int64)
     offsets = (len(MAGIC) + np.cumsum(sizes) - sizes).astype(np.uint64)
-    body = MAGIC + b"".join(blocks)
+    end = len(MAGIC) + int(sizes.sum())
     index = [doc_ids.astype(np.int64), counts.astype(np.int64), table.symbols, table.frequencies, offsets,
              np.array([rans.checksum(b) for b in blocks], np.uint32)]
-    return b"".join([body, *(x.tobytes() for x in index), struct.pack("<5Q", len(doc_ids), len(tokens), len(table.symbols), len(blocks), len(body))])
+    return b"".join([MAGIC, *blocks, *(x.tobytes() for x in index), struct.pack("<5Q", len(doc_ids), len(tokens), len(table.symbols), len(blocks), end)])
 
 
 class Shard:
@@ -194,36 +194,50 @@ class Shard:
         return rans.decode(blocks, self.table, first + count - a * rans.BLOCK)[first - a * rans.BLOCK:]
 
 
-def write_token_shards(spark: SparkSession, documents: DataFrame, tokenizer_file: str, folder: str, end_id: int = 2) -> DataFrame:
+def write_token_shards(spark: SparkSession, documents: DataFrame, tokenizer_file: str, folder: str, end_id: int = 2,
+                       shard_tokens: int = 1 << 24) -> DataFrame:
     """Encode every text, end it with ``end_id`` and write the ids as shards in ascending doc_id order.
 
     Returns the shards in order: shard, path, documents, tokens and start (tokens before it).
-    There are as many shards as the input has partitions, or fewer. A null text is an empty one;
-    repeated doc_ids are ordered by text; rows without a doc_id are left out. ``tokenizer_file``
-    must be readable on every executor.
+    A shard ends with the slice of texts that brings it to ``shard_tokens``, so a task holds no more
+    than that, whatever the size of its partition. A null text is an empty one; repeated doc_ids are
+    ordered by text; rows without a doc_id are left out. ``tokenizer_file`` must be readable on every
+    executor.
     """
     ship_package(spark)
     docs = keyed_texts(documents)
-    shards = max(1, docs.rdd.getNumPartitions())
+    partitions = max(1, docs.rdd.getNumPartitions())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, counts, tokens = [], [], []
+        ids, counts, tokens = [], [], np.zeros(0, np.uint32)
+        shard = TaskContext.get().partitionId() << 32
+
+        def finished() -> pa.RecordBatch:
+            path = fresh_name(folder, f"shard-{shard >> 32:06d}-{shard & 0xFFFFFFFF:04d}", ".tok")
+            row = pa.record_batch([[shard], [path], [sum(map(len, ids))], [len(tokens)]], names=["shard", "path", "documents", "tokens"])
+            write_file(path, shard_bytes(np.concatenate(ids), np.concatenate(counts), tokens))
+            ids.clear()
+            counts.clear()
+            tokens.resize(0, refcheck=False)
+            flat_text.give_back_memory()
+            return row
+
         for batch in batches:
             for part in flat_text.slices(batch, limit=1_500_000):
                 found, count = shared_encoder(tokenizer_file).encode(part.column(1))
                 ids.append(part.column(0).to_numpy())
                 counts.append(count + 1)
-                tokens.append(np.insert(found, np.cumsum(count), end_id).astype(np.uint32))
+                # Growing in place, the ids are never held twice.
+                at = len(tokens)
+                tokens.resize(at + len(found) + len(count), refcheck=False)
+                tokens[at:] = np.insert(found, np.cumsum(count), end_id)
+                if len(tokens) >= shard_tokens:
+                    yield finished()
+                    shard += 1
         if ids:
-            shard = TaskContext.get().partitionId()
-            path = fresh_name(folder, f"shard-{shard:06d}", ".tok")
-            joined = np.concatenate(tokens)
-            tokens.clear()
-            write_file(path, shard_bytes(np.concatenate(ids), np.concatenate(counts), joined))
-            flat_text.give_back_memory()
-            yield pa.record_batch([[shard], [path], [sum(map(len, ids))], [len(joined)]], names=["shard", "path", "documents", "tokens"])
+            yield finished()
 
-    written = (docs.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
+    written = (docs.repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id", "text")
                .mapInArrow(run, "shard long, path string, documents long, tokens long"))
     # One row per file; the running total over them is the only thing that needs their order.
     before = F.coalesce(F.sum("tokens").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

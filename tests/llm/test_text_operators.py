@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfsync.llm import boosted_trees, rans, token_shards
 from shelfsync.llm.decontamination import clean_documents, contaminated_passages
@@ -17,6 +18,7 @@ from shelfsync.llm.near_duplicates import near_duplicates, without_near_duplicat
 from shelfsync.llm.quality_classifier import accepted_documents, quality_scores
 from shelfsync.llm.quality_rules import quality_verdicts
 from shelfsync.llm.toxicity import fit_words, toxicity_scores, word_sets
+from shelfsync.session import new_work_dir
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, label string, size long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -122,6 +124,16 @@ def test_token_shards_hold_the_tokenizer_s_ids(spark):
         at += len(ids)
 
 
+def test_tasks_write_several_shards_in_order(spark):
+    docs = documents(spark, {k: prose(k, 50) for k in range(40)}).repartition(2)
+    whole = token_shards.token_digests(spark, docs, tokenizer_file())
+    shards = token_shards.write_token_shards(spark, docs.union(documents(spark, {50: "word " * 400_000, 51: prose(1)})), tokenizer_file(),
+                                             f"{new_work_dir(spark, 'shards')}/out", shard_tokens=1000)
+    assert shards.count() > shards.select(F.shiftright("shard", 32)).distinct().count()
+    parts = token_shards.read_token_shards(spark, shards).drop("ids").where("doc_id < 50")
+    assert sorted(map(tuple, parts.collect())) == sorted(map(tuple, whole.collect()))
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rows = [(k, prose(k, 60, "abcdefgh" if k % 2 else "klmnopqr"), "aa" if k % 2 else "kk", "s", "x", 1) for k in range(300)]
     rows += [(1000, None, "aa", "s", "x", 1), (1001, "12 34 !", "kk", "s", "x", 1), (1002, prose(3, 60, "abcdefgh"), None, "s", "x", 1)]
