@@ -1,16 +1,17 @@
 """Language of a text, by interpolated Kneser-Ney character models.
 
 Every language has a character n-gram model over its words, each padded with a space on both
-sides. N-grams are hashed to 64-bit keys, without collisions, in sorted arrays, with the log
-probabilities beside them, so a text is scored by binary searches over whole arrays. The language
-with the lowest cross-entropy per character wins; the score says how clearly, and texts that fit
-no language as its own texts do are rejected.
+sides. N-grams are packed into 64-bit keys, without collisions. All that occur are kept, with their
+log probabilities, in sorted blocks of shared files; a text is scored by binary searches in the blocks
+that its own n-grams fall into. The language with the lowest cross-entropy per character wins; the
+score says how clearly, and texts that fit no language as its own texts do are rejected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from shelfsync.llm import flat_text
 from shelfsync.llm.components import stored
 from shelfsync.llm.labelled import fold
+from shelfsync.llm.shared_files import fresh_name, located, open_file
 from shelfsync.session import new_work_dir, ship_package
 
 #: Code points take 21 bits, so three of them and an order fit an exact 64-bit key.
@@ -27,6 +29,10 @@ ORDER = 3
 UNKNOWN = "und"
 #: Larger slices than usual, as each slice handles a word once.
 SLICE_BYTES = 2_000_000
+#: Keys in a block of a shared file; a worker holds the 400 blocks used last, 64 MB at most.
+BLOCK_KEYS = 10_000
+#: Characters that share what the shortest order leaves to unseen ones.
+ALPHABET = 1 << 16
 
 
 def characters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -88,14 +94,113 @@ def gram_counts(spark: SparkSession, spoken: DataFrame) -> DataFrame:
     return spoken.select("lang", "text").mapInArrow(run, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
+def smoothed(spark: SparkSession, counts: DataFrame, work: str) -> tuple[DataFrame, dict[str, float]]:
+    """The interpolated models of all trigrams (lang, gram, n): their entries, and each language's floor.
+
+    The longest order uses counts, shorter ones the number of different characters that an n-gram
+    follows. Each order's discount is n1 / (n1 + 2 n2), from its n-grams seen once and twice. An entry
+    (lang, part, key, value) is the log probability of an n-gram of ``part + 1`` characters or, from part
+    ORDER on, what a context of ``part - ORDER + 1`` characters leaves to the shorter order. The floor is
+    the log probability of a character that the language never showed.
+    """
+    orders = [counts]
+    for length in range(ORDER - 1, 0, -1):
+        shorter = orders[0].groupBy("lang", F.expr(f"gram & {(1 << 21 * length) - 1}L").alias("gram")).agg(F.count("*").alias("n"))
+        orders.insert(0, stored(spark, shorter, f"{work}/continuations-{length}"))
+    entries, floors, below = [], {}, None
+    once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+    discount = F.least(F.lit(0.95), F.greatest(F.lit(0.1), once / F.greatest(F.lit(1), once + 2 * twice)))
+    for k, own in enumerate(orders):
+        discounts = stored(spark, own.groupBy("lang").agg(discount.alias("discount"), F.sum("n").alias("total"), F.count("*").alias("kinds")), f"{work}/discounts-{k}")
+        if k:
+            context = F.shiftright("gram", 21)
+            totals = own.groupBy("lang", context.alias("context")).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+            left = (totals.join(F.broadcast(discounts.select("lang", "discount")), "lang")
+                    .select("lang", "context", "total", "discount", (F.col("discount") * F.col("kinds") / F.col("total")).alias("left")))
+            left = stored(spark, left, f"{work}/contexts-{k}")
+            entries.append(left.select("lang", F.lit(ORDER + k - 1).alias("part"), F.col("context").alias("key"), F.ln("left").alias("value")))
+            known = own.withColumn("context", context).join(left, ["lang", "context"])
+            known = known.withColumn("suffix", F.expr(f"gram & {(1 << 21 * k) - 1}L")).join(below, ["lang", "suffix"])
+        else:
+            floors = {r.lang: float(np.log(r.discount * r.kinds / r.total / ALPHABET)) for r in discounts.collect()}
+            known = own.join(F.broadcast(discounts), "lang").withColumn("left", F.col("discount") * F.col("kinds") / F.col("total")).withColumn("below", F.lit(1 / ALPHABET))
+        known = known.select("lang", "gram", ((F.col("n") - F.col("discount")) / F.col("total") + F.col("left") * F.col("below")).alias("p"))
+        known = stored(spark, known, f"{work}/probabilities-{k}")
+        entries.append(known.select("lang", F.lit(k).alias("part"), F.col("gram").alias("key"), F.ln("p").alias("value")))
+        below = known.select("lang", F.col("gram").alias("suffix"), F.col("p").alias("below"))
+    return reduce(DataFrame.unionByName, entries), floors
+
+
+@lru_cache(maxsize=400)
+def block(path: str, offset: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending keys of a block and their values."""
+    with open_file(path) as file:
+        file.seek(offset)
+        raw = file.read(16 * size)
+    return np.frombuffer(raw, np.uint64, size), np.frombuffer(raw, np.float64, size, 8 * size)
+
+
+@dataclass
+class SortedTable:
+    """Keys with values in blocks of shared files: each block's first key, in ascending order, and its place."""
+
+    first: np.ndarray
+    places: list[tuple[str, int, int]]
+
+    def looked_up(self, wanted: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
+        """The value of each wanted key; ``otherwise`` where there is none."""
+        out = np.array(np.broadcast_to(otherwise, wanted.shape), np.float64)
+        within = np.searchsorted(self.first, wanted, "right") - 1
+        order = np.argsort(within, kind="stable")
+        used, starts = np.unique(within[order], return_index=True)
+        for k, a, b in zip(used.tolist(), starts.tolist(), [*starts[1:].tolist(), len(order)]):
+            if k >= 0:
+                keys, values = block(*self.places[k])
+                own = order[a:b]
+                at = np.minimum(np.searchsorted(keys, wanted[own]), len(keys) - 1)
+                found = keys[at] == wanted[own]
+                out[own[found]] = values[at[found]]
+        return out
+
+
+def shared_tables(entries: DataFrame, folder: str) -> dict[tuple[str, int], SortedTable]:
+    """Write all entries (lang, part, key, value) in key ranges below ``folder``: a table per language and part.
+
+    Only the first key and the place of each block come back.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out, path = None, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if out is None:
+                path = fresh_name(folder, "entries", ".bin")
+                store, at = located(path)
+                out = store.open_output_stream(at, compression=None)
+            langs, parts = batch.column(0).to_pylist(), batch.column(1).to_numpy()
+            keys, values = batch.column(2).to_numpy().view(np.uint64), batch.column(3).to_numpy()
+            edges = [k for k in range(1, len(keys)) if k % BLOCK_KEYS == 0 or parts[k] != parts[k - 1] or langs[k] != langs[k - 1]]
+            rows = []
+            for a, b in zip([0, *edges], [*edges, len(keys)]):
+                rows.append((langs[a], int(parts[a]), int(keys[a]), path, out.tell(), b - a))
+                out.write(keys[a:b].tobytes() + values[a:b].tobytes())
+            yield pa.record_batch([pa.array(x) for x in zip(*rows)], names=["lang", "part", "first", "path", "offset", "size"])
+        if out is not None:
+            out.close()
+
+    ordered = entries.repartitionByRange("lang", "part", "key").sortWithinPartitions("lang", "part", "key")
+    found: dict[tuple[str, int], list] = {}
+    for r in ordered.mapInArrow(run, "lang string, part long, first long, path string, offset long, size long").collect():
+        found.setdefault((r.lang, r.part), []).append((r.first, (r.path, r.offset, r.size)))
+    return {k: SortedTable(np.array([x for x, _ in sorted(rows)], np.uint64), [x for _, x in sorted(rows)]) for k, rows in found.items()}
+
+
 @dataclass
 class CharacterModel:
     """Log probabilities of the known n-grams of each order, and what a context leaves to the shorter one."""
 
-    keys: list[np.ndarray]
-    logs: list[np.ndarray]
-    contexts: list[np.ndarray]
-    left: list[np.ndarray]
+    logs: list[SortedTable]
+    left: list[SortedTable]
     floor: float
 
     def log_probability(self, keys: np.ndarray) -> np.ndarray:
@@ -104,44 +209,17 @@ class CharacterModel:
         for k in range(ORDER):
             gram = keys & np.uint64((1 << 21 * (k + 1)) - 1)
             if k:
-                out = out + _looked_up(self.contexts[k], self.left[k], gram >> np.uint64(21), 0.0)
-            out = _looked_up(self.keys[k], self.logs[k], gram, out)
+                out = out + self.left[k - 1].looked_up(gram >> np.uint64(21), 0.0)
+            out = self.logs[k].looked_up(gram, out)
         return out
 
 
-def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, otherwise) -> np.ndarray:
-    if not len(keys):
-        return np.broadcast_to(otherwise, wanted.shape).astype(np.float64)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], otherwise)
-
-
-def kneser_ney(keys: np.ndarray, counts: np.ndarray, alphabet: int = 1 << 16) -> CharacterModel:
-    """The interpolated model of all trigrams with their counts.
-
-    The longest order uses counts, shorter ones the number of different characters that an n-gram
-    follows. Each order's discount is n1 / (n1 + 2 n2), from its n-grams seen once and twice.
-    """
-    order = np.argsort(keys)
-    found = [(keys[order], counts[order].astype(np.float64))]
-    for length in range(ORDER - 1, 0, -1):
-        shorter = found[0][0] & np.uint64((1 << 21 * length) - 1)
-        found.insert(0, tuple(x if k == 0 else x.astype(np.float64) for k, x in enumerate(np.unique(shorter, return_counts=True))))
-    model = CharacterModel([], [], [], [], float(-np.log(alphabet)))
-    for k, (own, times) in enumerate(found):
-        once, twice = np.count_nonzero(times == 1), np.count_nonzero(times == 2)
-        discount = min(0.95, max(0.1, once / max(1, once + 2 * twice)))
-        context, place = np.unique(own >> np.uint64(21), return_inverse=True)
-        total, kinds = np.bincount(place, times), np.bincount(place)
-        left = discount * kinds / total
-        below = np.exp(_looked_up(model.keys[-1], model.logs[-1], own & np.uint64((1 << 21 * k) - 1), model.floor)) if k else np.full(len(own), 1 / alphabet)
-        model.keys.append(own)
-        model.logs.append(np.log((times - discount) / total[place] + left[place] * below))
-        model.contexts.append(context)
-        model.left.append(np.log(left))
-        if not k:
-            model.floor = float(np.log(left[0] / alphabet))
-    return model
+def character_models(spark: SparkSession, counts: DataFrame, work: str) -> dict[str, CharacterModel]:
+    """The model of every language in the trigram counts (lang, gram, n), by name."""
+    entries, floors = smoothed(spark, counts, work)
+    tables = shared_tables(entries, f"{work}/tables")
+    return {name: CharacterModel([tables[name, k] for k in range(ORDER)], [tables[name, k] for k in range(ORDER, 2 * ORDER - 1)], floors[name])
+            for name in sorted(floors)}
 
 
 @dataclass
@@ -192,18 +270,14 @@ class LanguageIdentifier:
         return [self.names[k] if ok else UNKNOWN for k, ok in zip(best.tolist(), (written & ~far).tolist())], score
 
 
-def fit_languages(spark: SparkSession, spoken: DataFrame, most_grams: int = 2_000_000, calibration: int = 2_000) -> LanguageIdentifier:
-    """Learn from all texts (doc_id, text, lang) with a language.
+def fit_languages(spark: SparkSession, spoken: DataFrame, calibration: int = 2_000) -> LanguageIdentifier:
+    """Learn from all texts (doc_id, text, lang) with a language, and keep every n-gram.
 
-    Counts cover every text. The models together keep the ``most_grams`` most frequent trigrams,
-    which bounds what travels to the tasks. The usual cross-entropies come from ``calibration`` texts
-    with the smallest hashed ids.
+    The usual cross-entropies come from ``calibration`` texts with the smallest hashed ids.
     """
-    spoken = spoken.where("lang is not null and text is not null")
-    counts = stored(spark, gram_counts(spark, spoken), f"{new_work_dir(spark, 'language-id')}/grams")
-    kept = counts.orderBy(F.desc("n"), "lang", "gram").limit(most_grams).toPandas()
-    names = sorted(kept["lang"].unique())
-    models = [kneser_ney(own["gram"].to_numpy().view(np.uint64), own["n"].to_numpy()) for own in (kept[kept["lang"] == name] for name in names)]
+    spoken, work = spoken.where("lang is not null and text is not null"), new_work_dir(spark, "language-id")
+    found = character_models(spark, stored(spark, gram_counts(spark, spoken), f"{work}/grams"), work)
+    names, models = list(found), list(found.values())
     found = LanguageIdentifier(names, models, np.zeros(len(names)), np.ones(len(names)))
     if not names:
         return found

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfsync.llm import boosted_trees, rans, token_shards
 from shelfsync.llm.decontamination import clean_documents, contaminated_passages
 from shelfsync.llm.jobs import tokenizer_file
-from shelfsync.llm.language_id import document_languages
+from shelfsync.llm.language_id import character_models, document_languages
 from shelfsync.llm.near_duplicates import near_duplicates, without_near_duplicates
 from shelfsync.llm.quality_classifier import accepted_documents, quality_scores
 from shelfsync.llm.quality_rules import quality_verdicts
@@ -143,6 +143,37 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert [got[k].lang_pred for k in (1000, 1001, 1002)] == ["und", "und", "aa"] and all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_a_rare_language_stays_beside_millions_of_trigrams(spark):
+    """Every trigram of the rare language stands once, beside more than two million others of a language with many signs."""
+    signs = np.random.default_rng(0).integers(0x4E00, 0x9FA5, (36, 100_000))
+    rows = [(k, "".join(map(chr, line)), "aa", "s", "x", 1) for k, line in enumerate(signs.tolist())]
+    rare = [(k, "".join(chr(0xAC00 + (7 * k + i) % 150) for i in range(7)), "zz", "s", "x", 1) for k in range(1000, 1012)]
+    got = {r.doc_id: r.lang_pred for r in document_languages(spark, spark.createDataFrame(rows + rare, DOCUMENTS)).collect()}
+    assert all(got[r[0]] == "zz" for r in rare if zlib.crc32(str(r[0]).encode()) % 3 != 1)
+
+
+def test_character_models_match_the_formula(spark):
+    """Interpolated Kneser-Ney probabilities, recomputed from plain counts."""
+    words = [f" {w} " for w in prose(7, 300, "abcdef").split(" ")]
+    tri = Counter(w[k:k + 3] for w in words for k in range(len(w) - 2))
+    two = Counter(g[1:] for g in tri)
+    orders = [Counter(g[1:] for g in two), two, tri]
+    packed = lambda gram: sum(ord(c) << 21 * k for k, c in enumerate(reversed(gram)))
+
+    def probability(gram):
+        if not gram:
+            return 1 / 65536
+        counts = orders[len(gram) - 1]
+        once, twice = (sum(n == k for n in counts.values()) for k in (1, 2))
+        cut = min(0.95, max(0.1, once / max(1, once + 2 * twice)))
+        beside = [n for g, n in counts.items() if g[:-1] == gram[:-1]]
+        return (counts[gram] - cut + cut * len(beside) * probability(gram[1:])) / sum(beside)
+
+    counts = spark.createDataFrame([("aa", packed(g), n) for g, n in tri.items()], "lang string, gram long, n long")
+    model = character_models(spark, counts, new_work_dir(spark, "models"))["aa"]
+    assert np.allclose(model.log_probability(np.array([packed(g) for g in tri], np.uint64)), np.log([probability(g) for g in tri]))
+
+
 def test_boosted_trees_learn_a_rule_with_two_features():
     rows = np.random.default_rng(1).random((4000, 5))
     labels = ((rows[:, 1] > 0.5) ^ (rows[:, 3] > 0.3)).astype(float)
