@@ -4,7 +4,7 @@ Every language has a character n-gram model over its words, each padded with a s
 sides. N-grams are packed into 64-bit keys, without collisions. All that occur are kept, with their
 log probabilities, in sorted blocks of shared files; a text is scored by binary searches in the blocks
 that its own n-grams fall into. The language with the lowest cross-entropy per character wins; the
-score says how clearly, and texts that fit no language as its own texts do are rejected.
+score says how clearly, and is halved for texts that fit the language far worse than its own texts do.
 """
 
 from __future__ import annotations
@@ -224,13 +224,10 @@ def character_models(spark: SparkSession, counts: DataFrame, work: str) -> dict[
 
 @dataclass
 class LanguageIdentifier:
-    """``usual`` and ``spread``: mean and deviation of each language's cross-entropy over its own texts."""
+    """A model per language."""
 
     names: list[str]
     models: list[CharacterModel]
-    usual: np.ndarray
-    spread: np.ndarray
-    tolerance: float = 12.0
 
     def entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per text and language the cross-entropy in nats per character, and which texts have a letter."""
@@ -253,64 +250,46 @@ class LanguageIdentifier:
             out[:, k] = -over(np.where(spelled, np.diff(total(logs)[ends]), 0.0)) / np.maximum(length, 1)
         return out, length > 0
 
-    def identify(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The language of each text and how sure it is: the winner's share of the per-character likelihoods.
+    def identify(self, texts: pa.Array, langs: pa.Array) -> pa.RecordBatch:
+        """Per text lang_pred, score, cost and own_cost.
 
-        A text without a letter, or one whose cross-entropy lies ``tolerance`` deviations above what is
-        usual for the winner, is ``und``; the latter keeps a score below one half.
+        The score is the winner's share of the per-character likelihoods, ``cost`` its cross-entropy and
+        ``own_cost`` that of the language in ``langs``. A text without a letter is ``und`` and has no costs.
         """
-        if not self.names:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
-        cost, written = self.entropies(texts)
-        best = cost.argmin(axis=1)
-        lowest = cost[np.arange(len(cost)), best]
-        score = 1 / np.exp(4 * (lowest[:, None] - cost)).sum(axis=1)
-        far = (lowest - self.usual[best]) / self.spread[best] > self.tolerance
-        score = np.where(written, np.where(far, score / 2, score), 0.0)
-        return [self.names[k] if ok else UNKNOWN for k, ok in zip(best.tolist(), (written & ~far).tolist())], score
-
-
-def fit_languages(spark: SparkSession, spoken: DataFrame, calibration: int = 2_000) -> LanguageIdentifier:
-    """Learn from all texts (doc_id, text, lang) with a language, and keep every n-gram.
-
-    The usual cross-entropies come from ``calibration`` texts with the smallest hashed ids.
-    """
+        if self.names:
+            cost, written = self.entropies(texts)
+        else:
+            cost, written = np.zeros((len(texts), 1)), np.zeros(len(texts), bool)
+        row, best = np.arange(len(cost)), cost.argmin(axis=1)
+        place = {name: k for k, name in enumerate(self.names)}
+        own = np.array([place.get(lang, -1) for lang in langs.to_pylist()], np.int64)
+        score = np.where(written, 1 / np.exp(4 * (cost[row, best][:, None] - cost)).sum(axis=1), 0.0)
+        found = [self.names[k] if ok else UNKNOWN for k, ok in zip(best.tolist(), written.tolist())]
+        return pa.record_batch([pa.array(found, pa.string()), pa.array(score), pa.array(cost[row, best], mask=~written), pa.array(cost[row, own], mask=~written | (own < 0))],
+                               names=["lang_pred", "score", "cost", "own_cost"])
+
+
+def fit_languages(spark: SparkSession, spoken: DataFrame) -> LanguageIdentifier:
+    """Learn from all texts (text, lang) with a language, and keep every n-gram."""
     spoken, work = spoken.where("lang is not null and text is not null"), new_work_dir(spark, "language-id")
     found = character_models(spark, stored(spark, gram_counts(spark, spoken), f"{work}/grams"), work)
-    names, models = list(found), list(found.values())
-    found = LanguageIdentifier(names, models, np.zeros(len(names)), np.ones(len(names)))
-    if not names:
-        return found
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in flat_text.slices(batch, limit=SLICE_BYTES):
-                cost, written = found.entropies(part.column(1))
-                own = np.searchsorted(names, np.array(part.column(0).to_pylist(), object).astype(str)).clip(0, len(names) - 1)
-                yield pa.record_batch([part.column(0), pa.array(cost[np.arange(len(cost)), own]), pa.array(written)], names=["lang", "cost", "written"])
-
-    chosen = spoken.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(calibration)
-    sample = (spoken.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text").mapInArrow(run, "lang string, cost double, written boolean")
-              .where("written").toPandas())
-    middle = sample.groupby("lang")["cost"].median()
-    away = (sample["cost"] - sample["lang"].map(middle)).abs().groupby(sample["lang"]).median()
-    general = float(sample["cost"].median()) if len(sample) else 3.0
-    found.usual = np.array([middle.get(name, general) for name in names])
-    # Short texts scatter more than the median text, hence the least deviation.
-    found.spread = np.array([max(0.1, 1.5 * away.get(name, 0.1)) for name in names])
-    return found
+    return LanguageIdentifier(list(found), list(found.values()))
 
 
 def learnable(doc_id: Column, folds: int = 3, held_out: int = 1) -> Column:
     return fold(doc_id, folds) != held_out
 
 
-def document_languages(spark: SparkSession, documents: DataFrame, folds: int = 3, held_out: int = 1) -> DataFrame:
+def document_languages(spark: SparkSession, documents: DataFrame, folds: int = 3, held_out: int = 1, tolerance: float = 12.0) -> DataFrame:
     """doc_id, held_out, lang_pred and score of every document, from its text alone.
 
     The models learn from texts outside the held-out fold whose ``lang`` is known. Null, empty and
     letterless texts are ``und`` with score 0; rows without a doc_id are left out and repeated rows
     are judged each. Without any known language every text is ``und``.
+
+    A text whose cross-entropy lies more than ``tolerance`` deviations above the median of all texts that
+    its language learned from keeps the language, with half the score. A language with a handful of texts
+    knows these too well, so its further texts may get half the score as well.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     rows = rows.where("doc_id is not null")
@@ -319,8 +298,15 @@ def document_languages(spark: SparkSession, documents: DataFrame, folds: int = 3
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in flat_text.slices(batch, limit=SLICE_BYTES):
-                langs, score = model.identify(part.column(1))
-                yield pa.record_batch([part.column(0), pa.array(langs, pa.string()), pa.array(score, pa.float64())], names=["doc_id", "lang_pred", "score"])
+                found = model.identify(part.column(1), part.column(2))
+                yield pa.record_batch([part.column(0), part.column(2), *found.columns], names=["doc_id", "lang", *found.schema.names])
 
-    return (rows.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
-            .select("doc_id", (~learnable(F.col("doc_id"), folds, held_out)).alias("held_out"), "lang_pred", "score"))
+    judged = stored(spark, rows.select("doc_id", "text", "lang").mapInArrow(run, "doc_id long, lang string, lang_pred string, score double, cost double, own_cost double"),
+                    f"{new_work_dir(spark, 'language-costs')}/costs")
+    own = judged.where(learnable(F.col("doc_id"), folds, held_out) & F.col("own_cost").isNotNull())
+    quartiles = own.groupBy(F.col("lang").alias("lang_pred")).agg(F.percentile_approx("own_cost", [0.25, 0.5, 0.75]).alias("q"))
+    # Short texts scatter more than the median text, hence the least deviation.
+    usual = quartiles.select("lang_pred", F.col("q")[1].alias("usual"), F.greatest(F.lit(0.1), 0.75 * (F.col("q")[2] - F.col("q")[0])).alias("spread"))
+    far = F.coalesce(F.col("cost") > F.col("usual") + tolerance * F.col("spread"), F.lit(False))
+    return (judged.join(F.broadcast(usual), "lang_pred", "left")
+            .select("doc_id", (~learnable(F.col("doc_id"), folds, held_out)).alias("held_out"), "lang_pred", F.when(far, F.col("score") / 2).otherwise(F.col("score")).alias("score")))

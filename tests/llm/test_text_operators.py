@@ -143,6 +143,16 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert [got[k].lang_pred for k in (1000, 1001, 1002)] == ["und", "und", "aa"] and all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_texts_unlike_their_language_keep_it_with_a_low_score(spark):
+    """Only texts without a letter are undetermined; what is usual comes from each language's own texts, however few."""
+    rows = [(k, prose(k, 12, "abc"), "aa", "s", "x", 1) for k in range(4000)]
+    rows += [(k, prose(k, 60, "".join(map(chr, range(0xAC00, 0xAC80)))), "zz", "s", "x", 1) for k in range(5000, 5006)]
+    rows += [(6000, prose(1, 60, "".join(map(chr, range(0x4E00, 0x5E00)))), None, "s", "x", 1)]
+    got = {r.doc_id: r for r in document_languages(spark, spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert all(got[k].lang_pred == "zz" and (got[k].held_out or got[k].score > 0.5) for k in range(5000, 5006))
+    assert got[6000].lang_pred in ("aa", "zz") and got[6000].score <= 0.5
+
+
 def test_a_rare_language_stays_beside_millions_of_trigrams(spark):
     """Every trigram of the rare language stands once, beside more than two million others of a language with many signs."""
     signs = np.random.default_rng(0).integers(0x4E00, 0x9FA5, (36, 100_000))
