@@ -22,15 +22,20 @@ WHITE = " \t\n\x0b\x0c\r"
 
 @dataclass(frozen=True)
 class QualityRuleSettings:
-    """Limits of the rules; ``common_words`` is the number of words in each language's reference."""
+    """Limits of the rules.
+
+    ``common_words`` is the number of words that stand for a language. The ``single_words`` most frequent of
+    them are compared one by one, the others as a whole, since a short text holds few of each.
+    """
 
     least_words: int = 50
     most_repeated_percent: int = 50
-    common_words: int = 12
+    common_words: int = 500
+    single_words: int = 12
     class_guard_chars: int = 200
     word_guard_words: int = 100
     most_class_distance: float = 0.27
-    most_word_distance: float = 0.42
+    most_word_distance: float = 0.39
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -88,9 +93,9 @@ def text_measures(documents: DataFrame) -> DataFrame:
 
 
 def common_words(documents: DataFrame, count: int) -> DataFrame:
-    """lang and common: the most frequent words of all its texts, found by a frequent-items sketch."""
+    """lang and common: the most frequent words of all its texts, most frequent first, found by a frequent-items sketch."""
     spoken = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), F.explode(words_of(F.col("text"))).alias("word"))
-    return spoken.groupBy("lang").agg(F.expr(f"approx_top_k(word, {count}, 20000)").alias("top")).select("lang", F.sort_array(F.col("top.item")).alias("common"))
+    return spoken.groupBy("lang").agg(F.expr(f"approx_top_k(word, {count}, 20000)").alias("top")).select("lang", F.col("top.item").alias("common"))
 
 
 def js_distance(counts: Column, reference: Column) -> Column:
@@ -112,9 +117,12 @@ def quality_verdicts(spark: SparkSession, documents: DataFrame, settings: Qualit
     """
     s, work = settings, new_work_dir(spark, "quality-rules")
     top = stored(spark, common_words(documents, s.common_words), f"{work}/common")
-    read = text_measures(documents).join(top, "lang", "left")
-    spoken = let(F.filter("words", lambda w: F.array_contains("common", w)),
-                 lambda found: F.transform("common", lambda c: F.size(F.filter(found, lambda w: w == c)).cast("long")))
+    # One hashed set for all languages: looking words up in an array would compare each with hundreds.
+    known = [r.key for r in top.select("lang", F.explode("common").alias("word")).select(F.xxhash64("lang", "word").alias("key")).collect()]
+    read = text_measures(documents).join(top.select("lang", F.slice("common", 1, s.single_words).alias("common")), "lang", "left")
+    each = lambda found: F.transform("common", lambda c: F.size(F.filter(found, lambda w: w == c)).cast("long"))
+    others = lambda found, single: F.concat(single, F.array(F.size(found) - F.aggregate(single, F.lit(0).cast("long"), lambda a, n: a + n)))
+    spoken = let(F.filter("words", lambda w: F.xxhash64("lang", w).isin(known)), lambda found: let(each(found), lambda single: others(found, single)))
     counted = F.when(F.col("common").isNull(), F.array(F.col("n_words"))).otherwise(spoken)
     rest = F.col("n_words") - F.aggregate("spoken", F.lit(0).cast("long"), lambda a, n: a + n)
     read = read.withColumn("spoken", counted).withColumn("spoken", F.concat("spoken", F.array(rest))).drop("common")

@@ -99,6 +99,17 @@ def test_rules_reject_text_unlike_its_language(spark):
     assert not kept.pop(99) and all(kept.values())
 
 
+def test_rules_reject_text_without_the_words_of_its_language(spark):
+    """Two languages of the same letters: a text with the other's label and one of random words lack their common words."""
+    def spoken(seed, lang):
+        rng, known = random.Random(seed), prose(lang, 3000, "abcdefghijklmnop").split(" ")
+        return " ".join(known[int(3000 ** rng.random()) - 1] for _ in range(400))
+
+    rows = [(k, spoken(k, 7 + k % 2), "ab"[k % 2]) for k in range(200)] + [(900, spoken(900, 8), "a"), (901, prose(901, 400, "abcdefghijklmnop"), "a")]
+    kept = {r.doc_id: r.kept for r in quality_verdicts(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert not kept.pop(900) and not kept.pop(901) and all(kept.values())
+
+
 def test_rans_round_trip_and_damage(tmp_path):
     rng = np.random.default_rng(0)
     for values in (np.zeros(0, np.uint32), np.full(3, 7, np.uint32), rng.zipf(1.3, 200_000).clip(0, 49_000).astype(np.uint32)):
