@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsync.llm import (decontamination, language_id, near_duplicates, quality_classifier, quality_rules, source_mixing, token_shards, toxicity,
-                           warc_archive)
+from shelfsync.llm import (decontamination, importance_resampling, language_id, lexical_search, license_scan, near_duplicates, quality_classifier,
+                           quality_rules, source_mixing, token_shards, toxicity, warc_archive)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -62,3 +62,18 @@ def spoken_languages(spark: SparkSession, root: str) -> DataFrame:
 def page_archives(spark: SparkSession, root: str) -> DataFrame:
     """Web pages written to WARC archives, as read back from them."""
     return warc_archive.archived_pages(spark, table(spark, root, "pages"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that rank highest for each benchmark item."""
+    return lexical_search.ranked_documents(spark, table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents drawn by how much their words resemble the benchmark's."""
+    return importance_resampling.resampled_documents(spark, table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that every document names or states in full."""
+    return license_scan.license_labels(spark, table(spark, root, "documents"))
