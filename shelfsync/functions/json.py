@@ -48,6 +48,12 @@ def integer(v: str, path: str = "$") -> str:
     return f"(CASE WHEN {t} RLIKE '^-?[0-9]+$' THEN try_cast({t} AS BIGINT) END)"
 
 
+def number(v: str, path: str = "$") -> str:
+    """SQL for a decimal number, quoted or not; NULL when absent or not a number."""
+    t = text(v, path)
+    return f"(CASE WHEN trim({t}) RLIKE '^[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)?$' THEN try_cast(trim({t}) AS DOUBLE) END)"
+
+
 def is_true(v: str, path: str) -> str:
     """SQL that is true only for a JSON ``true`` at ``path``."""
     s = sub(v, path)

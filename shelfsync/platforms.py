@@ -76,7 +76,8 @@ PLATFORMS: dict[str, Platform] = {
             "item_list": Resource("$.response.item", total="$.response.total_count", more="$.response.has_next_page",
                                   next_offset="$.response.next_offset", api_path="/api/v2/product/get_item_list"),
             "item_detail": Resource("$.response.item_list", api_path="/api/v2/product/get_item_base_info"),
-            "orders": Resource("$.response.order_list", more="$.response.more"),
+            "orders": Resource("$.response.order_list", more="$.response.more", api_path="/api/v2/order/get_order_list"),
+            "order_detail": Resource("$.response.order_list", api_path="/api/v2/order/get_order_detail"),
         },
         fields=_numeric_id("$.item_id") | {
             "product_name": text("$.item_name"),

@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass, field, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,21 +147,20 @@ def replace_partitions(spark: SparkSession, path: str, rows: DataFrame) -> None:
     _publish(spark, path, replace(before, number=before.number + 1, schema=schema, folders=folders))
 
 
+def _folder_values(partition: str) -> tuple[str, ...]:
+    """The values in a partition's folder name, as text; NULL and '' both have the default name."""
+    return tuple(unquote(level.partition("=")[2]) for level in partition.split("/"))
+
+
 def neighbours(spark: SparkSession, path: str, updates: DataFrame) -> DataFrame:
     """The stored rows of every partition that ``updates`` fall in.
 
-    There are at most as many of these partitions as the table has or gains, so they are collected
-    to build a filter that prunes the scan.
+    The version file lists all partitions, so those to read are picked by name, however many they are.
     """
     version = current(spark, path)
-    touched = updates.select(*version.partition_by).distinct().collect()
-    keep = F.lit(False)
-    for values in touched:
-        here = F.lit(True)
-        for column, value in zip(version.partition_by, values):
-            here = here & F.col(column).eqNullSafe(F.lit(value))
-        keep = keep | here
-    return _read(spark, path, version).where(keep)
+    names = [F.coalesce(F.nullif(F.col(c).cast("string"), F.lit("")), F.lit("__HIVE_DEFAULT_PARTITION__")) for c in version.partition_by]
+    touched = {tuple(row) for row in updates.select(*names).distinct().collect()}
+    return _read(spark, path, replace(version, folders={p: name for p, name in version.folders.items() if _folder_values(p) in touched}))
 
 
 def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list[str], partition_by: list[str]) -> None:

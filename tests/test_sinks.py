@@ -88,3 +88,19 @@ def test_catalog_keeps_its_bucket_count(spark):
         F.lit(1).cast("bigint").alias("page_id"))
     sync.merge_into_catalog(spark, path, rows)
     assert len(sink.current(spark, path).folders) == 3 and sync.read_catalog(spark, path).count() == 50
+
+
+def test_a_change_may_touch_thousands_of_partitions(spark):
+    path = f"{new_work_dir(spark, 'table')}/items"
+    rows = spark.range(6000).select("id", (F.col("id") % 2).cast("string").alias("name"), F.date_add(F.lit("2020-01-01").cast("date"), (F.col("id") % 3000).cast("int")).alias("day"))
+    sink.replace_table(spark, path, rows, ["day"])
+    sink.upsert_by_key(spark, path, rows.where("id < 3000").withColumn("name", F.lit("new")), ["id"], ["day"])
+    assert sorted(sink.read(spark, path).groupBy("name").count().collect()) == [("0", 1500), ("1", 1500), ("new", 3000)]
+
+
+def test_partitions_are_found_by_values_with_special_characters(spark):
+    path = f"{new_work_dir(spark, 'table')}/items"
+    rows = spark.createDataFrame([(1, "a/b=c %", 1), (2, "ü:*", None), (3, None, 1), (4, "plain", 2)], "id int, shop string, part int")
+    sink.replace_table(spark, path, rows, ["shop", "part"])
+    for row in rows.collect():
+        assert [r.id for r in sink.neighbours(spark, path, rows.where(F.col("id") == row.id)).collect()] == [row.id]
