@@ -114,6 +114,20 @@ def barcode_source_breakdown(pages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("products"), F.count_if(F.coalesce("last.barcode", F.lit("")) == "").alias("blank_barcodes"))
 
 
+def sku_inventory(pages: DataFrame) -> DataFrame:
+    """Each place or variant that a product has stock in, by its last observation, and the product's stock over all of them.
+
+    Entries keep the order of the payload, repeated SKUs too; entry 0 has the stock of the unified record.
+    """
+    platforms = [name for name, p in PLATFORMS.items() if p.stock_entries]
+    rows = normalized_rows(pages, platforms, extra={"entries": F.expr(by_platform(lambda p: p.stock_entries, names=platforms))}).where(F.col("platform_id").isNotNull())
+    last = rows.groupBy("platform_id", "store_id").agg(F.max_by(F.struct("entries"), F.struct(*OBSERVATION_ORDER)).alias("last"))
+    known = F.filter(F.transform("last.entries", lambda x: x["stock"]), lambda n: n.isNotNull())
+    total = F.when(F.size(known) > 0, F.aggregate(known, F.lit(0).cast("long"), lambda a, n: a + n))
+    return last.select("platform_id", "store_id", total.alias("product_stock"), F.posexplode("last.entries").alias("entry_no", "x")).select(
+        "platform_id", "store_id", "entry_no", "x.sku", "x.location_id", "x.stock", "product_stock")
+
+
 def price_history(tables: dict[str, DataFrame]) -> DataFrame:
     """Each first or changed price of a product, over the page tables by name, in fetch order.
 

@@ -69,6 +69,10 @@ def barcode_source_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return products.barcode_source_breakdown(_pages(spark, root))
 
 
+def sku_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return products.sku_inventory(read_pages(spark, root))
+
+
 def price_history(spark: SparkSession, root: str) -> DataFrame:
     return products.price_history({name: read_table(spark, root, name) for name in ("api_pages", "detail_pages")})
 

@@ -35,7 +35,8 @@ class Platform:
 
     A product scan pages through ``scanned`` by ``cursor``, ``offset`` or ``number``; products are
     read from ``products``. ``signing`` covers all ``parameters`` or the ``shop``. ``fields`` and the
-    SQL texts after it read one product element; a column without a rule is NULL.
+    SQL texts after it read one product element; a column without a rule is NULL. ``stock_entries``
+    lists all places or variants that a product has stock in, as (sku, location_id, stock).
     """
 
     title: str
@@ -50,6 +51,7 @@ class Platform:
     barcode_source: str = "NULL"
     price: str = "NULL"
     currency: str = "NULL"
+    stock_entries: str | None = None
 
 
 def text(path: str) -> str:
@@ -67,6 +69,12 @@ def _numeric_id(path: str) -> dict[str, str]:
 _GTIN = text("$.gtin_code")
 _NO_GTIN = f"{_GTIN} IS NULL OR {_GTIN} IN ('', '00')"
 _SELLER_STOCK = J.null_safe_size(J.list_only(ELEMENT, "$.stock_info_v2.seller_stock"))
+
+
+def _stock_entries(path: str, sku: str, location: str, stock: str) -> str:
+    return f"transform({J.list_only(ELEMENT, path)}, x -> named_struct('sku', {sku}, 'location_id', {location}, 'stock', {J.integer('x', stock)}))"
+
+
 _IMAGES = f"try_variant_get({ELEMENT}, '$.skus[0].Images', 'array<string>')"
 
 PLATFORMS: dict[str, Platform] = {
@@ -87,7 +95,8 @@ PLATFORMS: dict[str, Platform] = {
                       f"ELSE {integer('$.stock_info_v2.total_available_stock')} END"),
         },
         barcode_source=f"CASE WHEN {_NO_GTIN} THEN 'sku' ELSE 'gtin' END",
-        price=text("$.price_info[0].current_price"), currency=text("$.price_info[0].currency")),
+        price=text("$.price_info[0].current_price"), currency=text("$.price_info[0].currency"),
+        stock_entries=_stock_entries("$.stock_info_v2.seller_stock", text("$.item_sku"), J.text("x", "$.location_id"), "$.stock")),
     "lazada": Platform(
         title="Lazada", coded=True, paging="offset", signing="parameters", scanned="products", products="products", product_id="$.item_id",
         resources={"products": Resource("$.data.products", total="$.data.total_products", api_path="/products/get")},
@@ -97,7 +106,8 @@ PLATFORMS: dict[str, Platform] = {
             "image_url": f"get(filter({_IMAGES}, x -> x IS NOT NULL AND x <> ''), 0)",
             "stock": integer("$.skus[0].quantity"),
         },
-        barcode_source="'seller_sku'", price=text("$.skus[0].price")),
+        barcode_source="'seller_sku'", price=text("$.skus[0].price"),
+        stock_entries=_stock_entries("$.skus", J.text("x", "$.SellerSku"), "CAST(NULL AS STRING)", "$.quantity")),
     "redmart": Platform(
         title="Redmart", coded=True, paging="number", signing="parameters", scanned="products", products="products", product_id="$.rpc",
         resources={"products": Resource("$.result.data", total="$.result.total", api_path="/rss/products/get")},

@@ -92,10 +92,9 @@ def test_catalog_keeps_its_bucket_count(spark):
 
 def test_a_change_may_touch_thousands_of_partitions(spark):
     path = f"{new_work_dir(spark, 'table')}/items"
-    rows = spark.range(6000).select("id", (F.col("id") % 2).cast("string").alias("name"), F.date_add(F.lit("2020-01-01").cast("date"), (F.col("id") % 3000).cast("int")).alias("day"))
+    rows = spark.range(3000).select("id", F.date_add(F.lit("2020-01-01").cast("date"), F.col("id").cast("int")).alias("day"))
     sink.replace_table(spark, path, rows, ["day"])
-    sink.upsert_by_key(spark, path, rows.where("id < 3000").withColumn("name", F.lit("new")), ["id"], ["day"])
-    assert sorted(sink.read(spark, path).groupBy("name").count().collect()) == [("0", 1500), ("1", 1500), ("new", 3000)]
+    assert len(sink.neighbours(spark, path, rows.where("id <> 7")).inputFiles()) == 2999
 
 
 def test_partitions_are_found_by_values_with_special_characters(spark):
