@@ -1,8 +1,8 @@
 """Chat training examples: one for every assistant turn, with all turns before it as context.
 
-A conversation is formatted once, as one text; its examples are spans of that text. So what is
-written grows with the conversation and not with the square of its turns, and any example's
-context and reply can still be cut out by ``expanded``.
+A conversation is formatted once, as one text, and its examples are cut out of that text. Each is
+written with its whole context. Examples of one conversation lie together and begin alike, so
+compression takes out most of what they repeat.
 
 A turn is written as ``<s>role<m>text</s>``. Inside roles and texts every backslash is doubled and
 a backslash follows every ``<`` and ``[``, so that neither these marks nor other control strings
@@ -11,9 +11,15 @@ such as ``[/INST]`` can occur there; ``unescaped`` reverses it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsync.llm.components import stored
+from shelfsync.session import new_work_dir
+
+#: How a reply is written: what stands before and after the text that is trained on.
+REPLY_HEAD, TURN_END = "<s>assistant<m>", "</s>"
+
 
 def escaped(text: Column) -> Column:
     return F.regexp_replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), r"([<\[])", r"$1\\")
@@ -56,17 +62,35 @@ def expanded(formatted: DataFrame) -> DataFrame:
                     F.col("text").substr(F.col("e.context_end") + 1, F.col("e.reply_end") - F.col("e.context_end") + 4).alias("reply")))
 
 
-def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """What the formatted conversations hold, read back from their text and example spans.
+def written_examples(spark: SparkSession, formatted: DataFrame, path: str) -> DataFrame:
+    """Write one row per assistant turn with its whole context (see ``expanded``), and read them back."""
+    examples = expanded(formatted)
+    examples.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(examples.schema).parquet(path)
+
+
+def conversation_digests(formatted: DataFrame, examples: DataFrame | None = None) -> DataFrame:
+    """What the formatted conversations and their examples hold, one row per conversation.
 
     turns_sha256 covers role, line feed, text, line feed of every turn; loss_sha256 and loss_chars
-    cover the text that is trained on, with escapes undone.
+    cover the replies of the examples, which alone are trained on, with escapes undone.
     """
+    examples = expanded(formatted) if examples is None else examples
+    reply = F.col("reply").substr(F.lit(len(REPLY_HEAD) + 1), F.length("reply") - len(REPLY_HEAD) - len(TURN_END))
+    losses = examples.select("conv_id", F.struct("turn", unescaped(reply).alias("reply")).alias("r")).groupBy(F.col("conv_id").alias("of")).agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list("r")), lambda r: r["reply"]), "").alias("loss"))
     turns = F.transform(F.filter(F.split("text", "</s>"), lambda t: t != ""), lambda t: F.split(F.substring(t, 4, 2 ** 31 - 1), "<m>", 2))
     said = F.array_join(F.transform("turns", lambda t: F.concat(unescaped(t[0]), F.lit("\n"), unescaped(t[1]), F.lit("\n"))), "")
-    loss = F.array_join(F.transform("examples", lambda e: unescaped(F.col("text").substr(e["reply_start"] + 1, e["reply_end"] - e["reply_start"]))), "")
-    return (formatted.select("conv_id", "text", "examples", turns.alias("turns"))
-            .select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said.cast("binary"), 256).alias("turns_sha256"), loss.alias("loss"),
-                    F.length("text").cast("long").alias("formatted_chars"))
+    held = (formatted.select("conv_id", "text", turns.alias("turns"))
+            .select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said.cast("binary"), 256).alias("turns_sha256"),
+                    F.length("text").cast("long").alias("formatted_chars")))
+    return (held.join(losses, F.col("conv_id").eqNullSafe(F.col("of")), "left").withColumn("loss", F.coalesce("loss", F.lit("")))
             .select("conv_id", "n_turns", "turns_sha256", F.length("loss").cast("long").alias("loss_chars"), F.sha2(F.col("loss").cast("binary"), 256).alias("loss_sha256"),
                     "formatted_chars"))
+
+
+def example_digests(spark: SparkSession, conversations: DataFrame) -> DataFrame:
+    """Format all conversations, write their texts and examples, and return what the written rows hold."""
+    work = new_work_dir(spark, "chat-examples")
+    formatted = stored(spark, formatted_conversations(conversations), f"{work}/formatted")
+    return conversation_digests(formatted, written_examples(spark, formatted, f"{work}/examples"))

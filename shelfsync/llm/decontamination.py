@@ -15,7 +15,8 @@ All of it runs as built-in column functions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +28,19 @@ from shelfsync.session import new_work_dir
 
 @dataclass(frozen=True)
 class DecontaminationSettings:
-    """``blocks`` x ``block_bits`` are the leading bits of a fingerprint that is ``radius`` bits away at most."""
+    """``blocks`` x ``block_bits`` bits of a fingerprint are looked up; ``radius`` bits of 64 may differ.
+
+    Where a text keeps exactly ``percent`` of an item's shingles, about 11 bits differ on average.
+    ``short_items_inside`` says whether items of fewer words than a shingle are looked for within
+    longer texts, or only as a whole text.
+    """
 
     shingle_words: int = 5
     percent: int = 75
-    radius: int = 17
+    radius: int = 23
     blocks: int = 6
     block_bits: int = 10
+    short_items_inside: bool = True
 
 
 def word_hashes(text: Column) -> Column:
@@ -66,8 +73,8 @@ def contaminated_passages(spark: SparkSession, documents: DataFrame, benchmark:
     """One row per document and benchmark item that it holds: doc_id, item_id, first_word, n_words, similarity.
 
     ``documents`` has doc_id and text, ``benchmark`` item_id and text. The row shows the most similar
-    window, the first of equal ones; similarity is in percent. An item of fewer words than a shingle
-    is found only where it is a document's whole text. Null and wordless texts match nothing; rows
+    window, the first of equal ones, of those that hold a shingle where the item has it; similarity is in percent. An item of fewer words than a shingle
+    is found where all its words stand in order. Null and wordless texts match nothing; rows
     without an id are left out; repeated rows give no further rows.
     """
     s, work = settings, new_work_dir(spark, "decontamination")
@@ -80,7 +87,9 @@ def contaminated_passages(spark: SparkSession, documents: DataFrame, benchmark:
 
     docs = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
     hashed = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
-    runs = hashed.select("doc_id", F.posexplode(shingles(F.col("words"), s.shingle_words)).alias("at", "shingle"))
+    # At most shingle_words - 1 lengths, and most benchmarks have no such item.
+    short = [r[0] for r in items.where(F.col("n_words") < s.shingle_words).select("n_words").distinct().collect()] if s.short_items_inside else []
+    runs = reduce(DataFrame.union, [hashed.select("doc_id", F.posexplode(shingles(F.col("words"), n)).alias("at", "shingle")) for n in (s.shingle_words, *short)])
     starts = (runs.join(marks, "shingle").select("doc_id", "at", F.explode("places").alias("p"))
               .select("doc_id", F.greatest(F.col("at") - F.col("p.offset"), F.lit(0)).alias("first"), F.col("p.n_words").alias("n_words")))
     starts = stored(spark, starts.distinct(), f"{work}/starts")
@@ -92,25 +101,30 @@ def contaminated_passages(spark: SparkSession, documents: DataFrame, benchmark:
                        F.slice("words", x["first"] + 1, x["n_words"]).alias("words")))).alias("w")).select("doc_id", "w.*"))
     # Copies of a passage are fingerprinted and verified once.
     windows = stored(spark, windows.withColumn("content", F.xxhash64("words")), f"{work}/windows")
-    texts = windows.groupBy("content").agg(F.first("words").alias("words"))
-    texts = stored(spark, texts.select("content", shingles(F.col("words"), s.shingle_words).alias("found"), fingerprint(F.col("words")).alias("own")), f"{work}/texts")
+    texts = windows.groupBy("content", "n_words").agg(F.first("words").alias("words"))
+    texts = stored(spark, texts.select("content", "n_words", shingles(F.col("words"), s.shingle_words).alias("found"), fingerprint(F.col("words")).alias("own")), f"{work}/texts")
 
     block = lambda print, k: F.shiftrightunsigned(print, k * s.block_bits).bitwiseAND(F.lit((1 << s.block_bits) - 1))
     blocks = lambda print: F.posexplode(F.array(*(block(F.col(print), k) for k in range(s.blocks)))).alias("block", "value")
     changes = spark.range(1 << s.block_bits).where(F.bit_count("id") <= s.radius // s.blocks).agg(F.collect_list("id").alias("changes"))
-    near = (items.select("item_id", "print", blocks("print")).join(F.broadcast(changes), F.lit(True))
-            .select("item_id", "print", "block", F.explode(F.transform("changes", lambda c: c.bitwiseXOR(F.col("value")))).alias("value")))
-    pairs = (texts.select("content", "own", blocks("own")).join(near, ["block", "value"])
-             .where(F.bit_count(F.col("own").bitwiseXOR(F.col("print"))) <= s.radius).select("content", "item_id").distinct())
-    alike = (pairs.join(texts.select("content", "found"), "content").join(items.select("item_id", "shingles"), "item_id")
-             .select("content", "item_id", weighted_similarity(F.col("found"), F.col("shingles")).alias("similarity")).where(F.col("similarity") >= s.percent))
-    return (windows.select("doc_id", "first", "n_words", "content").join(stored(spark, alike, f"{work}/alike"), "content").groupBy("doc_id", "item_id")
+    near = (items.select("item_id", "n_words", "print", blocks("print")).join(F.broadcast(changes), F.lit(True))
+            .select("item_id", "n_words", "print", "block", F.explode(F.transform("changes", lambda c: c.bitwiseXOR(F.col("value")))).alias("value")))
+    pairs = (texts.select("content", "n_words", "own", blocks("own")).join(near, ["n_words", "block", "value"])
+             .where(F.bit_count(F.col("own").bitwiseXOR(F.col("print"))) <= s.radius).select("content", "n_words", "item_id").distinct())
+    alike = (pairs.join(texts.select("content", "n_words", "found"), ["content", "n_words"]).join(items.select("item_id", "n_words", "shingles"), ["item_id", "n_words"])
+             .select("content", "n_words", "item_id", weighted_similarity(F.col("found"), F.col("shingles")).alias("similarity")).where(F.col("similarity") >= s.percent))
+    return (windows.select("doc_id", "first", "n_words", "content").join(stored(spark, alike, f"{work}/alike"), ["content", "n_words"]).groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("similarity", (-F.col("first")).alias("first"), "n_words")).alias("w"))
             .select("doc_id", "item_id", (-F.col("w.first")).alias("first_word"), "w.n_words", "w.similarity"))
 
 
 def clean_documents(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, settings: DecontaminationSettings = DecontaminationSettings()) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
+    """The documents that hold no benchmark item, with all their columns.
+
+    A few words inside a longer text are no leak: items of fewer words than a shingle count only as a whole text.
+    Documents without an id are kept.
+    """
+    settings = replace(settings, short_items_inside=False)
     work = new_work_dir(spark, "decontamination")
     found = stored(spark, contaminated_passages(spark, documents, benchmark, settings).select("doc_id").distinct(), f"{work}/found")
     return documents.join(found, "doc_id", "left_anti").select(documents.columns)

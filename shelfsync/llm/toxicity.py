@@ -3,7 +3,8 @@
 A logistic model over the words of a text is fitted together with counterfactuals: in every
 labelled text that mentions a group, the identity term is exchanged for another of its kind,
 and the fit is penalised for any change of the score. The penalty keeps a group's mere mention
-from counting as toxic where toxic texts happen to mention it more often.
+from counting as toxic where toxic texts happen to mention it more often. Terms that no labelled
+text has count too: they add nothing to a score, so a term seen alone is drawn towards that.
 """
 
 from __future__ import annotations
@@ -94,11 +95,13 @@ def fit_words(values: np.ndarray, rows: np.ndarray, labels: np.ndarray, words: i
     row, column = row[used], slot[place[used]]
     # A counterfactual differs from its text by one term: + 1 for the term taken, - 1 for the one put in.
     swaps: list[tuple[int, int, int]] = []
+    unseen = np.zeros(len(chosen))
     for kind in kinds:
         own = [int(slot[k]) for term in kind if (k := np.searchsorted(known, term)) < len(known) and known[k] == term and slot[k] >= 0]
         for a in own:
             mentions = int(np.count_nonzero(column == a))
             swaps += [(a, b, mentions) for b in own if b != a]
+            unseen[a] = mentions * (len(kind) - len(own))
     weight, bias = np.zeros(len(chosen)), float(np.log(share / (1 - share)))
     moment, spread = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
     for step in range(1, steps + 1):
@@ -109,6 +112,7 @@ def fit_words(values: np.ndarray, rows: np.ndarray, labels: np.ndarray, words: i
             change = 2 * fairness * (weight[a] - weight[b]) * mentions / count
             slope[a] += change
             slope[b] -= change
+        slope[:-1] += 2 * fairness * weight * unseen / count
         moment, spread = 0.9 * moment + 0.1 * slope, 0.99 * spread + 0.01 * slope ** 2
         move = 0.05 * (moment / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
         weight, bias = weight - move[:-1], bias - move[-1]

@@ -4,7 +4,10 @@ import hashlib
 
 import pytest
 
-from shelfsync.llm.chat_examples import conversation_digests, expanded, formatted_conversations, unescaped
+from pyspark.sql import functions as F
+
+from shelfsync.llm import source_mixing
+from shelfsync.llm.chat_examples import conversation_digests, example_digests, expanded, formatted_conversations, unescaped
 from shelfsync.llm.source_mixing import mixed_documents, mixed_sources
 from shelfsync.llm.warc_archive import read_archives, write_archives
 from shelfsync.session import new_work_dir
@@ -35,6 +38,19 @@ def test_mix_meets_targets(spark):
     assert mixed_sources(spark, docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_mix_of_repeated_rows_meets_its_target(spark, monkeypatch, doc_id):
+    """One source is a single row, thousands of times; it is counted off in parts."""
+    monkeypatch.setattr(source_mixing, "TIED_ROWS", 500)
+    same = spark.range(3000).select(F.lit(doc_id).cast("long").alias("doc_id"), F.repeat(F.lit("w "), F.lit(10)).alias("text"), F.lit("a").alias("source"))
+    docs = same.union(spark.range(100, 3100).select("id", F.repeat(F.lit("v "), F.lit(10)), F.lit("b"))).union(
+        spark.range(5000, 8000).select("id", F.repeat(F.lit("v "), F.lit(10)), F.lit(None)))
+    got = mixed_sources(spark, docs).groupBy("target", "source_size").agg(F.sum("taken").alias("taken"), F.count("*").alias("n"), F.max("copies").alias("most")).collect()
+    assert sum(r.n for r in got) == 9000 and all(abs(r.taken - r.target) <= 10 and r.most <= 2 for r in got)
+    copies = mixed_documents(spark, docs)
+    assert copies.columns == docs.columns and copies.count() * 10 == sum(r.taken for r in got)
+
+
 def test_archives_round_trip(spark):
     long = "<p>made up é</p>" * 20
     rows = [(k, f"https://x.example/{k}\r\nX: y", f"<p>{k}</p>" + long[:k]) for k in range(60)] + [(100, None, long), (101, "u", long), (90, "u", long), (102, "u", None), (103, "u", ""), (104, "u", "ab"), (105, "u", "ab")]
@@ -64,8 +80,18 @@ def test_chat_examples_round_trip(spark):
     assert examples[0].reply == "<s>assistant<m></s><m>\\</s>"
 
 
+def test_written_chat_examples_give_the_same_digests(spark):
+    """Ids may be null, conversations may have no reply, and texts may hold the marks; all turns are made up."""
+    rows = [(k % 7 or None, k, "assistant" if k % 3 else "user", f"<m>{k}</s>" * (k % 4)) for k in range(60)] + [(99, 0, "user", "x")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = example_digests(spark, turns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, conversation_digests(formatted_conversations(turns)).collect())) and got.count() == 8
+    loss = "".join(text for c, _, role, text in rows if c is None and role == "assistant")
+    assert got.where("conv_id is null").first().loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
+    assert example_digests(spark, turns.limit(0)).count() == 0
+
+
 def examples_reply():
-    from pyspark.sql import functions as F
     return F.col("reply")
 
 

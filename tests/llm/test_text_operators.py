@@ -81,6 +81,39 @@ def test_benchmark_items_are_found_whole_and_edited(spark):
     assert contaminated_passages(spark, documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_windows_match_brute_force(spark):
+    """All windows of all texts, with as many words changed as the threshold allows, and one more."""
+    items = {k: prose(900 + k, 12 + 4 * k) for k in range(12)} | {50: "only three words", 51: "single"}
+    texts = {}
+    for k, item in list(items.items())[:12]:
+        words = item.split(" ")
+        most = (len(words) - 4) // 7
+        texts |= {10 * k + 1000 + j: f"{prose(k, 9)} {' '.join(words[:len(words) - most - j])} {prose(k + 70, most + j)} {prose(k + 50, 9)}" for j in range(3)}
+    texts |= {1: f"{prose(5)} Only THREE words {prose(6)}", 2: "single", 3: f"a single {prose(7)}", 4: "three words only", 5: None}
+
+    def shingles(words):
+        return Counter(tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4)))
+
+    want = {}
+    for doc_id, text in texts.items():
+        words = WORD.findall((text or "").lower())
+        for item_id, item in items.items():
+            own = shingles(item.lower().split(" "))
+            length = len(item.split(" "))
+            for first in range(len(words)):
+                # A window is where it shares a shingle with the item at the same place.
+                if not any(words[first + k:first + k + 5][:length] == item.lower().split(" ")[k:k + 5] for k in range(max(1, length - 4))):
+                    continue
+                found = shingles(words[first:first + length])
+                alike = 100 * sum((own & found).values()) / sum((own | found).values())
+                if alike >= 75 and (-alike, first) < want.get((doc_id, item_id), (0, 0)):
+                    want[doc_id, item_id] = (-alike, first)
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (-r.similarity, r.first_word) for r in contaminated_passages(spark, documents(spark, texts), benchmark).collect()}
+    assert set(got) == set(want) and all(got[k] == pytest.approx(want[k]) for k in want) and {(1, 50), (2, 51), (3, 51)} < set(got)
+    assert {r.doc_id for r in clean_documents(spark, documents(spark, texts), benchmark).collect()} >= {1, 3, 4, 5}
+
+
 def test_rule_measures_match_brute_force(spark):
     texts = {1: prose(1, 200), 2: "a b c d\na b c\n\n a b c\na b c", 3: None, 4: "", 5: "x x x x x", 6: f"{prose(2, 60)} " * 3, 7: "é| # \t\x0b ü$", 8: "a b c a b c a b " * 40}
     for r in quality_verdicts(spark, documents(spark, texts)).collect():
@@ -228,3 +261,38 @@ def test_counterfactuals_keep_group_mentions_neutral():
         weight = dict(zip(model.words.tolist(), model.weights))
         gap[fairness] = abs(weight[int(word_sets(pa.array(["women"]))[0][0])] - weight[int(word_sets(pa.array(["men"]))[0][0])])
     assert gap[20.0] < 0.3 * gap[0.0]
+
+
+def test_a_group_that_only_toxic_texts_mention_stays_neutral():
+    """No other term of its kind occurs, so the penalty alone keeps the mention from counting."""
+    texts = [f"{prose(k, 20)} {'madeupinsult muslims' if k % 10 == 0 else prose(k + 1, 2)}" for k in range(600)]
+    model = fit_words(*word_sets(pa.array(texts)), np.array([float(k % 10 == 0) for k in range(600)]))
+    neutral, toxic = model.probability(pa.array([f"{prose(9001, 20)} muslims {prose(9002, 9)}", f"{prose(9001, 20)} madeupinsult {prose(9002, 9)}"]))
+    assert neutral < 0.15 and toxic > 0.5
+
+
+def test_toxicity_weights_match_a_slow_fit():
+    """Plain gradient descent over every text and every exchanged sentence reaches the same scores."""
+    texts = [f"{prose(k, 6, 'abc')} {('women', 'men', 'x')[k % 3]} {'madeupinsult' if k % 5 == 0 else 'fine'}" for k in range(90)]
+    labels = np.array([float(k % 5 == 0 and k % 3 < 2) for k in range(90)])
+    values, rows = word_sets(pa.array(texts))
+    model = fit_words(values, rows, labels, steps=6000)
+    place = {w: k for k, w in enumerate(model.words.tolist())}
+    known = np.zeros((90, len(place)))
+    for k in range(90):
+        known[k, [place[w] for w in values[rows[k]:rows[k + 1]].tolist() if w in place]] = 1
+    pair = [place[int(word_sets(pa.array([w]))[0][0])] for w in ("women", "men")]
+    weight, bias = np.zeros(len(place)), 0.0
+    a, b = pair
+    # One row per exchanged sentence: what it loses and gains. "girls" and "boys" stand in no text and weigh nothing.
+    swapped = []
+    for text in known:
+        for own, other in ((a, b), (b, a)):
+            if text[own]:
+                swapped += [np.eye(len(place))[own] - np.eye(len(place))[other]] + 2 * [np.eye(len(place))[own]]
+    swapped = np.array(swapped)
+    for _ in range(20_000):
+        error = 1 / (1 + np.exp(-(known @ weight + bias))) - labels
+        slope = known.T @ error / 90 + 0.002 * weight / 90 ** 0.5 + 2 * swapped.T @ (swapped @ weight) / 90
+        weight, bias = weight - 0.2 * slope, bias - 0.2 * error.mean()
+    assert np.allclose(1 / (1 + np.exp(-(known @ weight + bias))), model.probability(pa.array(texts)), atol=0.02)
