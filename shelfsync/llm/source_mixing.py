@@ -66,7 +66,8 @@ def balanced_rates(spark: SparkSession, sizes: DataFrame, targets: DataFrame, mo
     The dual's slope is concave and piecewise linear in the factor, so Newton steps from below
     never overshoot and end after as many steps as there are different sets of capped documents.
     """
-    known, step = targets.withColumn("factor", F.lit(0.0)), 0
+    # Stored, the few rows of the targets are known to be few, so that documents are not dealt by source to join them.
+    known, step = stored(spark, targets.withColumn("factor", F.lit(0.0)), f"{work}/targets"), 0
     while True:
         rate = F.col("prior") * F.col("factor")
         sums = sizes.join(known, "source_key").groupBy("source_key").agg(
