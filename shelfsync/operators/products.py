@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsync.operators.pages import payload_elements, with_page_status
-from shelfsync.platforms import ELEMENT, PLATFORMS, by_platform
+from shelfsync.platforms import ELEMENT, PLATFORMS, by_platform, elements
 from shelfsync.schemas import LINEAGE_COLUMNS, PRODUCT_COLUMNS, PRODUCT_TYPES
 
 NORMALIZED_COLUMNS = PRODUCT_COLUMNS + LINEAGE_COLUMNS
@@ -68,6 +68,14 @@ def normalized_rows(pages: DataFrame, platforms=PLATFORMS, missing_id: str | Non
         *[value.alias(name) for name, value in (extra or {}).items()])
 
 
+def unified_products_sql(platform: str) -> str:
+    """SQL for the unified records of a parsed product page, as an array of structs with their ``pos``."""
+    p = PLATFORMS[platform]
+    rules = p.fields | {"store_id": f"'{platform}'"}
+    fields = ", ".join(f"'{name}', CAST({rules.get(name, 'NULL')} AS {PRODUCT_TYPES[name]})" for name in PRODUCT_COLUMNS)
+    return f"transform({elements(p, p.resources[p.products])}, ({ELEMENT}, pos) -> named_struct('pos', pos, {fields}))"
+
+
 def normalize(pages: DataFrame, platform: str) -> DataFrame:
     """Unified rows of one platform, identical page copies counted once."""
     return normalized_rows(pages, [platform]).dropDuplicates(["page_id", "pos"]).select(*NORMALIZED_COLUMNS)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfsync.functions import json as J
 from shelfsync.operators.pages import V, with_page_status
 from shelfsync.operators.paging import active_items_sql, listed_items_sql, truncated_chains
-from shelfsync.operators.products import NORMALIZED_COLUMNS, normalize
+from shelfsync.operators.products import NORMALIZED_COLUMNS, normalize, product_pages, unified_products_sql
 
 DETAIL_BATCH = 50
 
@@ -99,9 +99,10 @@ def scan_shopee_products(pages: DataFrame) -> DataFrame:
 
 
 def _scan_products(pages: DataFrame, platform: str) -> DataFrame:
-    scoped = pages.where((F.col("platform") == platform) & (F.col("resource") == "products"))
-    kept = truncated_chains(scoped).where(F.col("status") == "ok").select("page_id")
-    return normalize(scoped, platform).join(kept, "page_id", "left_semi").select(*NORMALIZED_COLUMNS)
+    """Unified rows travel with their page until the chain is cut, so pages are read and parsed once."""
+    kept = truncated_chains(product_pages(pages, [platform]), carry={"products": F.expr(unified_products_sql(platform))}).where(F.col("status") == "ok")
+    rows = kept.select("load_id", "account", "page_id", "fetched_at", "page_no", F.explode("products").alias("x"))
+    return rows.select("*", "x.*").select(*NORMALIZED_COLUMNS)
 
 
 def scan_lazada_products(pages: DataFrame) -> DataFrame:

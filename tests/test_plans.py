@@ -16,7 +16,7 @@ def _scans(plan: str, table: str, column: str | None = None) -> int:
     return len([line for line in lines if column is None or re.search(rf"[\[,]{column}#", line)])
 
 
-PAGE_JOBS = ["normalize_shopee", "normalize_lazada",
+PAGE_JOBS = ["normalize_shopee", "normalize_lazada", "scan_lazada_products", "scan_redmart_products",
              "normalize_redmart", "unnest_products", "page_totals", "truncate_page_chain", "scan_shopee_item_ids",
              "batch_item_ids", "page_error_summary", "stock_history", "dedupe_by_key", "catalog_as_of",
              "most_updated_products", "catalog_diff_between_loads", "resume_stopped_scans"]
