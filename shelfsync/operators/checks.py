@@ -15,11 +15,11 @@ CHECK_COLUMNS = ["store_id", "check_name", "passed", "severity", "skipped", "pro
                  "null_platform_id", "null_product_name", "description"]
 
 
-def _platform_counts(rows: DataFrame) -> DataFrame:
+def _platform_counts(rows: DataFrame, platforms=PLATFORMS) -> DataFrame:
     spark = rows.sparkSession
     expected = spark.createDataFrame(
-        [(name, p.title, i) for i, (name, p) in enumerate(PLATFORMS.items())], "store_id string, title string, ord int")
-    counts = (rows.where(F.col("store_id").isin(*PLATFORMS)).groupBy("store_id").agg(
+        [(name, p.title, i) for i, (name, p) in enumerate(platforms.items())], "store_id string, title string, ord int")
+    counts = (rows.where(F.col("store_id").isin(*platforms)).groupBy("store_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("platform_id").isNull()).alias("a"),
         F.count_if(F.col("product_name").isNull()).alias("b")))
@@ -71,7 +71,7 @@ def check_required_fields(rows: DataFrame) -> DataFrame:
         "description")
 
 
-def run_checks(rows: DataFrame) -> DataFrame:
-    """Six rows: both checks for each of shopee, lazada and redmart, from one aggregate over one scan."""
+def run_checks(rows: DataFrame, platforms=PLATFORMS) -> DataFrame:
+    """Both checks for each of ``platforms`` (descriptions by name), from one aggregate over one scan."""
     both = F.array(F.struct(*_not_empty_columns()), F.struct(*_required_fields_columns()))
-    return _platform_counts(rows).select(F.inline(both)).orderBy("ord", "k").select(*CHECK_COLUMNS)
+    return _platform_counts(rows, platforms).select(F.inline(both)).orderBy("ord", "k").select(*CHECK_COLUMNS)

@@ -14,18 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.functions import json as J
-from shelfsync.platforms import BODY, by_page_kind, elements, having
+from shelfsync.platforms import BODY, PLATFORMS, by_page_kind, elements, having, is_error, own_errors
 
 V = BODY
 
 STATUSES = ["ok", "api_error", "malformed", "unexpected", "transport_error"]
 
 
-def with_page_status(pages: DataFrame) -> DataFrame:
+def with_page_status(pages: DataFrame, platforms=PLATFORMS) -> DataFrame:
     """Add ``status``, ``error_code``, ``error_message``, ``n_elements`` and the paging fields.
 
     A per-row projection with no shuffle. Also adds ``_v`` (the parsed body) for
-    operators that read the payload; drop it before output.
+    operators that read the payload; drop it before output. ``platforms`` are names of built-in
+    platforms or descriptions by name.
     """
     # The parse is a generator output so that filters on status, which the optimizer
     # pushes below projections, refer to the parsed value instead of re-parsing the body.
@@ -34,13 +35,15 @@ def with_page_status(pages: DataFrame) -> DataFrame:
     parsed = F.array(F.when(J.is_json_object_text("body"), F.coalesce(J.parse_body("body"), F.when(J.too_large("body"), failed))))
     df = pages.select("*", F.explode(parsed).alias(V))
     malformed = f"({V} IS NULL)"
-    flagged = "platform IN (" + ", ".join(f"'{name}'" for name in having(coded=False)) + ")"
+    names = ", ".join(f"'{name}'" for name in having(platforms, coded=False))
+    flagged = f"platform IN ({names})" if names else "false"
     flagged_error = J.truthy(V, "$.error")
     code = J.sub(V, "$.code")
     coded_error = (f"({code} IS NOT NULL AND NOT coalesce(schema_of_variant({code}) = 'STRING' "
                    f"AND {J.text(code)} = '0', false))")
+    coded_error = own_errors(is_error, coded_error, platforms)
     flagged_ok = J.is_object(V, "$.response")
-    coded_ok = by_page_kind(lambda p, r: J.present_not_null(V, r.elements) if p.coded else None)
+    coded_ok = by_page_kind(lambda p, r: J.present_not_null(V, r.elements) if p.coded else None, platforms=platforms)
     status = (
         "CASE WHEN body IS NULL THEN 'transport_error' "
         f"WHEN {malformed} THEN 'malformed' "
@@ -50,34 +53,35 @@ def with_page_status(pages: DataFrame) -> DataFrame:
         f"WHEN coalesce({coded_ok}, false) THEN 'ok' ELSE 'unexpected' END"
     )
     df = df.withColumn("status", F.expr(status))
+    code_text = f"CASE WHEN is_variant_null({code}) THEN NULL ELSE {J.text(code)} END"
     error_code = (
         "CASE WHEN status <> 'api_error' THEN NULL "
         f"WHEN {flagged} THEN {J.text(V, '$.error')} "
-        f"WHEN is_variant_null({code}) THEN NULL ELSE {J.text(code)} END"
+        f"ELSE {own_errors(lambda e: J.text(V, e.at), code_text, platforms)} END"
     )
     error_message = (
-        f"CASE WHEN status = 'api_error' THEN {J.message_or_default(V, '$.message')} "
+        f"CASE WHEN status = 'api_error' THEN {own_errors(lambda e: J.message_or_default(V, e.message), J.message_or_default(V, '$.message'), platforms)} "
         "WHEN status = 'transport_error' THEN transport_error END"
     )
-    n_elements = f"CASE WHEN status <> 'ok' THEN 0 ELSE {by_page_kind(lambda p, r: J.null_safe_size(elements(p, r)), '0')} END"
+    n_elements = f"CASE WHEN status <> 'ok' THEN 0 ELSE {by_page_kind(lambda p, r: J.null_safe_size(elements(p, r)), '0', platforms)} END"
     return (
         df.withColumn("error_code", F.expr(error_code))
         .withColumn("error_message", F.expr(error_message))
         .withColumn("n_elements", F.expr(n_elements).cast("int"))
-        .withColumn("has_more", F.expr(by_page_kind(lambda p, r: r.more and J.is_true(V, r.more))))
-        .withColumn("next_offset_value", F.expr(by_page_kind(lambda p, r: r.next_offset and J.integer(V, r.next_offset))))
-        .withColumn("stated_total", F.expr(by_page_kind(lambda p, r: r.total and J.integer(V, r.total))))
+        .withColumn("has_more", F.expr(by_page_kind(lambda p, r: r.more and J.is_true(V, r.more), platforms=platforms)).cast("boolean"))
+        .withColumn("next_offset_value", F.expr(by_page_kind(lambda p, r: r.next_offset and J.integer(V, r.next_offset), platforms=platforms)).cast("bigint"))
+        .withColumn("stated_total", F.expr(by_page_kind(lambda p, r: r.total and J.integer(V, r.total), platforms=platforms)).cast("bigint"))
     )
 
 
-def payload_elements(df: DataFrame) -> DataFrame:
+def payload_elements(df: DataFrame, platforms=PLATFORMS) -> DataFrame:
     """Explode the payload of ok pages into ``pos`` (0-based) and ``element`` (VARIANT).
 
     Where replies carry a code, a lone object counts as a one-element list; elsewhere
     payloads must be lists. ``df`` must come from :func:`with_page_status`.
     """
     return (df.where(F.col("status") == "ok")
-            .select("*", F.posexplode(F.expr(by_page_kind(elements))).alias("pos", "element")))
+            .select("*", F.posexplode(F.expr(by_page_kind(elements, platforms=platforms))).alias("pos", "element")))
 
 
 def distinct_pages(df: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfsync.functions import json as J
 from shelfsync.operators.merge import latest_per_key
 from shelfsync.operators.pages import V, distinct_pages, with_page_status
-from shelfsync.platforms import PLATFORMS, by_platform, having
+from shelfsync.platforms import PLATFORMS, by_platform, described, having
 
 SHOPEE_PAGE_SIZE = 50
 OFFSET_PAGE_SIZE = 100
@@ -120,26 +120,27 @@ def follow_cursor_chain(pages: DataFrame) -> DataFrame:
     return rep.groupBy("load_id").applyInPandas(_walk_chain, schema)
 
 
-def _first_pages(pages: DataFrame, paging: str) -> DataFrame:
-    scanned = reduce(lambda a, b: a | b, [(F.col("platform") == p) & (F.col("resource") == PLATFORMS[p].scanned) for p in having(paging=paging)])
+def _first_pages(pages: DataFrame, paging: str, platforms) -> DataFrame:
+    scanned = reduce(lambda a, b: a | b, [(F.col("platform") == name) & (F.col("resource") == p.scanned)
+                                          for name, p in described(platforms).items() if p.paging == paging], F.lit(False))
     scoped = pages.where(scanned & (F.col("page_no") == 1))
-    st = with_page_status(scoped).withColumn("store_param", F.col("params").getItem("storeId"))
+    st = with_page_status(scoped, platforms).withColumn("store_param", F.col("params").getItem("storeId"))
     rep = latest_per_key(st, ["load_id"], ["account", "status", "stated_total", "store_param"],
                          order=["fetched_at", "page_id"])
     return rep.where(F.col("status") == "ok").withColumn("total", F.coalesce("stated_total", F.lit(0)))
 
 
-def plan_offset_pages(pages: DataFrame) -> DataFrame:
+def plan_offset_pages(pages: DataFrame, platforms=PLATFORMS) -> DataFrame:
     """Every offset request a Lazada scan needs, planned from its first page's total."""
-    first = _first_pages(pages, "offset")
+    first = _first_pages(pages, "offset", platforms)
     offsets = F.sequence(F.lit(0), F.greatest(F.col("total") - 1, F.lit(0)), F.lit(OFFSET_PAGE_SIZE))
     return first.select("load_id", "account", F.explode(offsets).alias("offset"),
                         F.lit(OFFSET_PAGE_SIZE).cast("bigint").alias("limit"), "total")
 
 
-def plan_numbered_pages(pages: DataFrame) -> DataFrame:
+def plan_numbered_pages(pages: DataFrame, platforms=PLATFORMS) -> DataFrame:
     """Every page-number request a Redmart scan needs; the total is a product count."""
-    first = _first_pages(pages, "number")
+    first = _first_pages(pages, "number", platforms)
     last = F.greatest(F.ceil(F.col("total") / F.lit(NUMBERED_PAGE_SIZE)), F.lit(1)).cast("bigint")
     return first.select("load_id", "account", "store_param", F.explode(F.sequence(F.lit(1).cast("bigint"), last))
                         .alias("page"), F.lit(NUMBERED_PAGE_SIZE).cast("bigint").alias("page_size"), "total")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsync.operators.pages import payload_elements, with_page_status
-from shelfsync.platforms import ELEMENT, PLATFORMS, by_platform, elements
+from shelfsync.platforms import ELEMENT, PLATFORMS, by_platform, described, elements
 from shelfsync.schemas import LINEAGE_COLUMNS, PRODUCT_COLUMNS, PRODUCT_TYPES
 
 NORMALIZED_COLUMNS = PRODUCT_COLUMNS + LINEAGE_COLUMNS
@@ -24,19 +24,19 @@ NORMALIZED_COLUMNS = PRODUCT_COLUMNS + LINEAGE_COLUMNS
 def product_pages(pages: DataFrame, platforms=PLATFORMS) -> DataFrame:
     """Landed product pages (Shopee item details, Lazada and Redmart products) of ``platforms``."""
     cond = reduce(lambda a, b: a | b, [
-        (F.col("platform") == p) & (F.col("resource") == PLATFORMS[p].products) for p in platforms])
+        (F.col("platform") == name) & (F.col("resource") == p.products) for name, p in described(platforms).items()])
     return pages.where(cond)
 
 
 def other_pages(pages: DataFrame, platforms=PLATFORMS) -> DataFrame:
     """The pages of ``platforms`` that hold no products, such as id lists."""
     return pages.where(reduce(lambda a, b: a | b, [
-        (F.col("platform") == p) & (F.col("resource") != PLATFORMS[p].products) for p in platforms]))
+        (F.col("platform") == name) & (F.col("resource") != p.products) for name, p in described(platforms).items()]))
 
 
 def product_elements(pages: DataFrame, platforms=PLATFORMS) -> DataFrame:
     """One row per payload element of each ok product page (copies of a page not yet removed)."""
-    return payload_elements(with_page_status(product_pages(pages, platforms)))
+    return payload_elements(with_page_status(product_pages(pages, platforms), platforms), platforms)
 
 
 def unnest_products(pages: DataFrame) -> DataFrame:

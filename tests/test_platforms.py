@@ -1,10 +1,13 @@
 """A further marketplace works from its description alone; the marketplace and its pages are made up."""
 
 import datetime as dt
+import json
+
+import pytest
 
 from shelfsync import platforms
 from shelfsync.operators import checks, paging, products, runs
-from shelfsync.operators.pages import classify_coded_pages
+from shelfsync.operators.pages import classify_coded_pages, with_page_status
 from shelfsync.platforms import Platform, Resource, text
 from shelfsync.plans import sync
 from shelfsync.schemas import SYNC_RUNS
@@ -35,3 +38,37 @@ def test_one_description_adds_a_marketplace(spark, monkeypatch):
     catalog = sync.sync_platforms(spark, pages, loads, new_work_dir(spark, "corner"))
     assert {(r.store_id, r.platform_id, r.product_name) for r in catalog.collect()} == {("corner", "a", "Tea"), ("lazada", "5", None)}
     assert "Found 1 Corner Shop products" in {r.description for r in checks.run_checks(catalog).collect()}
+
+
+STALL = {"name": "stall", "title": "Stall", "products": "$.items", "errors": {"at": "$.ok", "success": True, "message": "$.why"},
+         "columns": {"platform_id": "$.no", "item_id": "$.no", "product_name": "$.names[0]", "stock": "$.left"}}
+
+
+def test_descriptions_hold_for_one_job_each(spark):
+    pages = pages_df(spark, [
+        page(1, "stall", "products", {"ok": True, "items": [{"no": 1, "names": ["Tea", "Chai"], "left": "4", "code": "B1"}, {"names": ["no number"]}]}),
+        page(2, "stall", "products", {"ok": False, "why": "closed"}, page_no=2),
+        page(3, "stall", "products", {"items": []}, page_no=3),
+        page(4, "stall", "products", {"ok": True}, page_no=4)])
+    other = STALL | {"columns": {"platform_id": "$.code", "product_name": "$.names[1]"}, "errors": {"at": "$.why"}}
+    first, second = platforms.from_description(json.dumps(STALL)), platforms.from_description(other)
+    status = lambda known: {r.page_id: (r.status, r.error_code, r.error_message) for r in with_page_status(pages, known).collect()}
+    assert status(first) == {1: ("ok", None, None), 2: ("api_error", "false", "closed"), 3: ("api_error", None, "Unknown error"), 4: ("unexpected", None, None)}
+    assert {k: v[0] for k, v in status(second).items()} == {1: "ok", 2: "api_error", 3: "ok", 4: "unexpected"}
+
+    out = new_work_dir(spark, "stall")
+    merged = lambda known: {(r.platform_id, r.product_name, r.stock, r.item_id) for r in sync.sync_platforms(spark, pages, sync.loads_of(pages), out, known).collect()}
+    assert merged(first) == {("1", "Tea", 4, 1)}
+    assert merged(first) == {("1", "Tea", 4, 1)}
+    assert merged(second) == {("1", "Tea", 4, 1), ("B1", "Chai", None, None)}
+    assert "stall" not in platforms.PLATFORMS
+    stored = sync.SyncPaths(out)
+    assert {r.description for r in spark.read.parquet(stored.check_results).where("store_id = 'stall'").collect()} >= {"Found 1 Stall products", "Found 2 Stall products"}
+    assert {r.page_id for r in sync.sink.read(spark, stored.page_errors).collect()} == {2, 3, 4}
+
+
+@pytest.mark.parametrize("change", [{"name": "Stall'"}, {"products": "$.items' OR"}, {"columns": {"product_name": "$.a"}},
+                                    {"columns": {"platform_id": "$.a", "colour": "$.b"}}, {"paging": "guess"}])
+def test_wrong_descriptions_are_refused(change):
+    with pytest.raises(ValueError):
+        platforms.from_description(STALL | change)
