@@ -1,10 +1,14 @@
 """Find catalog products that are probably the same item.
 
 * ``name_duplicates``: equal name keys within one platform.
-* ``near_duplicate_names``: trigram Jaccard similarity above a threshold, found with
-  prefix filtering: under one global order of trigrams (rarest first), two sets with
-  similarity >= t must share a trigram among the first ``|S| - ceil(t|S|) + 1`` of
-  each. Candidates therefore meet only on rare trigrams and every candidate is
+* ``near_duplicate_names``: trigram Jaccard similarity above a threshold. Two sets of
+  n and m trigrams with similarity >= t differ in at most ``d = (n + m)(1 - t) / (1 + t)``
+  trigrams. Dealt by hash into more than d / 2 groups, some group differs in one trigram
+  at most, which lies in one quarter of the group; the other three quarters are equal.
+  Candidates therefore meet on several trigrams from all over the name, not on a word
+  that many names hold. Below ``GROUPED_FROM``, groups would be too small, and prefix
+  filtering is used: under one global order of trigrams (rarest first), similar sets
+  share a trigram among the first ``|S| - ceil(t|S|) + 1`` of each. Every candidate is
   verified exactly, so no true pair is missed and no false pair is reported.
 * ``product_match_clusters``: connected components of rows linked by shared barcodes
   or name keys, by min-label propagation over the row-attribute graph. Links are never
@@ -21,6 +25,10 @@ from pyspark.sql import functions as F
 
 from shelfsync.functions.text import name_key, trigrams, trim_ws
 from shelfsync.schemas import CATALOG_KEY
+from shelfsync.session import checkpoint_root
+
+#: Lowest similarity for which names are matched by groups of their trigrams.
+GROUPED_FROM = 0.7
 
 
 def keyed_names(catalog: DataFrame) -> DataFrame:
@@ -36,12 +44,14 @@ def name_duplicates(catalog: DataFrame) -> DataFrame:
     return agg.where(F.col("n_products") >= 2)
 
 
-def similar_name_keys(keys: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Pairs (key_a < key_b) of distinct name keys with trigram Jaccard >= ``threshold``."""
-    t = Fraction(threshold).limit_denominator(1_000_000)
-    num, den = t.numerator, t.denominator
-    sets = keys.select("name_key", trigrams("name_key").alias("grams")).withColumn("n", F.size("grams")).where(
-        F.col("n") > 0)
+def _checkpointed(rows: DataFrame) -> DataFrame:
+    """The rows as stored in the shared checkpoint folder, which cuts the lineage."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def _sharing_a_rare_gram(sets: DataFrame, num: int, den: int) -> DataFrame:
+    """Pairs of names that share one of their rarest trigrams; good for any threshold, slow where few words make up many names."""
     grams = sets.select("name_key", "n", F.explode("grams").alias("gram"))
     freq = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
     ranked = grams.join(freq, "gram").withColumn(
@@ -49,17 +59,49 @@ def similar_name_keys(keys: DataFrame, threshold: float = 0.8) -> DataFrame:
     prefix_len = F.col("n") - F.floor((F.col("n") * F.lit(num) + F.lit(den - 1)) / F.lit(den)) + 1
     prefix = ranked.where(F.col("r") <= prefix_len).select("gram", "name_key", "n")
     a, b = prefix.alias("a"), prefix.alias("b")
-    cand = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.name_key") < F.col("b.name_key"))
+    return a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.name_key") < F.col("b.name_key"))
                   & (F.col("b.n") * F.lit(den) >= F.col("a.n") * F.lit(num))
                   & (F.col("a.n") * F.lit(den) >= F.col("b.n") * F.lit(num)))
-    cand = cand.select(F.col("a.name_key").alias("key_a"), F.col("b.name_key").alias("key_b")).distinct()
-    sa = sets.select(F.col("name_key").alias("key_a"), F.col("grams").alias("ga"))
-    sb = sets.select(F.col("name_key").alias("key_b"), F.col("grams").alias("gb"))
-    ver = cand.join(sa, "key_a").join(sb, "key_b")
-    inter = F.size(F.array_intersect("ga", "gb"))
-    union = F.size(F.array_union("ga", "gb"))
-    ver = ver.where(inter * F.lit(den) >= union * F.lit(num))
-    return ver.select("key_a", "key_b", (inter / union).alias("similarity"))
+
+
+def _sharing_most_of_a_group(sets: DataFrame, num: int, den: int) -> DataFrame:
+    """Pairs of names that share all but a quarter of one group of their trigrams, and differ in few trigrams by a 64-bit sketch."""
+    def differing(total: str) -> str:
+        return f"({total}) * {max(den - num, 0)}L div {den + num}"
+
+    def groups(total: str) -> str:
+        return f"({differing(total)}) div 2 + 1"
+
+    codes = sets.select("name_key", "n", F.expr("array_sort(transform(grams, g -> xxhash64(g)))").alias("codes"))
+    # Each trigram flips one bit, so two sketches differ in no more bits than their sets do in trigrams.
+    codes = _checkpointed(codes.withColumn("sketch", F.expr("aggregate(codes, 0L, (bits, c) -> bits ^ shiftleft(1L, cast(c & 63 as int)))")))
+    fewest, most = groups(f"n + (n * {num} + {den - 1}) div {den}"), groups(f"n + n * {den} div {num}")
+    dealt = codes.withColumn("groups", F.explode(F.expr(f"sequence({fewest}, greatest({fewest}, {most}))")))
+    dealt = dealt.withColumn("part", F.explode(F.expr("sequence(0L, groups - 1)"))).select(
+        "name_key", "n", "sketch", "groups", "part", F.expr("filter(codes, c -> pmod(shiftright(c, 8), groups) = part)").alias("codes"))
+    keyed = dealt.withColumn("left_out", F.explode(F.expr("sequence(0, 3)"))).select(
+        "name_key", "n", "sketch", "groups", F.expr("xxhash64(groups, part, left_out, filter(codes, c -> (shiftright(c, 6) & 3) <> left_out))").alias("rest"))
+    # The names' size does not tell that of their keys, which would be too many to broadcast.
+    a, b = keyed.alias("a"), keyed.alias("b").hint("merge")
+    return a.join(b, (F.col("a.rest") == F.col("b.rest")) & (F.col("a.groups") == F.col("b.groups")) & (F.col("a.name_key") < F.col("b.name_key"))
+                  & F.expr(f"bit_count(a.sketch ^ b.sketch) <= {differing('a.n + b.n')}"))
+
+
+def similar_name_keys(keys: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Pairs (key_a < key_b) of distinct name keys with trigram Jaccard >= ``threshold``."""
+    t = Fraction(threshold).limit_denominator(1_000_000)
+    num, den = t.numerator, t.denominator
+    # Names are short, but each makes much work: a fixed number of tasks keeps them from being gathered in a few.
+    spread = keys.repartition(int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sets = spread.select("name_key", trigrams("name_key").alias("grams")).withColumn("n", F.size("grams").cast("long")).where(
+        F.col("n") > 0)
+    cand = (_sharing_most_of_a_group if threshold >= GROUPED_FROM else _sharing_a_rare_gram)(sets, num, den)
+    # Stored, as the exact check would otherwise run within the join, once for each key that two names share.
+    cand = _checkpointed(cand.select(F.col("a.name_key").alias("key_a"), F.col("b.name_key").alias("key_b")).distinct())
+    ver = cand.select("key_a", "key_b", trigrams("key_a").alias("ga"), trigrams("key_b").alias("gb"))
+    ver = ver.withColumn("shared", F.size(F.array_intersect("ga", "gb"))).withColumn("all", F.size("ga") + F.size("gb") - F.col("shared"))
+    ver = ver.where(F.col("shared") * F.lit(den) >= F.col("all") * F.lit(num))
+    return ver.select("key_a", "key_b", (F.col("shared") / F.col("all")).alias("similarity"))
 
 
 def near_duplicate_names(catalog: DataFrame, threshold: float = 0.8) -> DataFrame:
