@@ -11,9 +11,8 @@
   share a trigram among the first ``|S| - ceil(t|S|) + 1`` of each. Every candidate is
   verified exactly, so no true pair is missed and no false pair is reported.
 * ``product_match_clusters``: connected components of rows linked by shared barcodes
-  or name keys, by min-label propagation over the row-attribute graph. Links are never
-  expanded into row pairs; each round is two grouped aggregates, and the labels are
-  checkpointed between rounds to keep the plan short.
+  or name keys. Links are never expanded into row pairs, and products that share
+  nothing take no part in the search for components.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsync.functions.text import name_key, trigrams, trim_ws
+from shelfsync.operators.components import connected_components
 from shelfsync.schemas import CATALOG_KEY
 from shelfsync.session import checkpoint_root
 
@@ -132,25 +132,13 @@ def match_links(catalog: DataFrame) -> DataFrame:
     return by_barcode.unionByName(by_name).distinct()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """(node, label): label is the smallest node of the node's component in the node-attr graph."""
-    links = links.checkpoint()
-    labels = links.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    while True:
-        attr_label = links.join(labels, "node").groupBy("attr").agg(F.min("label").alias("label"))
-        proposed = links.join(attr_label, "attr").groupBy("node").agg(F.min("label").alias("proposed"))
-        nxt = labels.join(proposed, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce("proposed", F.col("label"))).alias("label"),
-            (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label")).alias("changed")).checkpoint()
-        if nxt.where("changed").limit(1).count() == 0:
-            return nxt.select("node", "label")
-        labels = nxt.select("node", "label")
-
-
 def product_match_clusters(catalog: DataFrame) -> DataFrame:
-    comp = connected_components(match_links(catalog))
-    sizes = comp.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    out = comp.join(sizes, "label").where(F.col("cluster_size") >= 2)
-    parts = F.split(F.col("node"), ":", 2)
+    links = _checkpointed(match_links(catalog).where("node IS NOT NULL"))
+    # Most products share nothing. The others are linked to the smallest product with the same barcode or name.
+    shared = links.groupBy("attr").agg(F.min("node").alias("first"), F.count("node").alias("n")).where("n > 1").select("attr", "first")
+    comp = connected_components(catalog.sparkSession, links.join(shared.hint("merge"), "attr").select(F.col("node").alias("a"), F.col("first").alias("b")))
+    sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    out = comp.join(sizes.hint("merge"), "component_id")
+    parts = F.split(F.col("id"), ":", 2)
     return out.select(parts[1].alias("platform_id"), parts[0].alias("store_id"),
-                      F.col("label").alias("cluster_id"), "cluster_size")
+                      F.col("component_id").alias("cluster_id"), "cluster_size")

@@ -40,3 +40,17 @@ def test_few_names_are_compared_where_few_words_make_up_many(spark):
     # The same words in another order are similar: 24 orders of 70 choices make 19,320 pairs, out of 1.4 million.
     compared = matching._sharing_most_of_a_group(sets, 4, 5).select("a.name_key", "b.name_key").distinct().count()
     assert compared < 30_000
+
+
+def test_a_long_chain_of_matches_takes_few_rounds(spark):
+    # Each product shares its barcode with the next one or the one before, and its name with the other.
+    rows = [(f"{k:03d}", "shop", f"code {k // 2}", f"name {(k + 1) // 2}") for k in range(100)] + [("alone", "shop", "other code", "other name"), ("bare", "shop", " ", None)]
+    catalog = spark.createDataFrame(rows, "platform_id string, store_id string, barcode string, product_name string")
+    spark.sparkContext.setJobGroup("chain", "chain of matches")
+    try:
+        got = matching.product_match_clusters(catalog).collect()
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {(r.platform_id, r.store_id, r.cluster_id, r.cluster_size) for r in got} == {(f"{k:03d}", "shop", "shop:000", 100) for k in range(100)} and len(got) == 100
+    assert jobs < 200
