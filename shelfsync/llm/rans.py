@@ -52,8 +52,10 @@ def encode(values: np.ndarray, table: FrequencyTable) -> list[bytes]:
     """One byte string per block: lane states, words per lane, words."""
     frequency, start = table.frequencies.astype(np.uint64), table.starts
     out = []
+    slots = np.zeros(int(table.symbols.max()) + 1 if len(table.symbols) else 0, np.int32)
+    slots[table.symbols] = np.arange(len(table.symbols))
     for first in range(0, len(values), _GROUP * BLOCK):
-        slot = np.searchsorted(table.symbols, values[first:first + _GROUP * BLOCK]).astype(np.int32)
+        slot = slots[values[first:first + _GROUP * BLOCK]]
         part = np.pad(slot, (0, -len(slot) % BLOCK)).reshape(-1, BLOCK // LANES, LANES)
         steps = np.ascontiguousarray(part.transpose(1, 0, 2)).reshape(BLOCK // LANES, -1)
         lanes = steps.shape[1]

@@ -120,7 +120,7 @@ class TextEncoder:
     def _encode_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_text.flat(texts)
         starts, ends, rows = pieces(data, offsets)
-        words, first, place = np.unique(flat_text.span_hashes(data, starts, ends, fold_case=True), return_index=True, return_inverse=True)
+        words, place = np.unique(flat_text.span_hashes(data, starts, ends, fold_case=True), return_inverse=True)
         if len(self.known) > self.remembered:
             self.forget()
         at = np.searchsorted(self.known, words)
@@ -129,13 +129,17 @@ class TextEncoder:
         new[inside] = self.known[at[inside]] != words[inside]
         if new.any():
             raw = data.tobytes()
-            found = self._word_ids([raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+            # Any place of a piece will do; asking for its first one would need a slower sort.
+            some = np.zeros(len(words), np.int64)
+            some[place] = np.arange(len(place))
+            found = self._word_ids([raw[a:b].decode() for a, b in zip(starts[some[new]].tolist(), ends[some[new]].tolist())])
             count = np.array([len(x) for x in found], np.int64)
             self.first = np.insert(self.first, at[new], len(self.flat) + np.cumsum(count) - count)
             self.count = np.insert(self.count, at[new], count)
             self.known = np.insert(self.known, at[new], words[new])
             self.flat = np.concatenate([self.flat, *found])
-            at = np.searchsorted(self.known, words)
+            # Each word has moved on by the new ones before it.
+            at += np.cumsum(new) - new
         count = self.count[at][place]
         total = np.concatenate([[0], np.cumsum(count)])
         ids = self.flat[np.repeat(self.first[at][place] - total[:-1], count) + np.arange(total[-1])]
